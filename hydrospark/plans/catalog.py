@@ -316,3 +316,90 @@ def scenario_detection_scores(spark: SparkSession, d: str) -> DataFrame:
     cls = detection.classify(detection.with_residuals(readings_))
     truth = detection.truth_labels(readings_, intervals(spark, d))
     return detection.scores(cls, truth)
+
+
+# ---------------------------------------------------------------- jobs writing under the shared folder
+
+def csv_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.session import shared_dir
+    from hydrospark.sources import csvio
+
+    out = shared_dir(spark, "csv_roundtrip")
+    csvio.write_readings_csv(current(spark, d), out)
+    return csvio.read_readings_csv(spark, out)
+
+
+def scenario_dataset_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    run = jobs.run_scenario(
+        spark,
+        tables.table_path(d, "dma_zones"),
+        tables.table_path(d, "anomaly_schedule"),
+        shared_dir(spark, "scenario_dataset_job"),
+        START,
+        DAYS,
+        SEED,
+    )
+    return run.readings
+
+
+def readings_ingest_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_readings_ingest(
+        spark, tables.table_path(d, "zone_readings"), tables.table_path(d, "dma_zones"),
+        shared_dir(spark, "readings_ingest_job"), START, DAYS,
+    )
+
+
+def leak_detection_report_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_leak_detection(
+        spark, tables.table_path(d, "zone_readings"), tables.table_path(d, "dma_zones"),
+        shared_dir(spark, "leak_detection_report_job"),
+    )
+
+
+def incident_csv_export(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    report = leak_detection_report_job(spark, d)
+    return jobs.export_incident_csv(spark, report, shared_dir(spark, "incident_csv_export"))
+
+
+def schedule_load_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_schedule_load(
+        spark, tables.table_path(d, "anomaly_schedule"), tables.table_path(d, "dma_zones"),
+        shared_dir(spark, "schedule_load_job"), START, DAYS,
+    )
+
+
+def feed_csv_ingest(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_feed_ingest(spark, tables.read_feed_lines(spark, d), shared_dir(spark, "feed_csv_ingest"))
+
+
+def readings_merge_by_batch(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    table = jobs.merge_batches(spark, tables.read_feed(spark, d), shared_dir(spark, "readings_merge_by_batch"))
+    return table.read()
+
+
+def incremental_detection(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.incremental_detection(spark, tables.read_feed(spark, d), shared_dir(spark, "incremental_detection"))

@@ -1,0 +1,177 @@
+"""A parquet table of current readings kept up to date by merging deliveries.
+
+Plain parquet has no MERGE, so the table is partitioned by a hash bucket of
+``zone_id`` and a commit rewrites only the buckets its rows touch:
+
+1. the incoming rows, reduced to their latest row per (zone_id, date), are
+   written to this commit's staging folder (one pass over the input);
+2. the touched buckets' stored rows and the incoming rows are reduced again
+   and written to staging;
+3. the staged buckets replace the stored ones by dynamic partition
+   overwrite, and derived tables rebuild the same buckets;
+4. a one-row commit record (commit number and a mark: the last batch id or
+   stream epoch applied) is written last.
+
+"Latest" is a maximum, so applying a commit twice changes nothing. After a
+stop, the next run reads the last record and resumes after its mark; rows of
+an unrecorded commit are simply merged again. No delivery is lost or counted
+twice.
+
+Derived tables (incidents, alerts, daily partial totals) are bucketed the
+same way and rebuilt, for the zones a commit touched, in the same commit.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hydrospark import schemas
+from hydrospark.operators.readings import current_readings
+
+BUCKET = "bucket"
+
+
+def bucket_of(zone_id: F.Column, buckets: int) -> F.Column:
+    """Stable bucket number of a zone id."""
+    return F.pmod(F.xxhash64(zone_id), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _overwrite_buckets(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+class KeyedReadingsTable:
+    """Current readings at ``path``, bucketed by zone, with a commit log."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.buckets = buckets
+        self.data_path = f"{self.path}/data"
+        self.commit_path = f"{self.path}/_commits"
+        self.staging_path = f"{self.path}/_staging"
+        self.stored_schema = T.StructType(schemas.FEED.fields + [T.StructField(BUCKET, T.IntegerType())])
+
+    def read(self) -> DataFrame:
+        """The stored rows in the nine feed columns."""
+        if not path_exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], schemas.FEED)
+        return self.spark.read.schema(self.stored_schema).parquet(self.data_path).select(*schemas.FEED_COLUMNS)
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Stored rows of some buckets; the bucket filter prunes partitions."""
+        if not path_exists(self.spark, self.data_path) or not buckets:
+            return self.spark.createDataFrame([], schemas.FEED)
+        stored = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
+        return stored.where(F.col(BUCKET).isin(buckets)).select(*schemas.FEED_COLUMNS)
+
+    def last_commit(self) -> tuple[int, int | None]:
+        """(commit number, mark of the last commit); (0, None) when new."""
+        if not path_exists(self.spark, self.commit_path):
+            return 0, None
+        log = self.spark.read.schema("commit LONG, mark LONG").json(self.commit_path)
+        top = log.orderBy(F.col("commit").desc()).limit(1).collect()
+        if not top:
+            return 0, None
+        return int(top[0]["commit"]), top[0]["mark"]
+
+    def merge(self, rows: DataFrame, mark: int | None, on_commit=None) -> list[int]:
+        """Merge delivered rows as the next commit and record ``mark``.
+
+        ``on_commit(commit, buckets, zones)`` runs after the readings are
+        replaced and before the record is written, to rebuild derived tables;
+        ``zones`` is a DataFrame of the distinct zone ids the rows touched.
+        Returns the touched buckets.
+        """
+        commit = self.last_commit()[0] + 1
+        stage = f"{self.staging_path}/commit={commit:010d}"
+        incoming = current_readings(rows.select(*schemas.FEED_COLUMNS))
+        incoming.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets)).write.mode("overwrite").partitionBy(
+            BUCKET
+        ).parquet(stage + "/incoming")
+        staged_in = self.spark.read.schema(self.stored_schema).parquet(stage + "/incoming")
+        # At most ``buckets`` small integers reach the driver.
+        buckets = sorted(r[BUCKET] for r in staged_in.select(BUCKET).distinct().collect())
+        if buckets:
+            stored = self.read_buckets(buckets)
+            merged = current_readings(stored.unionByName(staged_in.select(*schemas.FEED_COLUMNS)))
+            merged = merged.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets))
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage + "/merged")
+            _overwrite_buckets(self.spark.read.schema(self.stored_schema).parquet(stage + "/merged"), self.data_path)
+            if on_commit is not None:
+                on_commit(commit, buckets, staged_in.select("zone_id").distinct())
+        self._record(commit, mark)
+        return buckets
+
+    def _record(self, commit: int, mark: int | None) -> None:
+        rec = self.spark.createDataFrame([(commit, mark)], "commit LONG, mark LONG")
+        rec.coalesce(1).write.mode("overwrite").json(f"{self.commit_path}/commit={commit:010d}")
+
+
+class DerivedTable:
+    """A table computed per zone from the readings (incidents, alerts, daily
+    partials), bucketed like the readings so a commit rebuilds only the
+    buckets it touched.
+
+    Rows carry a ``zone_id`` or, for per-bucket partials, a ``bucket``
+    column. Every touched bucket also gets one marker row (``_row`` false),
+    so a bucket whose rows all disappear is still replaced; readers skip
+    markers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.data_path = f"{self.path}/data"
+        self.staging_path = f"{self.path}/_staging"
+        self.schema = schema
+        self.buckets = buckets
+        extra = [T.StructField("_row", T.BooleanType())]
+        if BUCKET not in schema.fieldNames():
+            extra.append(T.StructField(BUCKET, T.IntegerType()))
+        self.stored_schema = T.StructType(schema.fields + extra)
+
+    def _stored(self, buckets: list[int] | None = None) -> DataFrame | None:
+        if not path_exists(self.spark, self.data_path):
+            return None
+        stored = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
+        if buckets is not None:
+            stored = stored.where(F.col(BUCKET).isin(buckets))
+        return stored.where(F.col("_row"))
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        stored = self._stored(buckets)
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return stored.select(*self.schema.fieldNames())
+
+    def replace(self, rows: DataFrame, commit: int, touched: list[int]) -> None:
+        """Make ``rows`` the whole content of the ``touched`` buckets."""
+        if not touched:
+            return
+        real = rows.select(*self.schema.fieldNames()).withColumn("_row", F.lit(True))
+        if BUCKET not in self.schema.fieldNames():
+            real = real.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets))
+        markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} INT").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name != BUCKET],
+            F.lit(False).alias("_row"),
+            F.col(BUCKET),
+        )
+        stage = f"{self.staging_path}/commit={commit:010d}"
+        real.unionByName(markers).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+        _overwrite_buckets(self.spark.read.schema(self.stored_schema).parquet(stage), self.data_path)
