@@ -163,10 +163,7 @@ def feed_volume_by_zone(feed: DataFrame, n: int = 20) -> DataFrame:
     per_zone = feed.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("date").alias("n_dates")
     )
-    # Both sides of this join hold a bounded number of rows: at most ``n``
-    # and exactly one.
-    total = feed.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    # The total is a scalar subquery, evaluated once and not joined.
+    total = feed.agg(F.count(F.lit(1))).scalar()
     top = per_zone.orderBy(F.col("n_rows").desc(), F.col("zone_id").asc_nulls_first()).limit(n)
-    return top.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
-        "zone_id", "n_rows", "n_dates", (F.col("n_rows") / F.col("_total")).alias("share")
-    )
+    return top.select("zone_id", "n_rows", "n_dates", (F.col("n_rows") / total).alias("share"))

@@ -9,6 +9,7 @@ byte for byte. A null is an empty field and an empty string is ``""``.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from hydrospark import schemas
@@ -33,20 +34,35 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# Spark turns a token equal to ``nullValue`` into null after reading, and a
+# quoted empty field ``""`` would equal the empty ``nullValue``. Quoted empties
+# are therefore read as this marker and turned back into empty strings.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file set written by :func:`write_csv` with a declared schema.
 
     ``multiLine`` keeps quoted line breaks inside one record; parallelism is
     then one task per file, and a writer produces one file per partition.
+    An empty field is null and ``""`` is an empty string.
     """
-    return (
+    raw = (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_readings_csv(readings: DataFrame, path: str) -> None:
