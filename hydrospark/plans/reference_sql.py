@@ -409,6 +409,71 @@ WITH f AS (
 SELECT * FROM g WHERE group_size > 1"""
 
 
+CSV_ROUNDTRIP_SQL = "WITH" + _CUR + """
+SELECT date, zone_id, zone_name, zone_size, mnf_ls, pressure_m, acoustic_alert FROM cur"""
+
+READINGS_MERGE_BY_BATCH_SQL = CURRENT_READINGS_SQL
+
+INCREMENTAL_DETECTION_SQL = INCIDENTS_SQL
+
+LEAK_DETECTION_REPORT_JOB_SQL = "WITH" + _INCIDENTS + """,
+fmt AS (
+  SELECT i.*, z.zone_name,
+    coalesce(printf('%.2f', round_even(peak_d_mnf * 100, 0) / 100 + 0.0), 'n/a') AS p,
+    coalesce(printf('%.2f', round_even(min_d_pressure * 100, 0) / 100 + 0.0), 'n/a') AS q
+  FROM inc i LEFT JOIN dma_zones z ON z.zone_id = i.zone_id
+)
+SELECT zone_id, anomaly_class, first_date, last_date, n_days, peak_d_mnf, min_d_pressure, alert_days, zone_name,
+  coalesce(zone_name, zone_id) || ' (' || zone_id || '): '
+  || CASE anomaly_class WHEN 'burst' THEN 'suspected pipe burst' WHEN 'leak' THEN 'suspected background leakage'
+          ELSE 'pressure transient' END
+  || ' from ' || strftime(first_date, '%Y-%m-%d') || ' to ' || strftime(last_date, '%Y-%m-%d')
+  || ' (' || CAST(n_days AS VARCHAR) || ' days), peak night-flow rise ' || p || ' l/s, lowest pressure change '
+  || q || ' m, ' || CAST(alert_days AS VARCHAR) || ' alert days.' AS sentence
+FROM fmt"""
+
+INCIDENT_CSV_EXPORT_SQL = LEAK_DETECTION_REPORT_JOB_SQL
+
+READINGS_INGEST_JOB_SQL = """
+WITH usable AS (
+  SELECT r.* FROM zone_readings r
+  WHERE r.zone_id IS NOT NULL AND r.date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+    AND r.zone_id IN (SELECT zone_id FROM dma_zones)
+), cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY zone_id, date
+      ORDER BY received_at DESC NULLS LAST, batch_id DESC NULLS LAST, mnf_ls DESC NULLS LAST,
+               pressure_m DESC NULLS LAST, acoustic_alert DESC NULLS LAST,
+               zone_name DESC NULLS LAST, zone_size DESC NULLS LAST) AS rn
+    FROM usable) WHERE rn = 1
+)
+SELECT c.date, c.zone_id, z.zone_name, z.zone_size,
+  CASE WHEN c.mnf_ls >= 0 AND NOT isnan(c.mnf_ls) THEN c.mnf_ls END AS mnf_ls,
+  CASE WHEN c.pressure_m > 0 AND NOT isnan(c.pressure_m) THEN c.pressure_m END AS pressure_m,
+  CASE WHEN c.acoustic_alert IN (0, 1) THEN c.acoustic_alert END AS acoustic_alert,
+  c.received_at, c.batch_id
+FROM cur c JOIN dma_zones z ON z.zone_id = c.zone_id"""
+
+SCHEDULE_LOAD_JOB_SQL = """
+WITH s AS (
+  SELECT a.*,
+    CASE WHEN a.anomaly_type IS NULL OR a.anomaly_type NOT IN ('pipe_burst', 'background_leakage', 'pressure_transient')
+           THEN 'unknown_type'
+         WHEN a.zone_id NOT IN (SELECT zone_id FROM dma_zones) THEN 'unknown_zone'
+         WHEN a.duration IS NULL THEN 'no_duration'
+         WHEN a.duration <= 0 OR a.start_day >= 90 THEN 'empty'
+         ELSE 'ok' END AS status
+  FROM anomaly_schedule a
+)
+SELECT event_id, zone_id, anomaly_type, start_day, duration, status,
+  CASE WHEN status = 'ok' THEN CAST(least(start_day + duration, 90) AS INTEGER) END AS end_day,
+  CASE WHEN status = 'ok' THEN CAST(least(start_day + duration, 90) - start_day AS INTEGER) END AS n_days,
+  CASE WHEN status = 'ok' THEN CAST(DATE '2025-01-01' + start_day AS DATE) END AS start_date,
+  CASE WHEN status = 'ok' THEN CAST(DATE '2025-01-01' + least(start_day + duration, 90) AS DATE) END AS end_date
+FROM s"""
+
+
 def all_sql() -> dict:
     """Query name to SQL for every constant in this module."""
     return {
