@@ -403,3 +403,37 @@ def incremental_detection(spark: SparkSession, d: str) -> DataFrame:
     from hydrospark.session import shared_dir
 
     return jobs.incremental_detection(spark, tables.read_feed(spark, d), shared_dir(spark, "incremental_detection"))
+
+
+# ---------------------------------------------------------------- iterative and learned detectors
+
+def robust_baseline_refit(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.operators import learn
+
+    return learn.robust_refit(cleaned(spark, d))
+
+
+def day_anomaly_classifier(spark: SparkSession, d: str) -> DataFrame:
+    """Train on about 70% of zones (a fixed split by zone id) against the
+    logged schedule; predict every current reading."""
+    from hydrospark.operators import learn
+
+    cur = cleaned(spark, d)
+    feats = learn.day_features(cur).withColumn("in_training", learn.in_training(F.col("zone_id")))
+    feats = feats.checkpoint()
+    truth = detection.truth_labels(cur, intervals(spark, d))
+    model = learn.DayClassifier().fit(feats.where(F.col("in_training")), truth)
+    return model.predict(feats).select("zone_id", "date", "predicted", "in_training")
+
+
+def scenario_trained_classifier(spark: SparkSession, d: str) -> DataFrame:
+    """Train on scenario readings built from the register and schedule, where
+    the truth is exact; predict the observed current readings."""
+    from hydrospark.operators import learn
+
+    synthetic = scenario(spark, d)
+    train = learn.day_features(synthetic).checkpoint()
+    truth = detection.truth_labels(synthetic, intervals(spark, d))
+    model = learn.DayClassifier().fit(train, truth)
+    observed = learn.day_features(cleaned(spark, d))
+    return model.predict(observed).select("zone_id", "date", "predicted")
