@@ -30,8 +30,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     text = csvline.strip_line_end(F.col("line"))
     text = F.when(F.col("line_no") == 1, csvline.strip_bom(text)).otherwise(text)
     df = lines.withColumn("_text", text).withColumn("_raw", csvline.raw_fields(F.col("_text")))
-    df = df.withColumn("_f", F.transform(F.col("_raw"), csvline.unquote))
-    f = [F.col("_f")[i] for i in range(7)]
+    df = df.select("*", *[csvline.unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(f"_f{i}") for i in range(7)])
+    f = [F.col(f"_f{i}") for i in range(7)]
     shaped = csvline.well_formed(F.col("_text"), F.col("_raw")) & (F.size("_raw") == 7)
     checks = [
         ("field_count", ~shaped),
@@ -61,7 +61,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(valid, f[5].cast("double")).alias("pressure_m"),
         F.when(valid, f[6].cast("int")).alias("acoustic_alert"),
     ]
-    return df.select("file_name", "line_no", "line", "_text", "kind", "reason", *parsed)
+    # The judged record leaves through a generator, so a later filter on
+    # ``kind`` runs on the result instead of being pushed below and
+    # re-evaluating every pattern.
+    record = F.struct(
+        F.col("file_name"), F.col("line_no"), F.col("line"), F.col("_text"), F.col("kind"), F.col("reason"), *parsed
+    )
+    return df.select(F.inline(F.array(record)))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -58,11 +58,10 @@ def quarantine(feed: DataFrame, zones: DataFrame, start: str = DEFAULT_START,
     flagged = with_zone_known(feed, zones)
     flags = rule_flags(flagged, start, num_days)
     reasons = F.filter(F.array(*[F.when(flags[r], F.lit(r)) for r in ROW_RULES]), lambda x: x.isNotNull())
-    return (
-        flagged.withColumn("reasons", reasons)
-        .where(F.size("reasons") > 0)
-        .select(*schemas.FEED_COLUMNS, "reasons")
-    )
+    broken = flags[ROW_RULES[0]]
+    for r in ROW_RULES[1:]:
+        broken = broken | flags[r]
+    return flagged.where(broken).select(*schemas.FEED_COLUMNS, reasons.alias("reasons"))
 
 
 def quality_report(feed: DataFrame, zones: DataFrame, start: str = DEFAULT_START,

@@ -46,9 +46,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Cluster rows by bucket before a partitioned write, so each bucket gets
+    few files; AQE splits an oversized bucket and packs small ones."""
+    return df.hint("rebalance", BUCKET)
+
+
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        _by_bucket(df).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -101,9 +107,9 @@ class KeyedReadingsTable:
         commit = self.last_commit()[0] + 1
         stage = f"{self.staging_path}/commit={commit:010d}"
         incoming = current_readings(rows.select(*schemas.FEED_COLUMNS))
-        incoming.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets)).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(stage + "/incoming")
+        _by_bucket(incoming.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets))).write.mode(
+            "overwrite"
+        ).partitionBy(BUCKET).parquet(stage + "/incoming")
         staged_in = self.spark.read.schema(self.stored_schema).parquet(stage + "/incoming")
         # At most ``buckets`` small integers reach the driver.
         buckets = sorted(r[BUCKET] for r in staged_in.select(BUCKET).distinct().collect())
@@ -111,7 +117,7 @@ class KeyedReadingsTable:
             stored = self.read_buckets(buckets)
             merged = current_readings(stored.unionByName(staged_in.select(*schemas.FEED_COLUMNS)))
             merged = merged.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets))
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage + "/merged")
+            _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(stage + "/merged")
             _overwrite_buckets(self.spark.read.schema(self.stored_schema).parquet(stage + "/merged"), self.data_path)
             if on_commit is not None:
                 on_commit(commit, buckets, staged_in.select("zone_id").distinct())
@@ -173,5 +179,5 @@ class DerivedTable:
             F.col(BUCKET),
         )
         stage = f"{self.staging_path}/commit={commit:010d}"
-        real.unionByName(markers).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+        _by_bucket(real.unionByName(markers)).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
         _overwrite_buckets(self.spark.read.schema(self.stored_schema).parquet(stage), self.data_path)

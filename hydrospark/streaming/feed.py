@@ -110,10 +110,11 @@ class ReadingsStream:
 
 
 def stream_current_readings(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keep the current reading per zone and day while feed files arrive."""
     job = ReadingsStream(spark, out_dir, buckets)
-    return _run(read_feed_stream(spark, source_dir), _epoch_handler(job.readings), job.checkpoint, available_now)
+    return _run(read_feed_stream(spark, source_dir, files_per_trigger), _epoch_handler(job.readings), job.checkpoint,
+                available_now)
 
 
 def current_readings_table(spark: SparkSession, out_dir: str, buckets: int = 16) -> DataFrame:
@@ -133,7 +134,7 @@ def _partials(current: DataFrame, buckets: int) -> DataFrame:
 
 
 def stream_network_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keep network daily totals current while feed files arrive."""
     job = ReadingsStream(spark, out_dir, buckets)
     partials = DerivedTable(spark, f"{job.out_dir}/daily_partials", PARTIALS, buckets)
@@ -141,8 +142,8 @@ def stream_network_daily_totals(spark: SparkSession, source_dir: str, out_dir: s
     def rebuild(commit: int, touched: list[int], zones: DataFrame) -> None:
         partials.replace(_partials(job.readings.read_buckets(touched), buckets), commit, touched)
 
-    return _run(read_feed_stream(spark, source_dir), _epoch_handler(job.readings, rebuild), job.checkpoint,
-                available_now)
+    return _run(read_feed_stream(spark, source_dir, files_per_trigger), _epoch_handler(job.readings, rebuild),
+                job.checkpoint, available_now)
 
 
 def network_daily_totals_table(spark: SparkSession, out_dir: str, buckets: int = 16) -> DataFrame:
@@ -168,7 +169,7 @@ def network_daily_totals_table(spark: SparkSession, out_dir: str, buckets: int =
 
 def stream_burst_alerts(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
                         rules: detection.Rules = detection.DEFAULT_RULES,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keep burst alerts current while feed files arrive, judged against each
     zone's trailing median baseline; revisions can raise or withdraw alerts."""
     job = ReadingsStream(spark, out_dir, buckets)
@@ -181,8 +182,8 @@ def stream_burst_alerts(spark: SparkSession, source_dir: str, out_dir: str, buck
         kept = alerts.read(touched).join(zones, "zone_id", "left_anti")
         alerts.replace(kept.unionByName(fresh), commit, touched)
 
-    return _run(read_feed_stream(spark, source_dir), _epoch_handler(job.readings, rebuild), job.checkpoint,
-                available_now)
+    return _run(read_feed_stream(spark, source_dir, files_per_trigger), _epoch_handler(job.readings, rebuild),
+                job.checkpoint, available_now)
 
 
 def burst_alerts_table(spark: SparkSession, out_dir: str, buckets: int = 16) -> DataFrame:
