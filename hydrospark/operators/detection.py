@@ -169,12 +169,12 @@ def detect_leaks(residuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def incidents(classified: DataFrame) -> DataFrame:
-    """Merge consecutive days of one class within a zone into incidents.
+def incident_days(classified: DataFrame) -> DataFrame:
+    """Non-none days numbered by incident within their zone (``_inc``).
 
-    A missing date or another class ends an incident. Runs are numbered by a
-    running sum over the zone's days, which keeps the zone partitioning of the
-    classified days, then grouped.
+    A missing date or another class starts a new incident. Runs are numbered
+    by a running sum over the zone's days, which keeps the zone partitioning
+    of the classified days.
     """
     days = classified.where(F.col("class") != "none")
     w = _zone_days()
@@ -183,10 +183,16 @@ def incidents(classified: DataFrame) -> DataFrame:
         & (F.date_diff(F.col("date"), F.lag("date").over(w)) == 1),
         F.lit(False),
     )
-    numbered = days.withColumn("_new", new).withColumn(
+    return days.withColumn("_new", new).withColumn(
         "_inc", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy("zone_id", "_inc").agg(
+
+
+def incidents(classified: DataFrame, *extra: Column) -> DataFrame:
+    """Merge consecutive days of one class within a zone into incidents:
+    extent, peak flow rise, lowest pressure change and alert days.
+    ``extra`` adds further aggregates over the incident's days."""
+    agg = incident_days(classified).groupBy("zone_id", "_inc").agg(
         F.first("class").alias("anomaly_class"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -194,7 +200,10 @@ def incidents(classified: DataFrame) -> DataFrame:
         F.max("d_mnf").alias("peak_d_mnf"),
         F.min("d_pressure").alias("min_d_pressure"),
         F.sum(F.when(F.col("acoustic_alert") == 1, 1).otherwise(0)).cast("int").alias("alert_days"),
-    ).select(*schemas.INCIDENTS.fieldNames())
+        *extra,
+    )
+    names = [c for c in agg.columns if c not in ("zone_id", "_inc") and c not in schemas.INCIDENTS.fieldNames()]
+    return agg.select(*schemas.INCIDENTS.fieldNames(), *names)
 
 
 def truth_days(intervals: DataFrame) -> DataFrame:

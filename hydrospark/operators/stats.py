@@ -183,3 +183,31 @@ def top_leaking_zones(classified: DataFrame, n: int = 20) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "zone_id", "leak_days", "mean_excess"
     )
+
+
+def daily_detection_summary(classified: DataFrame) -> DataFrame:
+    """Per date: zones with a reading and zones in each detected class."""
+    return classified.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_zones"),
+        *[F.sum((F.col("class") == c).cast("long")).alias(f"{c}_zones") for c in ("burst", "leak", "transient")],
+    )
+
+
+# Litres per second sustained over a day, in cubic metres: 86,400 s / 1,000 l.
+M3_PER_LS_DAY = 86.4
+
+
+def incident_excess_volume(classified: DataFrame) -> DataFrame:
+    """Estimated water lost per incident: the night-flow rise above baseline,
+    taken as lasting the whole day, summed over the incident's days.
+
+    Night flow is the least-demand hour, so this is a standard first
+    estimate of leakage, not a metered volume. It is one more aggregate over
+    the incident grouping, so no join is needed.
+    """
+    from hydrospark.operators.detection import incidents
+
+    excess = F.sum(F.greatest(F.coalesce(F.col("d_mnf"), F.lit(0.0)), F.lit(0.0))) * F.lit(M3_PER_LS_DAY)
+    return incidents(classified, excess.alias("excess_m3")).select(
+        "zone_id", "first_date", "anomaly_class", "n_days", "excess_m3"
+    )

@@ -441,3 +441,13 @@ def scenario_trained_classifier(spark: SparkSession, d: str) -> DataFrame:
     model = learn.DayClassifier().fit(train, truth)
     observed = learn.day_features(cleaned(spark, d))
     return model.predict(observed).select("zone_id", "date", "predicted")
+
+
+# ---------------------------------------------------------------- further reports
+
+def daily_detection_summary(spark: SparkSession, d: str) -> DataFrame:
+    return stats.daily_detection_summary(classified(spark, d))
+
+
+def incident_excess_volume(spark: SparkSession, d: str) -> DataFrame:
+    return stats.incident_excess_volume(classified(spark, d))

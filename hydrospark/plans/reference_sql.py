@@ -474,6 +474,21 @@ SELECT event_id, zone_id, anomaly_type, start_day, duration, status,
 FROM s"""
 
 
+DAILY_DETECTION_SUMMARY_SQL = "WITH" + _CLASSES + """
+SELECT date, count(*) AS n_zones,
+  CAST(count(*) FILTER (WHERE class = 'burst') AS BIGINT) AS burst_zones,
+  CAST(count(*) FILTER (WHERE class = 'leak') AS BIGINT) AS leak_zones,
+  CAST(count(*) FILTER (WHERE class = 'transient') AS BIGINT) AS transient_zones
+FROM cls GROUP BY date"""
+
+INCIDENT_EXCESS_VOLUME_SQL = "WITH" + _INCIDENTS + """
+SELECT i.zone_id, i.first_date, i.anomaly_class, i.n_days,
+  sum(greatest(coalesce(c.d_mnf, 0.0), 0.0)) * 86.4 AS excess_m3
+FROM inc i JOIN cls c ON c.zone_id = i.zone_id AND c.class = i.anomaly_class
+  AND c.date BETWEEN i.first_date AND i.last_date
+GROUP BY i.zone_id, i.first_date, i.anomaly_class, i.n_days"""
+
+
 def all_sql() -> dict:
     """Query name to SQL for every constant in this module."""
     return {
