@@ -312,7 +312,11 @@ def scenario_readings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scenario_detection_scores(spark: SparkSession, d: str) -> DataFrame:
-    readings_ = scenario(spark, d)
+    """Scenario readings scored like current readings, values cleaned the
+    same way (a zone with base flow 0 can draw negative flows)."""
+    from hydrospark.functions.readings import clean_measures
+
+    readings_ = clean_measures(scenario(spark, d))
     cls = detection.classify(detection.with_residuals(readings_))
     truth = detection.truth_labels(readings_, intervals(spark, d))
     return detection.scores(cls, truth)
@@ -434,8 +438,10 @@ def scenario_trained_classifier(spark: SparkSession, d: str) -> DataFrame:
     from hydrospark.operators import learn
     from hydrospark.session import ensure_checkpoint_dir
 
+    from hydrospark.functions.readings import clean_measures
+
     ensure_checkpoint_dir(spark)
-    synthetic = scenario(spark, d)
+    synthetic = clean_measures(scenario(spark, d))
     train = learn.day_features(synthetic).checkpoint()
     truth = detection.truth_labels(synthetic, intervals(spark, d))
     model = learn.DayClassifier().fit(train, truth)
