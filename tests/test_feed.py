@@ -82,3 +82,47 @@ def test_duplicate_files(spark):
     })
     out = {r["file_name"]: (r["group_first"], r["group_size"]) for r in feed.duplicate_files(df).collect()}
     assert out == {"w.csv": ("w.csv", 3), "x.csv": ("w.csv", 3), "x_r1.csv": ("w.csv", 3)}
+
+
+def _python_judge(line_no, line):
+    """A line judged with Python's csv module, for comparison."""
+    import csv
+    import datetime as _dt
+    import re
+
+    number = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    text = line[:-1] if line.endswith("\r") else line
+    if line_no == 1:
+        return "header", None
+    if text == "" or text.startswith("#"):
+        return "skipped", None
+    try:
+        parsed = list(csv.reader([text], strict=True))
+    except csv.Error:
+        return "invalid", None
+    f = [x if x != "" else None for x in (parsed[0] if parsed else [])]
+    if len(f) != 7 or f[1] is None or f[0] is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f[0]):
+        return "invalid", None
+    try:
+        _dt.date.fromisoformat(f[0])
+    except ValueError:
+        return "invalid", None
+    if any(x is not None and not number.match(x) for x in (f[4], f[5])) or f[6] not in (None, "0", "1"):
+        return "invalid", None
+    values = (f[1], f[2], f[3], None if f[4] is None else float(f[4]), None if f[5] is None else float(f[5]),
+              None if f[6] is None else int(f[6]))
+    return "valid", values
+
+
+def test_matches_python_csv_on_delivered_lines(spark, medium):
+    from hydrospark.sources import tables
+
+    raw = tables.read_feed_lines(spark, medium)
+    judged = {(r["file_name"], r["line_no"]): r for r in feed.judge_lines(raw).collect()}
+    for row in raw.collect():
+        kind, values = _python_judge(row["line_no"], row["line"])
+        mine = judged[(row["file_name"], row["line_no"])]
+        assert mine["kind"] == kind, row
+        if kind == "valid":
+            got = tuple(mine[c] for c in ("zone_id", "zone_name", "zone_size", "mnf_ls", "pressure_m", "acoustic_alert"))
+            assert got == values, row
