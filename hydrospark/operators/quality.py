@@ -68,11 +68,15 @@ def quality_report(feed: DataFrame, zones: DataFrame, start: str = DEFAULT_START
                    num_days: int = DEFAULT_DAYS) -> DataFrame:
     """Rows breaking each of twelve rules; every rule appears, 0 when none.
 
-    ``exact_repeat`` counts rows beyond the first of identical rows;
-    ``superseded`` counts distinct keyed rows that are not their key's
-    current reading.
+    The feed is first reduced to its distinct rows with their multiplicity
+    (an aggregate combined map-side, which also collapses a chattering
+    zone's identical re-sends). Row rules are then counted on distinct rows
+    weighted by multiplicity; ``exact_repeat`` counts rows beyond the first of
+    identical rows and ``superseded`` the distinct keyed rows that are not
+    their key's current reading.
     """
-    flagged = with_zone_known(feed, zones)
+    distinct_rows = feed.groupBy(*schemas.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = with_zone_known(distinct_rows, zones)
     flags = rule_flags(flagged, start, num_days)
     flags.update(
         {
@@ -82,15 +86,20 @@ def quality_report(feed: DataFrame, zones: DataFrame, start: str = DEFAULT_START
         }
     )
     order = ROW_RULES + ["null_mnf", "null_pressure", "null_alert"]
-    row_counts = _as_rule_rows(flagged.agg(*[F.sum(flags[n].cast("long")).alias(n) for n in order]), order)
-    # Identical rows are grouped once; superseded rows are the distinct keyed
-    # rows of a (zone_id, date) beyond the one current reading.
-    distinct_rows = feed.groupBy(*schemas.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = _as_rule_rows(distinct_rows.agg(F.sum(F.col("_n") - 1).alias("exact_repeat")), ["exact_repeat"])
-    keyed = distinct_rows.where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
-    per_key = keyed.groupBy("zone_id", "date").agg(F.count(F.lit(1)).alias("_versions"))
-    superseded = _as_rule_rows(per_key.agg(F.sum(F.col("_versions") - 1).alias("superseded")), ["superseded"])
-    return row_counts.unionByName(repeats).unionByName(superseded)
+    # One chain: per (zone_id, date), the distinct versions, their rows and
+    # the rows breaking each rule; then one global row of all twelve counts.
+    per_key = flagged.groupBy("zone_id", "date").agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum("_n").alias("_rows"),
+        *[F.sum(F.when(flags[n], F.col("_n")).otherwise(0)).alias(n) for n in order],
+    )
+    keyed = F.col("zone_id").isNotNull() & F.col("date").isNotNull()
+    totals = per_key.agg(
+        *[F.sum(n).alias(n) for n in order],
+        F.sum(F.col("_rows") - F.col("_versions")).alias("exact_repeat"),
+        F.sum(F.when(keyed, F.col("_versions") - 1)).alias("superseded"),
+    )
+    return _as_rule_rows(totals, order + ["exact_repeat", "superseded"])
 
 
 def _as_rule_rows(one_row: DataFrame, names) -> DataFrame:

@@ -157,20 +157,18 @@ def monthly_incident_summary(incidents: DataFrame) -> DataFrame:
     )
 
 
-def zone_scorecard(classified: DataFrame, incidents: DataFrame) -> DataFrame:
-    days = classified.where(F.col("class") != "none").groupBy("zone_id").agg(
+def zone_scorecard(classified: DataFrame) -> DataFrame:
+    """Per zone with detected days: days per class, incidents and the latest
+    detected date, in one pass over the numbered incident days (an incident
+    is counted at its first day), so the detection runs once."""
+    from hydrospark.operators.detection import incident_days
+
+    days = incident_days(classified)
+    return days.groupBy("zone_id").agg(
         *[F.sum((F.col("class") == c).cast("long")).alias(f"{c}_days") for c in ("burst", "leak", "transient")],
+        F.sum(F.col("_new").cast("long")).alias("n_incidents"),
         F.max("date").alias("last_date"),
     )
-    n_inc = incidents.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_incidents"))
-    return days.join(n_inc, "zone_id", "left").select(
-        "zone_id",
-        "burst_days",
-        "leak_days",
-        "transient_days",
-        F.coalesce(F.col("n_incidents"), F.lit(0)).cast("long").alias("n_incidents"),
-        "last_date",
-    )
 
 
 def top_leaking_zones(classified: DataFrame, n: int = 20) -> DataFrame:

@@ -237,8 +237,7 @@ def monthly_incident_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def zone_scorecard(spark: SparkSession, d: str) -> DataFrame:
-    cls = classified(spark, d)
-    return stats.zone_scorecard(cls, detection.incidents(cls))
+    return stats.zone_scorecard(classified(spark, d))
 
 
 def top_leaking_zones(spark: SparkSession, d: str) -> DataFrame:
