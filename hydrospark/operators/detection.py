@@ -230,12 +230,26 @@ def truth_labels(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
+def with_truth(days: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add ``truth`` (and ``n_events``) to any zone-day rows, such as
+    classified days, by one left join with the known-type event days."""
+    joined = days.join(truth_days(intervals), ["zone_id", "date"], "left")
+    return joined.withColumn("truth", F.coalesce(F.col("truth"), F.lit("none"))).withColumn(
+        "n_events", F.coalesce(F.col("n_events"), F.lit(0)).cast("int")
+    )
+
+
 def confusion(classified: DataFrame, truth: DataFrame) -> DataFrame:
     """Days per (truth, predicted) pair that occurs."""
-    joined = classified.select("zone_id", "date", F.col("class").alias("predicted")).join(
+    joined = classified.select("zone_id", "date", "class").join(
         truth.select("zone_id", "date", "truth"), ["zone_id", "date"]
     )
-    return joined.groupBy("truth", "predicted").agg(F.count(F.lit(1)).alias("n_days"))
+    return confusion_of(joined)
+
+
+def confusion_of(labelled: DataFrame) -> DataFrame:
+    """Confusion counts of days carrying both ``class`` and ``truth``."""
+    return labelled.groupBy("truth", F.col("class").alias("predicted")).agg(F.count(F.lit(1)).alias("n_days"))
 
 
 def scores(classified: DataFrame, truth: DataFrame) -> DataFrame:
@@ -244,10 +258,16 @@ def scores(classified: DataFrame, truth: DataFrame) -> DataFrame:
     One global aggregate computes all nine counts, so the result has three
     rows even when no day matches.
     """
-    joined = classified.select("zone_id", "date", F.col("class").alias("p")).join(
-        truth.select("zone_id", "date", F.col("truth").alias("t")), ["zone_id", "date"]
+    joined = classified.select("zone_id", "date", "class").join(
+        truth.select("zone_id", "date", "truth"), ["zone_id", "date"]
     )
-    p, t = F.col("p"), F.col("t")
+    return scores_of(joined)
+
+
+def scores_of(labelled: DataFrame) -> DataFrame:
+    """Per-class scores of days carrying both ``class`` and ``truth``."""
+    joined = labelled
+    p, t = F.col("class"), F.col("truth")
     aggs = []
     for c in CLASSES:
         aggs += [

@@ -217,15 +217,11 @@ def truth_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def detection_scores(spark: SparkSession, d: str) -> DataFrame:
-    cur = cleaned(spark, d)
-    cls = detection.classify(detection.with_residuals(cur))
-    return detection.scores(cls, detection.truth_labels(cur, intervals(spark, d)))
+    return detection.scores_of(detection.with_truth(classified(spark, d), intervals(spark, d)))
 
 
 def confusion_matrix(spark: SparkSession, d: str) -> DataFrame:
-    cur = cleaned(spark, d)
-    cls = detection.classify(detection.with_residuals(cur))
-    return detection.confusion(cls, detection.truth_labels(cur, intervals(spark, d)))
+    return detection.confusion_of(detection.with_truth(classified(spark, d), intervals(spark, d)))
 
 
 def event_detection_status(spark: SparkSession, d: str) -> DataFrame:
@@ -317,8 +313,7 @@ def scenario_detection_scores(spark: SparkSession, d: str) -> DataFrame:
 
     readings_ = clean_measures(scenario(spark, d))
     cls = detection.classify(detection.with_residuals(readings_))
-    truth = detection.truth_labels(readings_, intervals(spark, d))
-    return detection.scores(cls, truth)
+    return detection.scores_of(detection.with_truth(cls, intervals(spark, d)))
 
 
 # ---------------------------------------------------------------- jobs writing under the shared folder
@@ -425,9 +420,8 @@ def day_anomaly_classifier(spark: SparkSession, d: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     cur = cleaned(spark, d)
     feats = learn.day_features(cur).withColumn("in_training", learn.in_training(F.col("zone_id")))
-    feats = feats.checkpoint()
-    truth = detection.truth_labels(cur, intervals(spark, d))
-    model = learn.DayClassifier().fit(feats.where(F.col("in_training")), truth)
+    feats = detection.with_truth(feats, intervals(spark, d)).checkpoint()
+    model = learn.DayClassifier().fit(feats.where(F.col("in_training")))
     return model.predict(feats).select("zone_id", "date", "predicted", "in_training")
 
 
@@ -441,9 +435,8 @@ def scenario_trained_classifier(spark: SparkSession, d: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     synthetic = clean_measures(scenario(spark, d))
-    train = learn.day_features(synthetic).checkpoint()
-    truth = detection.truth_labels(synthetic, intervals(spark, d))
-    model = learn.DayClassifier().fit(train, truth)
+    train = detection.with_truth(learn.day_features(synthetic), intervals(spark, d)).checkpoint()
+    model = learn.DayClassifier().fit(train)
     observed = learn.day_features(cleaned(spark, d))
     return model.predict(observed).select("zone_id", "date", "predicted")
 
