@@ -49,8 +49,21 @@ def _median_of_sorted(values: Column) -> Column:
     return F.when(n % 2 == 1, odd).otherwise(even)
 
 
-def _zone_days(order: str = "date") -> Window:
-    return Window.partitionBy("zone_id").orderBy(F.unix_date(F.col(order)))
+DAY = "_day"
+
+
+def with_day(df: DataFrame) -> DataFrame:
+    """Add the integer day number ``_day`` that every zone window orders by.
+
+    Ordering by one stored column, rather than an expression each window
+    would alias anew, lets Spark see that a zone's days are already sorted:
+    the whole detection chain then needs one shuffle and one sort.
+    """
+    return df if DAY in df.columns else df.withColumn(DAY, F.unix_date(F.col("date")))
+
+
+def _zone_days() -> Window:
+    return Window.partitionBy("zone_id").orderBy(DAY)
 
 
 def with_residuals(readings: DataFrame, rules: Rules = DEFAULT_RULES, include: Column | None = None) -> DataFrame:
@@ -65,7 +78,7 @@ def with_residuals(readings: DataFrame, rules: Rules = DEFAULT_RULES, include: C
     measures = (("mnf_ls", "d_mnf"), ("pressure_m", "d_pressure"))
     # One bounded list per measure and day, built once and then reused: the
     # frame holds at most ``lookback`` values, so the window is O(rows).
-    out = readings.select(
+    out = with_day(readings).select(
         "*",
         *[
             F.sort_array(
@@ -82,21 +95,26 @@ def with_residuals(readings: DataFrame, rules: Rules = DEFAULT_RULES, include: C
     return out.drop(*["_h_" + m for m, _ in measures])
 
 
-def flag_days(residuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the three rule flags and the leak run of each day.
+def flag_days(residuals: DataFrame, rules: Rules = DEFAULT_RULES, with_runs: bool = False) -> DataFrame:
+    """Add the three rule flags of each day.
 
     ``is_burst`` and ``is_transient`` are row filters. A leak mark is
-    ``d_mnf >= leak_mnf``; a run is a maximal set of marked days on
-    consecutive dates, found by comparing each day with the previous reading
-    of its zone. ``run_start`` and ``run_length`` are set on marked days and
-    ``is_leak`` on days of runs of at least ``leak_min_days``.
+    ``d_mnf >= leak_mnf``; ``is_leak`` marks days in a run of at least
+    ``leak_min_days`` marked days on consecutive dates. With one reading per
+    zone and date, k marked readings within k calendar days are k consecutive
+    marked dates, so two bounded frames decide it: does a full run of k end
+    on this day, and does one end within the next k - 1 days. Both frames
+    hold at most k rows and share the zone's sort order.
+
+    ``with_runs`` also adds the exact ``run_start`` and ``run_length`` of each
+    marked day's maximal run (one more local sort per zone).
     """
     d_mnf, d_p, alert = F.col("d_mnf"), F.col("d_pressure"), F.col("acoustic_alert")
     w = _zone_days()
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = F.coalesce(d_mnf >= rules.leak_mnf, F.lit(False))
+    k = rules.leak_min_days
     flagged = (
-        residuals.withColumn(
+        with_day(residuals)
+        .withColumn(
             "is_burst",
             F.coalesce((d_mnf >= rules.burst_mnf) & (d_p <= rules.burst_pressure) & (alert == 1), F.lit(False)),
         )
@@ -106,26 +124,27 @@ def flag_days(residuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                 (d_p <= rules.transient_pressure) & (d_mnf < rules.transient_mnf) & (alert == 1), F.lit(False)
             ),
         )
-        .withColumn("_marked", marked)
-        .withColumn(
-            "_new_run",
-            F.col("_marked")
-            & ~F.coalesce(
-                F.lag("_marked").over(w) & (F.date_diff(F.col("date"), F.lag("date").over(w)) == 1),
-                F.lit(False),
-            ),
-        )
-        .withColumn("_run", F.sum(F.col("_new_run").cast("int")).over(running))
-        .withColumn("_run_start", F.max(F.when(F.col("_new_run"), F.col("date"))).over(running))
+        .withColumn("_marked", F.coalesce(d_mnf >= rules.leak_mnf, F.lit(False)))
     )
-    run = Window.partitionBy("zone_id", "_run")
-    flagged = flagged.withColumn("_run_len", F.sum(F.col("_marked").cast("int")).over(run))
-    return (
-        flagged.withColumn("run_start", F.when(F.col("_marked"), F.col("_run_start")))
-        .withColumn("run_length", F.when(F.col("_marked"), F.col("_run_len")).cast("int"))
-        .withColumn("is_leak", F.col("_marked") & (F.col("run_length") >= rules.leak_min_days))
-        .drop("_marked", "_new_run", "_run", "_run_start", "_run_len")
+    flagged = flagged.withColumn(
+        "_run_ends", F.sum(F.col("_marked").cast("int")).over(w.rangeBetween(-(k - 1), 0)) == k
     )
+    flagged = flagged.withColumn(
+        "is_leak", F.col("_marked") & F.max(F.col("_run_ends")).over(w.rangeBetween(0, k - 1))
+    ).drop("_run_ends")
+    if with_runs:
+        follows = F.date_diff(F.col("date"), F.lag("date").over(w)) == 1
+        new_run = F.col("_marked") & ~F.coalesce(F.lag("_marked").over(w) & follows, F.lit(False))
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        flagged = flagged.withColumn("_new_run", new_run).withColumn(
+            "_run", F.sum(F.col("_new_run").cast("int")).over(running)
+        ).withColumn("_run_start", F.max(F.when(F.col("_new_run"), F.col("date"))).over(running))
+        per_run = Window.partitionBy("zone_id", "_run")
+        flagged = flagged.withColumn("_run_len", F.sum(F.col("_marked").cast("int")).over(per_run))
+        flagged = flagged.withColumn("run_start", F.when(F.col("_marked"), F.col("_run_start"))).withColumn(
+            "run_length", F.when(F.col("_marked"), F.col("_run_len")).cast("int")
+        ).drop("_new_run", "_run", "_run_start", "_run_len")
+    return flagged.drop("_marked")
 
 
 def classify(residuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -141,7 +160,7 @@ def classify(residuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .when(F.col("is_leak"), "leak")
         .otherwise("none")
     )
-    return flagged.withColumn("class", cls).drop("is_burst", "is_transient", "is_leak", "run_start", "run_length")
+    return flagged.withColumn("class", cls).drop("is_burst", "is_transient", "is_leak")
 
 
 RESIDUAL_COLUMNS = ["zone_id", "date", "mnf_ls", "pressure_m", "acoustic_alert", "d_mnf", "d_pressure"]
@@ -164,7 +183,7 @@ def detect_transients(residuals: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 def detect_leaks(residuals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Marked days of runs of at least ``leak_min_days`` consecutive dates.
     Retrospective: a run's first days are output once the run is long enough."""
-    return flag_days(residuals, rules).where(F.col("is_leak")).select(
+    return flag_days(residuals, rules, with_runs=True).where(F.col("is_leak")).select(
         "zone_id", "date", "d_mnf", "run_start", "run_length"
     )
 
@@ -176,7 +195,7 @@ def incident_days(classified: DataFrame) -> DataFrame:
     by a running sum over the zone's days, which keeps the zone partitioning
     of the classified days.
     """
-    days = classified.where(F.col("class") != "none")
+    days = with_day(classified).where(F.col("class") != "none")
     w = _zone_days()
     new = ~F.coalesce(
         (F.lag("class").over(w) == F.col("class"))

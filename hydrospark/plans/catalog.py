@@ -44,12 +44,18 @@ def residuals(spark: SparkSession, d: str) -> DataFrame:
     return detection.with_residuals(cleaned(spark, d)).select(*detection.RESIDUAL_COLUMNS)
 
 
+def classified_days(spark: SparkSession, d: str) -> DataFrame:
+    """Classified days with the window day number kept, for further zone
+    windows without another sort."""
+    return detection.classify(detection.with_residuals(cleaned(spark, d)))
+
+
 def classified(spark: SparkSession, d: str) -> DataFrame:
-    return detection.classify(residuals(spark, d))
+    return classified_days(spark, d).select(*detection.RESIDUAL_COLUMNS, "class")
 
 
 def incident_rows(spark: SparkSession, d: str) -> DataFrame:
-    return detection.incidents(classified(spark, d))
+    return detection.incidents(classified_days(spark, d))
 
 
 # ---------------------------------------------------------------- register and schedule
@@ -233,7 +239,7 @@ def monthly_incident_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def zone_scorecard(spark: SparkSession, d: str) -> DataFrame:
-    return stats.zone_scorecard(classified(spark, d))
+    return stats.zone_scorecard(classified_days(spark, d))
 
 
 def top_leaking_zones(spark: SparkSession, d: str) -> DataFrame:
@@ -448,4 +454,4 @@ def daily_detection_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incident_excess_volume(spark: SparkSession, d: str) -> DataFrame:
-    return stats.incident_excess_volume(classified(spark, d))
+    return stats.incident_excess_volume(classified_days(spark, d))
