@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions import csvline
+from hydrospark.sources.tables import spread_if_coarse
 
 _NUMERIC = ("mnf_ls", "pressure_m")
 
@@ -29,7 +30,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     text = csvline.strip_line_end(F.col("line"))
     text = F.when(F.col("line_no") == 1, csvline.strip_bom(text)).otherwise(text)
-    df = lines.withColumn("_text", text).withColumn("_raw", csvline.raw_fields(F.col("_text")))
+    # Pattern matching is the costly part, so a coarse scan is spread first.
+    df = spread_if_coarse(lines).withColumn("_text", text).withColumn("_raw", csvline.raw_fields(F.col("_text")))
     df = df.select("*", *[csvline.unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(f"_f{i}") for i in range(7)])
     f = [F.col(f"_f{i}") for i in range(7)]
     shaped = csvline.well_formed(F.col("_text"), F.col("_raw")) & (F.size("_raw") == 7)

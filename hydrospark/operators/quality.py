@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.operators.events import DEFAULT_DAYS, DEFAULT_START
+from hydrospark.sources.tables import spread_if_coarse
 
 # Row rules of the readings feed, in reporting order.
 ROW_RULES = [
@@ -75,7 +76,7 @@ def quality_report(feed: DataFrame, zones: DataFrame, start: str = DEFAULT_START
     identical rows and ``superseded`` the distinct keyed rows that are not
     their key's current reading.
     """
-    distinct_rows = feed.groupBy(*schemas.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = spread_if_coarse(feed).groupBy(*schemas.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     flagged = with_zone_known(distinct_rows, zones)
     flags = rule_flags(flagged, start, num_days)
     flags.update(

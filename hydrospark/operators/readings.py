@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures, latest_struct
+from hydrospark.sources.tables import spread_if_coarse
 
 
 def current_readings(feed: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def current_readings(feed: DataFrame) -> DataFrame:
     acoustic_alert, with nulls first and NaN above numbers. All nine columns
     come back as delivered; zone ids are compared exactly.
     """
-    keyed = feed.where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
+    keyed = spread_if_coarse(feed).where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
     latest = keyed.groupBy("zone_id", "date").agg(latest_struct().alias("r"))
     return latest.select(
         "date",
