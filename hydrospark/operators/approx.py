@@ -22,11 +22,13 @@ def approx_active_zones(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_daily_quantiles(readings: DataFrame, quantiles=(0.1, 0.5, 0.9), accuracy: int = 10000) -> DataFrame:
+def approx_daily_quantiles(readings: DataFrame, quantiles=(0.1, 0.5, 0.9), accuracy: int = 1000) -> DataFrame:
     """Per date: count of non-null flows and approximate percentiles.
 
     ``percentile_approx`` returns a value of the data whose rank is within
-    ``n / accuracy`` of the exact rank.
+    ``n / accuracy`` of the exact rank: 0.1% of the day's zones by default,
+    a tenth of a 1% rank tolerance, with sketches ten times smaller than at
+    the function's own default.
     """
     vals = readings.where(F.col("mnf_ls").isNotNull())
     agg = vals.groupBy("date").agg(

@@ -42,3 +42,9 @@ def test_scenario_trained_classifier_quality(spark, medium):
     for c, (n, precision, recall) in class_scores(pred, truth, "predicted").items():
         if n >= 50:
             assert recall >= 0.6 and precision >= 0.5, (c, n, precision, recall)
+
+
+def test_classifier_rerun_gives_same_predictions(spark, small):
+    a = catalog.day_anomaly_classifier(spark, small)
+    b = catalog.day_anomaly_classifier(spark, small)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
