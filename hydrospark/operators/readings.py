@@ -15,14 +15,15 @@ from hydrospark.functions.readings import clean_measures, latest_struct
 from hydrospark.sources.tables import spread_if_coarse
 
 
-def current_readings(feed: DataFrame) -> DataFrame:
+def current_readings(feed: DataFrame, spread: bool = True) -> DataFrame:
     """One row per non-null (zone_id, date): the latest delivered row.
 
     Latest means last by received_at, batch_id, mnf_ls, pressure_m,
     acoustic_alert, with nulls first and NaN above numbers. All nine columns
-    come back as delivered; zone ids are compared exactly.
+    come back as delivered; zone ids are compared exactly. ``spread`` spreads
+    a scan coarser than the cluster's cores first.
     """
-    keyed = spread_if_coarse(feed).where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
+    keyed = (spread_if_coarse(feed) if spread else feed).where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
     latest = keyed.groupBy("zone_id", "date").agg(latest_struct().alias("r"))
     return latest.select(
         "date",

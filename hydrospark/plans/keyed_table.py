@@ -46,6 +46,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def bucket_folders(spark: SparkSession, path: str) -> list[int]:
+    """Bucket numbers present as ``bucket=N`` folders under ``path``, from a
+    file listing (no Spark job)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(BUCKET + "="):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 def _by_bucket(df: DataFrame) -> DataFrame:
     """Cluster rows by bucket before a partitioned write, so each bucket gets
     few files; AQE splits an oversized bucket and packs small ones."""
@@ -53,8 +69,10 @@ def _by_bucket(df: DataFrame) -> DataFrame:
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``df``; ``df`` is read from staged
+    files that are already clustered by bucket, so no shuffle is needed."""
     (
-        _by_bucket(df).write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -72,6 +90,7 @@ class KeyedReadingsTable:
         self.commit_path = f"{self.path}/_commits"
         self.staging_path = f"{self.path}/_staging"
         self.stored_schema = T.StructType(schemas.FEED.fields + [T.StructField(BUCKET, T.IntegerType())])
+        self._last: tuple[int, int | None] | None = None
 
     def read(self) -> DataFrame:
         """The stored rows in the nine feed columns."""
@@ -87,14 +106,19 @@ class KeyedReadingsTable:
         return stored.where(F.col(BUCKET).isin(buckets)).select(*schemas.FEED_COLUMNS)
 
     def last_commit(self) -> tuple[int, int | None]:
-        """(commit number, mark of the last commit); (0, None) when new."""
-        if not path_exists(self.spark, self.commit_path):
-            return 0, None
-        log = self.spark.read.schema("commit LONG, mark LONG").json(self.commit_path)
-        top = log.orderBy(F.col("commit").desc()).limit(1).collect()
-        if not top:
-            return 0, None
-        return int(top[0]["commit"]), top[0]["mark"]
+        """(commit number, mark of the last commit); (0, None) when new.
+
+        Read from the commit log once, then kept by this writer: one job at a
+        time writes a given table.
+        """
+        if self._last is None:
+            self._last = (0, None)
+            if path_exists(self.spark, self.commit_path):
+                log = self.spark.read.schema("commit LONG, mark LONG").json(self.commit_path)
+                top = log.orderBy(F.col("commit").desc()).limit(1).collect()
+                if top:
+                    self._last = (int(top[0]["commit"]), top[0]["mark"])
+        return self._last
 
     def merge(self, rows: DataFrame, mark: int | None, on_commit=None) -> list[int]:
         """Merge delivered rows as the next commit and record ``mark``.
@@ -106,16 +130,15 @@ class KeyedReadingsTable:
         """
         commit = self.last_commit()[0] + 1
         stage = f"{self.staging_path}/commit={commit:010d}"
-        incoming = current_readings(rows.select(*schemas.FEED_COLUMNS))
-        _by_bucket(incoming.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets))).write.mode(
-            "overwrite"
-        ).partitionBy(BUCKET).parquet(stage + "/incoming")
-        staged_in = self.spark.read.schema(self.stored_schema).parquet(stage + "/incoming")
-        # At most ``buckets`` small integers reach the driver.
-        buckets = sorted(r[BUCKET] for r in staged_in.select(BUCKET).distinct().collect())
+        incoming = current_readings(rows.select(*schemas.FEED_COLUMNS), spread=False)
+        incoming.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets)).write.mode("overwrite").partitionBy(
+            BUCKET
+        ).parquet(stage + "/incoming")
+        buckets = bucket_folders(self.spark, stage + "/incoming")
         if buckets:
+            staged_in = self.spark.read.schema(self.stored_schema).parquet(stage + "/incoming")
             stored = self.read_buckets(buckets)
-            merged = current_readings(stored.unionByName(staged_in.select(*schemas.FEED_COLUMNS)))
+            merged = current_readings(stored.unionByName(staged_in.select(*schemas.FEED_COLUMNS)), spread=False)
             merged = merged.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets))
             _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(stage + "/merged")
             _overwrite_buckets(self.spark.read.schema(self.stored_schema).parquet(stage + "/merged"), self.data_path)
@@ -127,6 +150,7 @@ class KeyedReadingsTable:
     def _record(self, commit: int, mark: int | None) -> None:
         rec = self.spark.createDataFrame([(commit, mark)], "commit LONG, mark LONG")
         rec.coalesce(1).write.mode("overwrite").json(f"{self.commit_path}/commit={commit:010d}")
+        self._last = (commit, mark)
 
 
 class DerivedTable:
