@@ -209,3 +209,24 @@ def incident_excess_volume(classified: DataFrame) -> DataFrame:
     return incidents(classified, excess.alias("excess_m3")).select(
         "zone_id", "first_date", "anomaly_class", "n_days", "excess_m3"
     )
+
+
+def incident_timeline(incidents: DataFrame) -> DataFrame:
+    """Per date and class: incidents that opened (first day) and closed
+    (last day) on that date, for notifying field crews once per change.
+
+    Each incident yields its opening and its closing as two rows of one
+    generator, so the incidents are computed once and then aggregated.
+    """
+    events = incidents.select(
+        "anomaly_class",
+        F.inline(
+            F.array(
+                F.struct(F.col("first_date").alias("date"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+                F.struct(F.col("last_date").alias("date"), F.lit(0).alias("o"), F.lit(1).alias("c")),
+            )
+        ),
+    )
+    return events.groupBy("date", "anomaly_class").agg(
+        F.sum("o").cast("long").alias("opened"), F.sum("c").cast("long").alias("closed")
+    )

@@ -455,3 +455,7 @@ def daily_detection_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def incident_excess_volume(spark: SparkSession, d: str) -> DataFrame:
     return stats.incident_excess_volume(classified_days(spark, d))
+
+
+def incident_timeline(spark: SparkSession, d: str) -> DataFrame:
+    return stats.incident_timeline(incident_rows(spark, d))

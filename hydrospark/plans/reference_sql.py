@@ -489,6 +489,14 @@ FROM inc i JOIN cls c ON c.zone_id = i.zone_id AND c.class = i.anomaly_class
 GROUP BY i.zone_id, i.first_date, i.anomaly_class, i.n_days"""
 
 
+INCIDENT_TIMELINE_SQL = "WITH" + _INCIDENTS + """,
+o AS (SELECT first_date AS date, anomaly_class, count(*) AS opened FROM inc GROUP BY 1, 2),
+c AS (SELECT last_date AS date, anomaly_class, count(*) AS closed FROM inc GROUP BY 1, 2)
+SELECT coalesce(o.date, c.date) AS date, coalesce(o.anomaly_class, c.anomaly_class) AS anomaly_class,
+  CAST(coalesce(opened, 0) AS BIGINT) AS opened, CAST(coalesce(closed, 0) AS BIGINT) AS closed
+FROM o FULL OUTER JOIN c ON o.date = c.date AND o.anomaly_class = c.anomaly_class"""
+
+
 def all_sql() -> dict:
     """Query name to SQL for every constant in this module."""
     return {
