@@ -6,7 +6,7 @@ projection that runs in whatever tasks hold the lines; only the per-file
 reports aggregate by file name.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
@@ -111,35 +111,37 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
     Each file gets an order-independent 128-bit fingerprint (line count plus
     two sums of 64-bit hashes of (line_no, line)), computed by an aggregate
-    that never gathers a file's lines in one place. Files are grouped by
-    fingerprint, and every member is then checked line by line against its
-    group's first file, so a hash collision can never merge different files.
+    that never gathers a file's lines in one place. Files sharing a
+    fingerprint are candidates; their lines are then checked line by line
+    against the group's first file (a window over each group's line number),
+    so a hash collision can never merge different files. Only candidate
+    files' lines take part in the check.
     """
     keyed = lines.select(
         "file_name",
-        "line_no",
-        "line",
         F.xxhash64(F.lit("a"), F.col("line_no"), F.col("line")).cast("decimal(38,0)").alias("_h1"),
         F.xxhash64(F.lit("b"), F.col("line"), F.col("line_no")).cast("decimal(38,0)").alias("_h2"),
     )
     prints = keyed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2")
     )
-    groups = prints.groupBy("_n", "_s1", "_s2").agg(
-        F.min("file_name").alias("group_first"), F.count(F.lit(1)).alias("_members")
-    ).where(F.col("_members") > 1)
-    members = prints.join(groups, ["_n", "_s1", "_s2"]).select("file_name", "group_first", "_n")
-    # Line-by-line check of each member against its group's first file.
-    mine = lines.select("file_name", "line_no", F.col("line").alias("_mine"))
-    first = lines.select(F.col("file_name").alias("group_first"), "line_no", F.col("line").alias("_first"))
+    same_print = Window.partitionBy("_n", "_s1", "_s2")
+    candidates = (
+        prints.withColumn("group_first", F.min("file_name").over(same_print))
+        .withColumn("_members", F.count(F.lit(1)).over(same_print))
+        .where(F.col("_members") > 1)
+        .select("file_name", "group_first", "_n")
+    )
+    rows = lines.select("file_name", "line_no", "line").join(candidates, "file_name")
+    same_line = Window.partitionBy("group_first", "line_no")
+    rows = rows.withColumn(
+        "_first", F.max(F.when(F.col("file_name") == F.col("group_first"), F.col("line"))).over(same_line)
+    )
     checked = (
-        members.join(mine, "file_name")
-        .join(first, ["group_first", "line_no"], "left")
-        .groupBy("file_name", "group_first", "_n")
-        .agg(F.sum((F.col("_mine") == F.col("_first")).cast("long")).alias("_same"))
+        rows.groupBy("file_name", "group_first", "_n")
+        .agg(F.sum((F.col("line") == F.col("_first")).cast("long")).alias("_same"))
         .where(F.col("_same") == F.col("_n"))
     )
-    sizes = checked.groupBy("group_first").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    return checked.join(sizes, "group_first").where(F.col("group_size") > 1).select(
-        "file_name", "group_first", "group_size"
-    )
+    return checked.withColumn(
+        "group_size", F.count(F.lit(1)).over(Window.partitionBy("group_first")).cast("int")
+    ).where(F.col("group_size") > 1).select("file_name", "group_first", "group_size")

@@ -172,7 +172,8 @@ def feed_volume_by_zone(feed: DataFrame, n: int = 20) -> DataFrame:
     per_zone = feed.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("date").alias("n_dates")
     )
-    # The total is a scalar subquery, evaluated once and not joined.
+    # The total is a scalar subquery, evaluated once and not joined; a row
+    # count reads no column data.
     total = feed.agg(F.count(F.lit(1))).scalar()
     top = per_zone.orderBy(F.col("n_rows").desc(), F.col("zone_id").asc_nulls_first()).limit(n)
     return top.select("zone_id", "n_rows", "n_dates", (F.col("n_rows") / total).alias("share"))
