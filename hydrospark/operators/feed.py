@@ -13,9 +13,6 @@ from hydrospark import schemas
 from hydrospark.functions import csvline
 from hydrospark.sources.tables import spread_if_coarse
 
-_NUMERIC = ("mnf_ls", "pressure_m")
-
-
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (header, skipped, valid or invalid), ``reason`` for
     invalid lines and the parsed readings columns for valid ones.
