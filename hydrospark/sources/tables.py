@@ -31,6 +31,10 @@ def spread_if_coarse(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
+    # Only a shuffle-free input (a scan, possibly filtered) is judged: its
+    # split count is known from planning alone, without running anything.
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
