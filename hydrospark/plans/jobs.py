@@ -172,22 +172,36 @@ def _batch_bounds(keyed: DataFrame, commits: int) -> list[int]:
     return sorted({int(b) for b in inner if b is not None} | {int(top)})
 
 
-def merge_batches(spark: SparkSession, feed_rows: DataFrame, table_path: str, commits: int = 8,
+def _each_batch(keyed: DataFrame, mark: int | None):
+    """Batch ids in ascending order, each found by a one-row aggregate over
+    the ids above the previous one, so no list of batches is collected."""
+    while True:
+        rest = keyed if mark is None else keyed.where(F.col("batch_id") > mark)
+        nxt = rest.agg(F.min("batch_id")).first()[0]
+        if nxt is None:
+            return
+        yield int(nxt)
+        mark = int(nxt)
+
+
+def merge_batches(spark: SparkSession, feed_rows: DataFrame, table_path: str, commits: int | None = 8,
                   buckets: int = 16, on_commit=None, stop_after: int | None = None) -> KeyedReadingsTable:
     """Upsert delivery batches in ascending batch id into the keyed table.
 
-    Batches are applied in ``commits`` consecutive ranges; merging a range at
-    once gives the same table as merging its batches one by one, because a
-    row replaces the stored one exactly when it is later in the reading
-    order. Each commit records its last batch id, so a rerun after a stop
-    resumes after the last committed batch. ``stop_after`` ends the run
-    after that many commits (to exercise restarts).
+    With ``commits=None`` every batch is its own commit. Otherwise batches
+    are applied in ``commits`` consecutive ranges; merging a range at once
+    gives the same table as merging its batches one by one, because a row
+    replaces the stored one exactly when it is later in the reading order.
+    Each commit records its last batch id, so a rerun after a stop resumes
+    after the last committed batch. ``stop_after`` ends the run after that
+    many commits (to exercise restarts).
     """
     table = KeyedReadingsTable(spark, table_path, buckets)
     keyed = feed_rows.where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
     _, mark = table.last_commit()
     done = 0
-    for upper in _batch_bounds(keyed, commits):
+    uppers = _each_batch(keyed, mark) if commits is None else _batch_bounds(keyed, commits)
+    for upper in uppers:
         if mark is not None and upper <= mark:
             continue
         cond = F.col("batch_id") <= upper
@@ -207,7 +221,7 @@ def detect_zones(current: DataFrame, rules: detection.Rules = detection.DEFAULT_
     return detection.incidents(detection.classify(detection.with_residuals(seven, rules), rules))
 
 
-def incremental_detection(spark: SparkSession, feed_rows: DataFrame, out_dir: str, commits: int = 8,
+def incremental_detection(spark: SparkSession, feed_rows: DataFrame, out_dir: str, commits: int | None = 8,
                           buckets: int = 16, stop_after: int | None = None,
                           rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
     """Keep an incident table current while delivery batches are merged.

@@ -74,3 +74,20 @@ def test_scenario_job_rows(spark, small):
     rows = catalog.scenario_dataset_job(spark, small)
     assert rows.count() == tables.read_zones(spark, small).count() * 90
     assert same_rows(rows, catalog.scenario_readings(spark, small))
+
+
+def test_one_commit_per_batch(spark):
+    import datetime as dt
+
+    d, t = dt.date(2025, 1, 5), dt.datetime(2025, 1, 6, 4, 0)
+    rows = [
+        (d, "Z1", "n", "Small", 1.0, 50.0, 0, t, 10),
+        (d, "Z1", "n", "Small", 2.0, 50.0, 0, t + dt.timedelta(hours=1), 11),
+        (d, "Z2", "n", "Small", 3.0, 50.0, 0, t, 11),
+        (d, "Z1", "n", "Small", 9.0, 50.0, 0, t - dt.timedelta(hours=1), 12),
+    ]
+    feed_rows = spark.createDataFrame(rows, schemas.FEED)
+    table = jobs.merge_batches(spark, feed_rows, shared_dir(spark, "test_per_batch"), commits=None)
+    assert table.last_commit() == (3, 12)
+    got = {r["zone_id"]: r["mnf_ls"] for r in table.read().collect()}
+    assert got == {"Z1": 2.0, "Z2": 3.0}
