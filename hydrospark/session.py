@@ -30,21 +30,29 @@ def build_session(master: str | None = None, app_name: str = "hydrospark",
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def _work_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder, read from ``spark.checkpoint.dir``.
 
-    The folder named by ``spark.checkpoint.dir`` is read from the session.
-    Only when none is set (a local run) is one made and set here.
+    A local session without the setting gets a new temporary folder. Any
+    other session must name one: executors on other machines would write
+    to disks of their own, and later reads would miss those files.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
         base = tempfile.mkdtemp(prefix="hydrospark-")
         spark.sparkContext.setCheckpointDir(base)
-    return "/".join([base.rstrip("/"), "hydrospark", *parts, uuid.uuid4().hex])
+    return base
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint folder."""
+    return "/".join([_work_folder(spark).rstrip("/"), "hydrospark", *parts, uuid.uuid4().hex])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, keeping a folder already set."""
     if not spark.sparkContext.getCheckpointDir():
-        base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="hydrospark-")
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(_work_folder(spark))
