@@ -8,17 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.llm.decontaminate import benchmark_overlap
+from hydrospark.llm.licenses import scan_licenses
 from hydrospark.llm.neardup import near_duplicates
 from hydrospark.llm.packing import packed_documents
+from hydrospark.llm.personal_data import find_personal_data
+from hydrospark.llm.quality_model import quality_scores
+from hydrospark.llm.quality_rules import judged_documents
 from hydrospark.llm.sharding import shard_documents
 from hydrospark.sources.tables import read_table
 
 
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names or copies."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near copies of every document, by runs of four words."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), size=4)
 
 
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    judged = judged_documents(read_table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), "kept", "failed_rule")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that also stand in a benchmark item."""
     found = benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
@@ -41,3 +58,18 @@ def corpus_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _ = shard_documents(read_table(spark, tables_dir, "documents"), 8)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                        F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2("seeds", 256).alias("base_sha256"), "spans")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    return quality_scores(read_table(spark, tables_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
