@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.llm.decontaminate import benchmark_overlap
+from hydrospark.llm.html_text import extract_main_text, fit_content_model
+from hydrospark.llm.labelled_pages import labelled_pages
 from hydrospark.llm.licenses import scan_licenses
 from hydrospark.llm.neardup import near_duplicates
 from hydrospark.llm.packing import packed_documents
@@ -73,3 +75,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
     return quality_scores(read_table(spark, tables_dir, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    model = fit_content_model(labelled_pages(spark))
+    return extract_main_text(read_table(spark, tables_dir, "pages"), model).withColumn("n_chars", F.length("text").cast("long"))
