@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.llm.common import stage
+from hydrospark.llm.common import shuffled, stage
 from hydrospark.llm.components import component_roots
 from hydrospark.llm.words import WHITE_SPACE, gram_hashes, mixed, word_hashes
 
@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = likely.union(likely.select("parent", "parent").distinct()).toDF("doc_id", "likely")
     members = groups.join(single.select("doc_id", "n_shingles"), "doc_id")
     blocks = members.groupBy("likely").agg(F.ceil(F.sum("n_shingles") / BLOCK_MEMBERS).alias("blocks"))
-    sets = docs.join(groups, "doc_id").mapInPandas(
+    sets = docs.join(shuffled(groups), "doc_id").mapInPandas(
         lambda batches: (pd.DataFrame({"doc_id": b.doc_id, "likely": b.likely,
                                        "content": [shingle_set(t, size).view(np.int64) for t in b.text]})
                          for b in batches), f"doc_id {kind}, likely {kind}, content array<long>")
