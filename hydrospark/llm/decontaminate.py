@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.llm.common import row_key, stage
+from hydrospark.llm.common import row_key, shuffled, stage
 from hydrospark.llm.words import NOT_ALPHANUMERIC, gram_hashes, word_hashes
 
 KEY = "key struct<of_row: long, of_text: int>"
@@ -120,7 +120,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, span: int = 10) -> Data
             .select("key", "item_id", "words", (F.col("place") - F.col("item_place")).alias("start"))
             .groupBy("key").agg(F.collect_set(F.struct("item_id", "start", "words")).alias("hits")))
     # Rows of equal key have equal texts, so each gives the same result.
-    confirmed = (texts.join(hits, "key").mapInPandas(_confirmed(span), f"n_hit long, items array<string>, {KEY}")
+    confirmed = (texts.join(shuffled(hits), "key").mapInPandas(_confirmed(span), f"n_hit long, items array<string>, {KEY}")
                  .dropDuplicates(["key"]))
     n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     return (docs.select("doc_id", "key", n_words.alias("n_words")).join(confirmed, "key", "left")

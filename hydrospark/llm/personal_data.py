@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.llm.common import let, row_key, stage
+from hydrospark.llm.common import let, row_key, shuffled, stage
 
 #: Characters before a match that may hold its wording.
 BEFORE = 48
@@ -133,7 +133,7 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     """Add ``spans``, sorted by place and kind, to rows that have a ``key``."""
     spans = personal_spans(docs.select("key", "text")).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end", "seed"))).alias("spans"))
-    return docs.join(spans, "key", "left").withColumn("spans", F.coalesce(
+    return docs.join(shuffled(spans), "key", "left").withColumn("spans", F.coalesce(
         "spans", F.array().cast(spans.schema["spans"].dataType)))
 
 
