@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrospark.llm.common import stage
+from hydrospark.llm.common import shuffled, stage
 from hydrospark.llm.decontaminate import benchmark_overlap
 from hydrospark.llm.neardup import near_duplicates
 from hydrospark.llm.packing import packed_documents
@@ -27,7 +27,8 @@ MIN_QUALITY = 0.5
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose id is among ``ids``; a null id matches a null one."""
-    return docs.join(ids.distinct(), docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    ids = shuffled(ids.distinct())
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of equal ones."""
+    """Keep one document of each group of near copies."""
     return _only(docs, near_duplicates(docs).where("kept").select("doc_id"))
 
 
