@@ -8,11 +8,13 @@ joining on their rank within their length.
 
 from __future__ import annotations
 
-import os
+import base64
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,22 +23,28 @@ from pyspark.sql import functions as F
 from hydrospark.llm.common import ranked, stage
 
 #: Most word encodings that a worker keeps at once.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
+#: How byte-level vocabularies of this family cut a text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordCache(dict):
-    """Token ids of text chunks as little-endian 32-bit bytes."""
+    """Token ids of text chunks as little-endian 32-bit bytes.
+
+    ``path`` names a vocabulary as ranks: a line for each token with its
+    bytes in base 64 and its id.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        self[chunk] = found = b"".join(i.to_bytes(4, "little") for i in ids)
+        ids = self._encoding.encode_ordinary(chunk)
+        self[chunk] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str) -> bytes:
@@ -56,13 +64,19 @@ class WordCache(dict):
         return b"".join(map(self.__getitem__, chunks))
 
 
+@cache
+def _words(path: str) -> WordCache:
+    """One cache for all tasks of a worker."""
+    return WordCache(path)
+
+
 def _pieces(tokenizer: str, end_id: int, capacity: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordCache(tokenizer)
+        words = _words(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = cache.encode(text) + end_id.to_bytes(4, "little")
+                ids = words.encode(text) + end_id.to_bytes(4, "little")
                 n, start = len(ids) // 4, 0
                 for piece, end in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end])))
@@ -74,7 +88,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int) -> Callable:
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize documents and cut those longer than ``capacity`` tokens.
 
-    ``tokenizer`` is the path of a byte-level tokenizer file. ``end_id`` ends
+    ``tokenizer`` is the path of a byte-level vocabulary as ranks. ``end_id`` ends
     each document. A null text is an empty one. All pieces of a document but
     the first have exactly ``capacity`` tokens. Returns per piece ``doc_id``,
     ``piece``, ``start``, ``length`` and ``ids_crc32`` (of 32-bit ids).

@@ -47,7 +47,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenizer_path() -> str:
     """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
