@@ -20,7 +20,6 @@ from hydrospark.llm.common import row_key, shuffled, stage
 from hydrospark.llm.words import NOT_ALPHANUMERIC, gram_hashes, word_hashes
 
 KEY = "key struct<of_row: long, of_text: int>"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def winnow(words: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,8 +40,8 @@ def _fingerprints(spans: list[int]) -> Callable:
             for text in batch.text:
                 words = word_hashes(text, NOT_ALPHANUMERIC)
                 places, prints = zip(*(winnow(words, span) for span in spans)) if spans else ([[]], [[]])
-                rows.append((np.concatenate(places), np.concatenate(prints).astype(np.uint64).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["places", "prints"])
+                rows.append((len(words), np.concatenate(places), np.concatenate(prints).astype(np.uint64).view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_words", "places", "prints"])
             out["key"] = batch.key
             yield out
     return run
@@ -112,18 +111,20 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, span: int = 10) -> Data
     spans = [r[0] for r in tests.select(F.least(F.size("words"), F.lit(span))).distinct().collect()]
 
     texts = docs.select("key", F.col("text").cast("binary").alias("text"))
-    at = F.inline(F.arrays_zip("places", "prints"))
-    prints = texts.mapInPandas(
-        _fingerprints(spans), f"places array<int>, prints array<long>, {KEY}").select("key", at.alias("place", "print"))
-    known = tests.select("item_id", "words", at.alias("item_place", "print"))
-    hits = (prints.join(known, "print")
-            .select("key", "item_id", "words", (F.col("place") - F.col("item_place")).alias("start"))
-            .groupBy("key").agg(F.collect_set(F.struct("item_id", "start", "words")).alias("hits")))
+    known = tests.select("item_id", "words", F.inline(F.arrays_zip("places", "prints")).alias("item_place", "print"))
+    # The first fingerprint of each document stays without a hit too, and brings its number of words.
+    hit = F.when(F.col("item_place").isNotNull(), F.struct("item_id", (F.col("place") - F.col("item_place")).alias("start"), "words"))
+    found = stage(
+        texts.mapInPandas(_fingerprints(spans), f"n_words long, places array<int>, prints array<long>, {KEY}")
+        .select("key", "n_words", F.posexplode_outer(F.arrays_zip("places", "prints")).alias("nth", "at"))
+        .select("key", "n_words", "nth", F.col("at.places").alias("place"), F.col("at.prints").alias("print"))
+        .join(known, "print", "left").where("item_place IS NOT NULL OR coalesce(nth, 0) = 0")
+        .groupBy("key").agg(F.first("n_words").alias("n_words"), F.collect_set(hit).alias("hits")), "hits")
+    hits = found.where(F.size("hits") > 0).select("key", "hits")
     # Rows of equal key have equal texts, so each gives the same result.
     confirmed = (texts.join(shuffled(hits), "key").mapInPandas(_confirmed(span), f"n_hit long, items array<string>, {KEY}")
                  .dropDuplicates(["key"]))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return (docs.select("doc_id", "key", n_words.alias("n_words")).join(confirmed, "key", "left")
+    return (docs.select("doc_id", "key").join(found.select("key", "n_words"), "key").join(confirmed, "key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"))
             .withColumn("contaminated", F.col("n_hit") > 0))
