@@ -38,8 +38,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the WARC files in a folder, in the order of each file.
 
     Returns ``file`` (its part number, equal in all copies), ``offset``
-    (bytes before the record, unpacked), ``bytes``, ``page_id``, ``url`` and
-    ``record``. Files are read as text cut at the start of records, so large
+    (bytes before the record, unpacked), ``bytes``, ``digest``, ``page_id``,
+    ``url`` and ``record``. Files are read as text cut at the start of records, so large
     files never have to fit into memory.
     """
     text = spark.read.option("lineSep", _END + _START).text(folder)
@@ -48,11 +48,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
         F.regexp_replace("value", f"^{_START}|{_END}\\z", "").alias("record"))
     before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    size = F.octet_length("record") + len(_END + _START)
+    # All that an audit needs is taken before the sort, so whole records are only sorted if asked for.
     return lines.select(
-        "file", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("offset"), size.alias("bytes"),
+        "file", "at", (F.octet_length("record") + len(_END + _START)).alias("bytes"),
+        F.sha2(F.col("record").cast("binary"), 256).alias("digest"),
         F.regexp_extract("record", "WARC-Record-ID: <urn:page:([^>]*)>", 1).try_cast("long").alias("page_id"),
-        F.regexp_extract("record", "WARC-Target-URI: ([^\r]*)", 1).alias("url"), "record")
+        F.regexp_extract("record", "WARC-Target-URI: ([^\r]*)", 1).alias("url"), "record",
+    ).withColumn("offset", F.coalesce(F.sum("bytes").over(before), F.lit(0))).drop("at")
 
 
 def _joined(order: str, digest: str) -> Column:
@@ -81,10 +83,6 @@ def hash_ranges(records: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def _hashed(records: DataFrame) -> DataFrame:
-    return stage(records.select("file", "offset", "page_id", F.sha2(F.col("record").cast("binary"), 256).alias("digest")), "records")
-
-
 def damaged_records(first: DataFrame, second: DataFrame) -> DataFrame:
     """Records in which two copies of an archive differ.
 
@@ -93,7 +91,7 @@ def damaged_records(first: DataFrame, second: DataFrame) -> DataFrame:
     at that place. A record of another length moves all later ones of its
     file, which then differ too. Equal or empty copies give no row.
     """
-    copies = [_hashed(first), _hashed(second)]
+    copies = [stage(x.select("file", "offset", "page_id", "digest"), "records") for x in (first, second)]
     trees = [hash_ranges(copy) for copy in copies]
     top = max(tree.agg(F.max("level")).first()[0] or 0 for tree in trees)
     differing = None
