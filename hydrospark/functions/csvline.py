@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 # The header line a delivery file must start with.
 EXPECTED_HEADER = "date,zone_id,zone_name,zone_size,mnf_ls,pressure_m,acoustic_alert"
 
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,"]*)'
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Possessive repeats keep long quoted fields from using up the stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,"]*)'
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column) -> Column:
@@ -28,8 +29,11 @@ def strip_bom(line: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    """The fields of a line as written, quotes included.
+
+    With a comma put first, each field is one comma and what follows it.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

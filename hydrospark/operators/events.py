@@ -36,7 +36,7 @@ def _fail_on_negative_start(schedule: DataFrame) -> DataFrame:
 
 
 def _with_interval(schedule: DataFrame, start, num_days: int) -> DataFrame:
-    end_day = F.least(F.col("start_day") + F.col("duration"), F.lit(num_days))
+    end_day = F.least(F.col("start_day").cast("long") + F.col("duration"), F.lit(num_days))
     return (
         schedule.withColumn("end_day", end_day.cast("int"))
         .withColumn("n_days", (F.col("end_day") - F.col("start_day")).cast("int"))
@@ -100,23 +100,21 @@ def match_events(readings: DataFrame, intervals: DataFrame) -> DataFrame:
 def schedule_overlaps(intervals: DataFrame) -> DataFrame:
     """Pairs of events in one zone whose intervals share days, listed once.
 
-    Pairs come from a join of event days on (zone_id, date), so only events
-    that really share a day meet; ``overlap_days`` counts the shared days.
+    Two intervals overlap exactly if one holds the first day of the later
+    one. Days of all events are joined to those first days, so each pair
+    meets once, and the shared days follow from where the intervals end.
     """
-    days = event_days(intervals).select("zone_id", "date", "event_id")
-    a = days.alias("a")
-    b = days.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.zone_id") == F.col("b.zone_id"))
-        & (F.col("a.date") == F.col("b.date"))
-        & (F.col("a.event_id") < F.col("b.event_id")),
+    days = event_days(intervals).select("zone_id", "date", F.col("event_id").alias("_early"))
+    early = intervals.select(F.col("event_id").alias("_early"), F.col("start_day").alias("_start"), F.col("end_day").alias("_end"))
+    late = intervals.select("zone_id", F.col("start_date").alias("date"), "event_id", "start_day", "end_day")
+    later = (F.col("start_day") > F.col("_start")) | (
+        (F.col("start_day") == F.col("_start")) & (F.col("event_id") > F.col("_early")))
+    return days.join(late, ["zone_id", "date"]).join(early, "_early").where(later).select(
+        "zone_id",
+        F.least("_early", "event_id").alias("event_a"),
+        F.greatest("_early", "event_id").alias("event_b"),
+        (F.least("_end", "end_day") - F.col("start_day")).cast("int").alias("overlap_days"),
     )
-    return pairs.groupBy(
-        F.col("a.zone_id").alias("zone_id"),
-        F.col("a.event_id").alias("event_a"),
-        F.col("b.event_id").alias("event_b"),
-    ).agg(F.count(F.lit(1)).cast("int").alias("overlap_days"))
 
 
 def validate_schedule(schedule: DataFrame, zones: DataFrame, start=DEFAULT_START,

@@ -6,12 +6,11 @@ projection that runs in whatever tasks hold the lines; only the per-file
 reports aggregate by file name.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions import csvline
-from hydrospark.sources.tables import spread_if_coarse
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (header, skipped, valid or invalid), ``reason`` for
@@ -27,8 +26,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     text = csvline.strip_line_end(F.col("line"))
     text = F.when(F.col("line_no") == 1, csvline.strip_bom(text)).otherwise(text)
-    # Pattern matching is the costly part, so a coarse scan is spread first.
-    df = spread_if_coarse(lines).withColumn("_text", text).withColumn("_raw", csvline.raw_fields(F.col("_text")))
+    df = lines.withColumn("_text", text).withColumn("_raw", csvline.raw_fields(F.col("_text")))
     df = df.select("*", *[csvline.unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(f"_f{i}") for i in range(7)])
     f = [F.col(f"_f{i}") for i in range(7)]
     shaped = csvline.well_formed(F.col("_text"), F.col("_raw")) & (F.size("_raw") == 7)
@@ -56,9 +54,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(valid, f[1]).alias("zone_id"),
         F.when(valid, f[2]).alias("zone_name"),
         F.when(valid, f[3]).alias("zone_size"),
-        F.when(valid, f[4].cast("double")).alias("mnf_ls"),
-        F.when(valid, f[5].cast("double")).alias("pressure_m"),
-        F.when(valid, f[6].cast("int")).alias("acoustic_alert"),
+        F.when(valid, f[4].try_cast("double")).alias("mnf_ls"),
+        F.when(valid, f[5].try_cast("double")).alias("pressure_m"),
+        F.when(valid, f[6].try_cast("int")).alias("acoustic_alert"),
     ]
     # The judged record leaves through a generator, so a later filter on
     # ``kind`` runs on the result instead of being pushed below and
@@ -108,11 +106,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
     Each file gets an order-independent 128-bit fingerprint (line count plus
     two sums of 64-bit hashes of (line_no, line)), computed by an aggregate
-    that never gathers a file's lines in one place. Files sharing a
-    fingerprint are candidates; their lines are then checked line by line
-    against the group's first file (a window over each group's line number),
-    so a hash collision can never merge different files. Only candidate
-    files' lines take part in the check.
+    that never gathers a file's lines in one place. Files that share a
+    fingerprint are then compared line by line with the first of them, by a
+    join whose large keys Spark can split. A group of any size is only ever
+    counted, never held by one task.
     """
     keyed = lines.select(
         "file_name",
@@ -122,23 +119,18 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     prints = keyed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2")
     )
-    same_print = Window.partitionBy("_n", "_s1", "_s2")
-    candidates = (
-        prints.withColumn("group_first", F.min("file_name").over(same_print))
-        .withColumn("_members", F.count(F.lit(1)).over(same_print))
-        .where(F.col("_members") > 1)
-        .select("file_name", "group_first", "_n")
+    shared = prints.groupBy("_n", "_s1", "_s2").agg(
+        F.min("file_name").alias("group_first"), F.count(F.lit(1)).alias("_members")
+    ).where(F.col("_members") > 1)
+    members = prints.join(shared, ["_n", "_s1", "_s2"]).select("file_name", "group_first", "_n")
+    firsts = lines.join(members.where(F.col("file_name") == F.col("group_first")).select("file_name"), "file_name").select(
+        F.col("file_name").alias("group_first"), "line_no", F.col("line").alias("_first")
     )
-    rows = lines.select("file_name", "line_no", "line").join(candidates, "file_name")
-    same_line = Window.partitionBy("group_first", "line_no")
-    rows = rows.withColumn(
-        "_first", F.max(F.when(F.col("file_name") == F.col("group_first"), F.col("line"))).over(same_line)
-    )
-    checked = (
-        rows.groupBy("file_name", "group_first", "_n")
+    same = (
+        lines.select("file_name", "line_no", "line").join(members, "file_name").join(firsts, ["group_first", "line_no"])
+        .groupBy("file_name", "group_first", "_n")
         .agg(F.sum((F.col("line") == F.col("_first")).cast("long")).alias("_same"))
         .where(F.col("_same") == F.col("_n"))
     )
-    return checked.withColumn(
-        "group_size", F.count(F.lit(1)).over(Window.partitionBy("group_first")).cast("int")
-    ).where(F.col("group_size") > 1).select("file_name", "group_first", "group_size")
+    sizes = same.groupBy("group_first").agg(F.count(F.lit(1)).cast("int").alias("group_size")).where("group_size > 1")
+    return same.join(sizes, "group_first").select("file_name", "group_first", "group_size")

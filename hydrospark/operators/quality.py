@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.operators.events import DEFAULT_DAYS, DEFAULT_START
-from hydrospark.sources.tables import spread_if_coarse
 
 # Row rules of the readings feed, in reporting order.
 ROW_RULES = [
@@ -31,8 +30,12 @@ def _calendar_bounds(start: str, num_days: int):
 
 
 def with_zone_known(feed: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``_known``: the row's zone id equals a register id exactly."""
-    known = zones.select("zone_id").distinct().withColumn("_known", F.lit(True))
+    """Add ``_known``: the row's zone id equals a register id exactly.
+
+    Register ids must be unique. They are joined as they are: an aggregate
+    before the join would keep Spark from splitting a zone with many rows.
+    """
+    known = zones.select("zone_id").withColumn("_known", F.lit(True))
     return feed.join(known, "zone_id", "left")
 
 
@@ -76,9 +79,8 @@ def quality_report(feed: DataFrame, zones: DataFrame, start: str = DEFAULT_START
     identical rows and ``superseded`` the distinct keyed rows that are not
     their key's current reading.
     """
-    distinct_rows = spread_if_coarse(feed).groupBy(*schemas.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = with_zone_known(distinct_rows, zones)
-    flags = rule_flags(flagged, start, num_days)
+    distinct_rows = feed.groupBy(*schemas.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    flags = rule_flags(distinct_rows, start, num_days)
     flags.update(
         {
             "null_mnf": F.col("mnf_ls").isNull(),
@@ -87,13 +89,17 @@ def quality_report(feed: DataFrame, zones: DataFrame, start: str = DEFAULT_START
         }
     )
     order = ROW_RULES + ["null_mnf", "null_pressure", "null_alert"]
+    by_row = [n for n in order if n != "unknown_zone"]
     # One chain: per (zone_id, date), the distinct versions, their rows and
     # the rows breaking each rule; then one global row of all twelve counts.
-    per_key = flagged.groupBy("zone_id", "date").agg(
+    per_key = distinct_rows.groupBy("zone_id", "date").agg(
         F.count(F.lit(1)).alias("_versions"),
         F.sum("_n").alias("_rows"),
-        *[F.sum(F.when(flags[n], F.col("_n")).otherwise(0)).alias(n) for n in order],
+        *[F.sum(F.when(flags[n], F.col("_n")).otherwise(0)).alias(n) for n in by_row],
     )
+    # Only these counts meet the register, so a zone with many rows is as light as any.
+    per_key = with_zone_known(per_key, zones).withColumn(
+        "unknown_zone", F.when(F.col("zone_id").isNotNull() & F.col("_known").isNull(), F.col("_rows")).otherwise(0))
     keyed = F.col("zone_id").isNotNull() & F.col("date").isNotNull()
     totals = per_key.agg(
         *[F.sum(n).alias(n) for n in order],

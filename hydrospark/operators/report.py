@@ -16,7 +16,7 @@ CLASS_LABELS = {
 
 def _two_decimals(x: Column) -> Column:
     """Half-even to exactly two decimals, 'n/a' for null; no negative zero."""
-    return F.coalesce(F.format_string("%.2f", rnd(x, 2)), F.lit("n/a"))
+    return F.when(x.isNull(), "n/a").otherwise(F.format_string("%.2f", rnd(x, 2)))
 
 
 def incident_sentences(incidents: DataFrame, zones: DataFrame) -> DataFrame:

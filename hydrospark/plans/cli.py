@@ -26,13 +26,11 @@ from hydrospark.sources import csvio
 def _scenario(spark, a) -> None:
     run = jobs.run_scenario(spark, a.zones, a.schedule, a.out, a.start, a.days, a.seed)
     s = run.summary.first()
-    print(f"Data saved to: {a.out}")
-    print(f"   Rows: {s['n_rows']:,}  |  Zones: {s['n_zones']:,}  |  Days: {s['n_days']:,}")
-    print("Sample (first 5 rows):")
+    print(f"scenario readings in {a.out}: {s['n_rows']:,} for {s['n_zones']:,} zones on {s['n_days']:,} days")
     run.preview.show(truncate=False)
     events_out = a.out.rstrip("/") + "_events"
     csvio.write_csv(run.event_lines, events_out)
-    print(f"Event lines written to: {events_out}")
+    print(f"one line for each event in {events_out}")
 
 
 def _ingest(spark, a) -> None:

@@ -21,26 +21,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_if_coarse(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A small table stored as one file with a few row groups is read by a few
-    tasks, and its first aggregation would leave most cores idle. Such a
-    scan is spread round-robin over all cores; a large input has far more
-    splits than cores and is returned unchanged, with no extra shuffle.
-    """
-    if df.isStreaming:
-        return df
-    # Only a shuffle-free input (a scan, possibly filtered) is judged: its
-    # split count is known from planning alone, without running anything.
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a folder, with its declared schema when it has one."""
     reader = spark.read

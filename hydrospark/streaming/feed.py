@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
@@ -56,18 +56,22 @@ BURSTS = T.StructType(
 )
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def _limited(reader: DataStreamReader, files_per_trigger: int | None) -> DataStreamReader:
+    """Take at most so many new files at once; all of them by default."""
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
+
+
+def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Delivered readings files as a stream, with the declared feed schema."""
-    return spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    return _limited(spark.readStream.schema(schemas.FEED), files_per_trigger).parquet(source_dir)
 
 
-def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 10) -> DataFrame:
+def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw CSV delivery files landing in a folder, as ``file_name, line_no,
     line`` rows; each file is read whole, so its lines arrive together."""
     files = (
-        spark.readStream.format("text")
+        _limited(spark.readStream.format("text"), files_per_trigger)
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
         .load(source_dir)
     )
     parts = files.select(
@@ -110,7 +114,7 @@ class ReadingsStream:
 
 
 def stream_current_readings(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
-                            available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                            available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the current reading per zone and day while feed files arrive."""
     job = ReadingsStream(spark, out_dir, buckets)
     return _run(read_feed_stream(spark, source_dir, files_per_trigger), _epoch_handler(job.readings), job.checkpoint,
@@ -134,7 +138,7 @@ def _partials(current: DataFrame, buckets: int) -> DataFrame:
 
 
 def stream_network_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
-                                available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                                available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep network daily totals current while feed files arrive."""
     job = ReadingsStream(spark, out_dir, buckets)
     partials = DerivedTable(spark, f"{job.out_dir}/daily_partials", PARTIALS, buckets)
@@ -169,7 +173,7 @@ def network_daily_totals_table(spark: SparkSession, out_dir: str, buckets: int =
 
 def stream_burst_alerts(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
                         rules: detection.Rules = detection.DEFAULT_RULES,
-                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep burst alerts current while feed files arrive, judged against each
     zone's trailing median baseline; revisions can raise or withdraw alerts."""
     job = ReadingsStream(spark, out_dir, buckets)
@@ -216,8 +220,8 @@ def stream_feed_files(spark: SparkSession, lines: DataFrame, out_dir: str,
     return queries
 
 
-def feed_lines_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def feed_lines_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Delivery lines stored as parquet files of whole deliveries, as a stream."""
-    return spark.readStream.schema(schemas.FEED_LINES).option("maxFilesPerTrigger", files_per_trigger).parquet(
+    return _limited(spark.readStream.schema(schemas.FEED_LINES), files_per_trigger).parquet(
         source_dir
     )

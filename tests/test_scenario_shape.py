@@ -1,8 +1,4 @@
-"""The original ten-zone, five-event scenario: counts and exact leak ramps.
-
-Zone names are made up for the test; sizes, base flows and events are the
-scenario's own.
-"""
+"""Ten made-up zones and five events: counts and exact leak ramps."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +6,7 @@ from pyspark.sql import functions as F
 from hydrospark import schemas
 from hydrospark.operators import profiles
 
-ZONES = [
-    ("DMA_01", "Zone 1", "Small", 2.5), ("DMA_02", "Zone 2", "Medium", 4.5), ("DMA_03", "Zone 3", "Large", 7.0),
-    ("DMA_04", "Zone 4", "Small", 3.0), ("DMA_05", "Zone 5", "Medium", 5.0), ("DMA_06", "Zone 6", "Large", 6.5),
-    ("DMA_07", "Zone 7", "Small", 2.8), ("DMA_08", "Zone 8", "Medium", 4.8), ("DMA_09", "Zone 9", "Large", 7.2),
-    ("DMA_10", "Zone 10", "Small", 3.2),
-]
+ZONES = [(f"DMA_{n:02d}", f"Zone {n}", "Medium", 3.0 + n / 8) for n in range(1, 11)]
 EVENTS = [
     (1, "DMA_01", "pipe_burst", 15, 1),
     (2, "DMA_03", "background_leakage", 20, 14),
