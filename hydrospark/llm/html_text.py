@@ -38,6 +38,8 @@ class PageTree(HTMLParser):
         self.blocks: list[tuple[int, list[str]]] = [(0, [])]
         self._open = [0]
         self.feed(html)
+        if re.match("</?[a-zA-Z]", self.rawdata):  # the page breaks off inside a tag
+            self.rawdata = ""
         self.close()
 
     def _end(self, tags: set[str], within: set[str] = frozenset()) -> None:

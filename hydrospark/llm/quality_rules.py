@@ -91,7 +91,7 @@ RULES = (
     Rule("too_few_words", lambda t: n_words(t) < 20),
     Rule("repeated_words", lambda t: let(t, lambda x: 100 * n_repeated_words(x) > 30 * n_words(x))),
     Rule("symbols", lambda t: _share(n_symbols(t), word_chars(t), 0.1)),
-    Rule("word_length", lambda t: let(word_chars(t) / n_words(t), lambda mean: (mean < 2) | (mean > 15))),
+    Rule("word_length", lambda t: let(F.try_divide(word_chars(t), n_words(t)), lambda mean: F.coalesce((mean < 2) | (mean > 15), F.lit(True)))),
     Rule("duplicate_lines", lambda t: _share(n_duplicate_lines(t), F.size(F.split(t, "\n")), 0.3)),
     Rule("capitals", lambda t: _share(F.regexp_count(t, F.lit(r"\p{Lu}")), word_chars(t), 0.5)),
 )
