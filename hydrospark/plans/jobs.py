@@ -7,6 +7,7 @@ most one stage, and no plan is computed twice. Outputs are replaced on rerun.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
 from hydrospark.operators import detection, events, feed, profiles, quality, readings
 from hydrospark.operators.report import incident_sentences
-from hydrospark.plans.keyed_table import DerivedTable, KeyedReadingsTable
+from hydrospark.plans.keyed_table import DerivedTable, KeyedReadingsTable, path_exists
 from hydrospark.sources import csvio
 
 DEFAULT_START = events.DEFAULT_START
@@ -192,23 +193,31 @@ def merge_batches(spark: SparkSession, feed_rows: DataFrame, table_path: str, co
     are applied in ``commits`` consecutive ranges; merging a range at once
     gives the same table as merging its batches one by one, because a row
     replaces the stored one exactly when it is later in the reading order.
-    Each commit records its last batch id, so a rerun after a stop resumes
-    after the last committed batch. ``stop_after`` ends the run after that
-    many commits (to exercise restarts).
+    The ids of merged batches are kept beside the table, so a rerun after a
+    stop takes up the rest, and a batch that arrives later under a lower id
+    is merged too. ``stop_after`` ends the run after that many commits (to
+    exercise restarts).
     """
     table = KeyedReadingsTable(spark, table_path, buckets)
     keyed = feed_rows.where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
-    _, mark = table.last_commit()
-    done = 0
-    uppers = _each_batch(keyed, mark) if commits is None else _batch_bounds(keyed, commits)
+    table.last_commit()
+    merged = f"{table.path}/_batches"
+    pending = keyed
+    if path_exists(spark, merged):
+        pending = keyed.join(
+            spark.read.schema("batch_id LONG").option("recursiveFileLookup", "true").parquet(merged), "batch_id", "left_anti")
+    done, lower = 0, None
+    uppers = _each_batch(pending, None) if commits is None else _batch_bounds(keyed, commits)
     for upper in uppers:
-        if mark is not None and upper <= mark:
+        rows = pending.where(F.col("batch_id") <= upper)
+        if lower is not None:
+            rows = rows.where(F.col("batch_id") > lower)
+        lower = upper
+        if rows.isEmpty():
             continue
-        cond = F.col("batch_id") <= upper
-        if mark is not None:
-            cond = cond & (F.col("batch_id") > mark)
-        table.merge(keyed.where(cond), upper, on_commit)
-        mark = upper
+        table.merge(rows, upper, on_commit)
+        # One folder a commit: a job that is reading earlier ones is not disturbed.
+        rows.select("batch_id").distinct().write.parquet(f"{merged}/{uuid.uuid4().hex}")
         done += 1
         if stop_after is not None and done >= stop_after:
             break

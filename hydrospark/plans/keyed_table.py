@@ -8,13 +8,14 @@ Plain parquet has no MERGE, so the table is partitioned by a hash bucket of
 2. the touched buckets' stored rows and the incoming rows are reduced again
    and written to staging;
 3. the staged buckets replace the stored ones by dynamic partition
-   overwrite, and derived tables rebuild the same buckets;
+   overwrite, and derived tables rebuild the same buckets; a stop in between
+   loses nothing, as the next run first repeats a replacement whose staged
+   files are still there;
 4. a one-row commit record (commit number and a mark: the last batch id or
    stream epoch applied) is written last.
 
 "Latest" is a maximum, so applying a commit twice changes nothing. After a
-stop, the next run reads the last record and resumes after its mark; rows of
-an unrecorded commit are simply merged again. No delivery is lost or counted
+stop, rows of an unrecorded commit are simply merged again. No delivery is lost or counted
 twice.
 
 Derived tables (incidents, alerts, daily partial totals) are bucketed the
@@ -79,6 +80,38 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
     )
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """A path and its file system, for any that Hadoop knows."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _replace_from(spark: SparkSession, staged: str, schema: T.StructType, path: str) -> None:
+    """Replace buckets by staged ones and note that this is done.
+
+    The note is written last: staged files without it may have been stopped
+    half-way, with stored buckets already gone.
+    """
+    _overwrite_buckets(spark.read.schema(schema).parquet(staged), path)
+    note, fs = _filesystem(spark, f"{staged}/_APPLIED")
+    fs.create(note, True).close()
+
+
+def _finish_stopped(spark: SparkSession, staging: str, inner: str, schema: T.StructType, path: str) -> None:
+    """Repeat a replacement that an earlier run staged in full but did not end."""
+    folder, fs = _filesystem(spark, staging)
+    commits = sorted(s.getPath().toString() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    for staged in (commit + inner for commit in commits[-1:]):
+        if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/_APPLIED"):
+            _replace_from(spark, staged, schema, path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the calling commit has just made and used."""
+    folder, fs = _filesystem(spark, path)
+    fs.delete(folder, True)
+
+
 class KeyedReadingsTable:
     """Current readings at ``path``, bucketed by zone, with a commit log."""
 
@@ -114,10 +147,13 @@ class KeyedReadingsTable:
         if self._last is None:
             self._last = (0, None)
             if path_exists(self.spark, self.commit_path):
-                log = self.spark.read.schema("commit LONG, mark LONG").json(self.commit_path)
+                log = self.spark.read.schema("commit LONG, mark LONG, buckets INT").json(self.commit_path)
                 top = log.orderBy(F.col("commit").desc()).limit(1).collect()
+                if top and top[0]["buckets"] not in (None, self.buckets):
+                    raise ValueError(f"{self.path} has {top[0]['buckets']} buckets, not {self.buckets}")
                 if top:
                     self._last = (int(top[0]["commit"]), top[0]["mark"])
+            _finish_stopped(self.spark, self.staging_path, "/merged", self.stored_schema, self.data_path)
         return self._last
 
     def merge(self, rows: DataFrame, mark: int | None, on_commit=None) -> list[int]:
@@ -141,14 +177,15 @@ class KeyedReadingsTable:
             merged = current_readings(stored.unionByName(staged_in.select(*schemas.FEED_COLUMNS)))
             merged = merged.withColumn(BUCKET, bucket_of(F.col("zone_id"), self.buckets))
             _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(stage + "/merged")
-            _overwrite_buckets(self.spark.read.schema(self.stored_schema).parquet(stage + "/merged"), self.data_path)
+            _replace_from(self.spark, stage + "/merged", self.stored_schema, self.data_path)
             if on_commit is not None:
                 on_commit(commit, buckets, staged_in.select("zone_id").distinct())
         self._record(commit, mark)
+        _remove_own(self.spark, stage)
         return buckets
 
     def _record(self, commit: int, mark: int | None) -> None:
-        rec = self.spark.createDataFrame([(commit, mark)], "commit LONG, mark LONG")
+        rec = self.spark.createDataFrame([(commit, mark, self.buckets)], "commit LONG, mark LONG, buckets INT")
         rec.coalesce(1).write.mode("overwrite").json(f"{self.commit_path}/commit={commit:010d}")
         self._last = (commit, mark)
 
@@ -175,6 +212,7 @@ class DerivedTable:
         if BUCKET not in schema.fieldNames():
             extra.append(T.StructField(BUCKET, T.IntegerType()))
         self.stored_schema = T.StructType(schema.fields + extra)
+        _finish_stopped(spark, self.staging_path, "", self.stored_schema, self.data_path)
 
     def _stored(self, buckets: list[int] | None = None) -> DataFrame | None:
         if not path_exists(self.spark, self.data_path):
@@ -204,4 +242,5 @@ class DerivedTable:
         )
         stage = f"{self.staging_path}/commit={commit:010d}"
         _by_bucket(real.unionByName(markers)).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-        _overwrite_buckets(self.spark.read.schema(self.stored_schema).parquet(stage), self.data_path)
+        _replace_from(self.spark, stage, self.stored_schema, self.data_path)
+        _remove_own(self.spark, stage)

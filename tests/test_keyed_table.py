@@ -1,0 +1,52 @@
+"""Merged tables after stops, late batches and changed settings."""
+
+import datetime as dt
+
+import pytest
+
+from hydrospark import schemas
+from hydrospark.plans import jobs, keyed_table
+from hydrospark.session import shared_dir
+
+DAY, AT = dt.date(2025, 1, 5), dt.datetime(2025, 1, 6, 4, 0)
+
+
+def _feed(spark, *rows):
+    """Made-up readings: (zone, flow, batch)."""
+    return spark.createDataFrame([(DAY, z, "n", "Small", flow, 50.0, 0, AT, batch) for z, flow, batch in rows], schemas.FEED)
+
+
+def _flows(table):
+    return {r.zone_id: r.mnf_ls for r in table.read().collect()}
+
+
+def test_late_batch_with_a_lower_id_is_merged(spark):
+    path = shared_dir(spark, "late_batch")
+    jobs.merge_batches(spark, _feed(spark, ("A", 1.0, 10)), path, commits=1, buckets=2)
+    table = jobs.merge_batches(spark, _feed(spark, ("A", 1.0, 10), ("B", 2.0, 9)), path, commits=1, buckets=2)
+    assert _flows(table) == {"A": 1.0, "B": 2.0}
+
+
+def test_another_bucket_count_is_refused(spark):
+    path = shared_dir(spark, "bucket_count")
+    jobs.merge_batches(spark, _feed(spark, ("A", 1.0, 10)), path, commits=1, buckets=2)
+    with pytest.raises(ValueError, match="2 buckets"):
+        jobs.merge_batches(spark, _feed(spark, ("B", 1.0, 11)), path, commits=1, buckets=4)
+
+
+def test_stop_while_buckets_are_replaced_loses_no_row(spark, monkeypatch):
+    """The stop comes after stored buckets are gone and before new ones are there."""
+    path = shared_dir(spark, "stopped_commit")
+    jobs.merge_batches(spark, _feed(spark, ("A", 1.0, 10)), path, commits=1, buckets=1)
+
+    def stopped(df, target):
+        df.limit(0).write.mode("overwrite").parquet(target)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed_table, "_overwrite_buckets", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.merge_batches(spark, _feed(spark, ("B", 2.0, 11)), path, commits=1, buckets=1)
+    table = jobs.merge_batches(spark, _feed(spark, ("A", 1.0, 10), ("B", 2.0, 11)), path, commits=1, buckets=1)
+    assert _flows(table) == {"A": 1.0, "B": 2.0}
+    assert not keyed_table.bucket_folders(spark, table.staging_path + "/commit=0000000002/merged")
