@@ -71,6 +71,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<kind:int,nth:int,gap:int,before:string,value:string>>")
     rows = docs.select("key", F.inline(F.concat(
         *(F.coalesce(_matches(F.col("text"), order), none) for order in range(len(KINDS))))))
+    # Rows of equal key give the same matches, and each must count once in the sum below.
+    rows = rows.repartition("key", "kind").dropDuplicates(["key", "kind", "nth"])
     so_far = Window.partitionBy("key", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     valid = F.lit(False)
     for order, kind in enumerate(KINDS):
@@ -109,7 +111,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     of strict patterns from those that wordings added; the latter never
     overlap the former.
     """
-    mentions = stage(_mentions(docs).dropDuplicates(["key", "kind", "start"]), "mentions")
+    mentions = stage(_mentions(docs), "mentions")
     seeds = mentions.where("valid").select("key", "kind", "start", "end", F.lit(True).alias("seed"))
     wordings = _good_wordings(mentions)
     likely = (mentions.where(~F.col("valid") & (F.length(_digits(F.col("value"))) >= MIN_DIGITS))

@@ -94,6 +94,12 @@ def test_personal_data_is_found_and_replaced(spark):
         "Mail é<email>, call <phone> or <ip>; not 10.0.0.256. Card <card> not 4111111111111112.")
 
 
+def test_repeated_rows_have_the_same_personal_data(spark):
+    text = "a@b.co and c@d.co then e@f.co"  # made up for the test
+    rows = find_personal_data(spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")).collect()
+    assert [r.seeds for r in rows] == ["email:0:6,email:11:17,email:23:29"] * 3
+
+
 def test_wordings_find_numbers_that_patterns_miss(spark):
     known = [f"reach us: +1 555 010 {n}" for n in range(1000, 1040)]
     row = find_personal_data(_docs(spark, *known, "reach us: 555 010 7777", "made in 555 010 7777 parts")).collect()
