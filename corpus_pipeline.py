@@ -38,8 +38,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("kept").select("doc_id"))
+    """Keep one document of each group of near copies, and one row of those repeated."""
+    return _only(docs, near_duplicates(docs).where("kept").select("doc_id")).dropDuplicates(["doc_id", "text"])
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
