@@ -6,12 +6,13 @@ projection that runs in whatever tasks hold the lines; only the per-file
 reports aggregate by file name.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions import csvline
 
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (header, skipped, valid or invalid), ``reason`` for
     invalid lines and the parsed readings columns for valid ones.
@@ -72,6 +73,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return judge_lines(lines).where(F.col("kind") == "valid").select(*schemas.PARSED_LINES.fieldNames())
 
 
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """Lines that an ingest keeps, all judged once: parsed ``valid`` ones,
+    ``invalid`` ones with their reason and each ``bad_header``."""
+    bad_header = (F.col("kind") == "header") & (F.col("_text") != csvline.EXPECTED_HEADER)
+    return (
+        judge_lines(lines)
+        .withColumn("kind", F.when(bad_header, "bad_header").otherwise(F.col("kind")))
+        .where(F.col("kind").isin("valid", "invalid", "bad_header"))
+        .select(*schemas.KEPT_LINES.fieldNames())
+    )
+
+
+def ingested_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Parsed readings of a table of kept lines that is partitioned by kind."""
+    kept = spark.read.schema(schemas.KEPT_LINES).parquet(path)
+    return kept.where(F.col("kind") == "valid").select(*schemas.PARSED_LINES.fieldNames())
+
+
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: each invalid data line with its first failed check."""
     return judge_lines(lines).where(F.col("kind") == "invalid").select("file_name", "line_no", "line", "reason")

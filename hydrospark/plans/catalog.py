@@ -394,11 +394,17 @@ def feed_csv_ingest(spark: SparkSession, d: str) -> DataFrame:
     return jobs.run_feed_ingest(spark, tables.read_feed_lines(spark, d), shared_dir(spark, "feed_csv_ingest"))
 
 
+#: A whole feed holds thousands of past batches. Merged in a few ranges they
+#: give the same table as one by one.
+BACKFILL_COMMITS = 8
+
+
 def readings_merge_by_batch(spark: SparkSession, d: str) -> DataFrame:
     from hydrospark.plans import jobs
     from hydrospark.session import shared_dir
 
-    table = jobs.merge_batches(spark, tables.read_feed(spark, d), shared_dir(spark, "readings_merge_by_batch"))
+    path = shared_dir(spark, "readings_merge_by_batch")
+    table = jobs.merge_batches(spark, tables.read_feed(spark, d), path, BACKFILL_COMMITS)
     return table.read()
 
 
@@ -406,7 +412,8 @@ def incremental_detection(spark: SparkSession, d: str) -> DataFrame:
     from hydrospark.plans import jobs
     from hydrospark.session import shared_dir
 
-    return jobs.incremental_detection(spark, tables.read_feed(spark, d), shared_dir(spark, "incremental_detection"))
+    path = shared_dir(spark, "incremental_detection")
+    return jobs.incremental_detection(spark, tables.read_feed(spark, d), path, BACKFILL_COMMITS)
 
 
 # ---------------------------------------------------------------- iterative and learned detectors

@@ -54,18 +54,18 @@ def _feed(spark, a) -> None:
     else:
         lines = spark.read.schema(schemas.FEED_LINES).parquet(a.lines)
     n = jobs.run_feed_ingest(spark, lines, a.out).count()
-    print(f"parsed readings: {n:,} rows in {a.out}/readings")
+    print(f"parsed readings: {n:,} rows in {a.out}/lines, beside invalid lines and bad headers")
 
 
 def _merge(spark, a) -> None:
     feed = spark.read.schema(schemas.FEED).parquet(a.readings)
-    table = jobs.merge_batches(spark, feed, a.out, a.commits or None, a.buckets)
+    table = jobs.merge_batches(spark, feed, a.out, a.commits, a.buckets)
     print(f"commit {table.last_commit()[0]}, last batch {table.last_commit()[1]}")
 
 
 def _incremental(spark, a) -> None:
     feed = spark.read.schema(schemas.FEED).parquet(a.readings)
-    n = jobs.incremental_detection(spark, feed, a.out, a.commits or None, a.buckets).count()
+    n = jobs.incremental_detection(spark, feed, a.out, a.commits, a.buckets).count()
     print(f"incidents: {n:,} in {a.out}/incidents")
 
 
@@ -100,7 +100,7 @@ def main(argv: list[str] | None = None) -> None:
         q = sub.add_parser(name)
         q.add_argument("--readings", required=True)
         q.add_argument("--out", required=True)
-        q.add_argument("--commits", type=int, default=8, help="batch-id ranges per run; 0 for one commit per batch")
+        q.add_argument("--commits", type=int, help="merge batches in so many ranges instead of one by one")
         q.add_argument("--buckets", type=int, default=16)
         q.set_defaults(run=fn)
     args = p.parse_args(argv)

@@ -141,20 +141,13 @@ def run_schedule_load(spark: SparkSession, schedule_path: str, zones_path: str,
 # ---------------------------------------------------------------- CSV deliveries
 
 def run_feed_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse delivery lines (``file_name, line_no, line``) once; write the
-    parsed ``readings``, the ``quarantine`` of invalid lines with their
-    reason and ``bad_headers``; return the parsed readings."""
-    judged = _write(feed.judge_lines(lines), f"{out_dir}/_judged")
-    judged.where(F.col("kind") == "invalid").select("file_name", "line_no", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/quarantine")
-    from hydrospark.functions.csvline import EXPECTED_HEADER
-
-    judged.where((F.col("kind") == "header") & (F.col("_text") != EXPECTED_HEADER)).select(
-        "file_name", F.col("line").alias("header")
-    ).write.mode("overwrite").parquet(f"{out_dir}/bad_headers")
-    parsed = judged.where(F.col("kind") == "valid").select(*schemas.PARSED_LINES.fieldNames())
-    return _write(parsed, f"{out_dir}/readings")
+    """Parse delivery lines (``file_name, line_no, line``) and write them once,
+    as table ``lines`` under ``out_dir`` with a folder for each kind: parsed
+    ``valid`` lines, a quarantine of ``invalid`` ones with their reason, and
+    each ``bad_header``. Returns the parsed readings."""
+    path = f"{out_dir}/lines"
+    feed.kept_lines(lines).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return feed.ingested_readings(spark, path)
 
 
 # ---------------------------------------------------------------- batch merges
@@ -185,11 +178,11 @@ def _each_batch(keyed: DataFrame, mark: int | None):
         mark = int(nxt)
 
 
-def merge_batches(spark: SparkSession, feed_rows: DataFrame, table_path: str, commits: int | None = 8,
+def merge_batches(spark: SparkSession, feed_rows: DataFrame, table_path: str, commits: int | None = None,
                   buckets: int = 16, on_commit=None, stop_after: int | None = None) -> KeyedReadingsTable:
     """Upsert delivery batches in ascending batch id into the keyed table.
 
-    With ``commits=None`` every batch is its own commit. Otherwise batches
+    Every batch is its own commit unless ``commits`` is given. Then batches
     are applied in ``commits`` consecutive ranges; merging a range at once
     gives the same table as merging its batches one by one, because a row
     replaces the stored one exactly when it is later in the reading order.
@@ -230,7 +223,7 @@ def detect_zones(current: DataFrame, rules: detection.Rules = detection.DEFAULT_
     return detection.incidents(detection.classify(detection.with_residuals(seven, rules), rules))
 
 
-def incremental_detection(spark: SparkSession, feed_rows: DataFrame, out_dir: str, commits: int | None = 8,
+def incremental_detection(spark: SparkSession, feed_rows: DataFrame, out_dir: str, commits: int | None = None,
                           buckets: int = 16, stop_after: int | None = None,
                           rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
     """Keep an incident table current while delivery batches are merged.

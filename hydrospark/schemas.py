@@ -59,6 +59,9 @@ PARSED_LINES = T.StructType(
     + READINGS.fields
 )
 
+# Delivery lines that an ingest keeps, by kind: valid, invalid and bad_header.
+KEPT_LINES = T.StructType(PARSED_LINES.fields + [T.StructField(n, T.StringType()) for n in ("line", "reason", "kind")])
+
 INCIDENTS = T.StructType(
     [
         T.StructField("zone_id", T.StringType()),

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
 from hydrospark.operators import detection
-from hydrospark.operators.feed import judge_lines
+from hydrospark.operators.feed import ingested_readings, kept_lines
 from hydrospark.plans.keyed_table import BUCKET, DerivedTable, KeyedReadingsTable, bucket_of
 
 PARTIALS = T.StructType(
@@ -194,30 +194,24 @@ def burst_alerts_table(spark: SparkSession, out_dir: str, buckets: int = 16) ->
     return DerivedTable(spark, f"{out_dir.rstrip('/')}/burst_alerts", BURSTS, buckets).read()
 
 
-def stream_feed_files(spark: SparkSession, lines: DataFrame, out_dir: str,
-                      available_now: bool = True) -> list[StreamingQuery]:
+def stream_feed_files(spark: SparkSession, lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Parse streamed delivery lines exactly as the batch ingest does.
 
-    Two file sinks, each exactly-once through its own checkpoint: parsed
-    ``readings`` and the ``quarantine`` of invalid lines with their reason.
-    Lines are judged one by one, so the stream keeps no state.
+    Lines are judged one by one, so the stream keeps no state. They are
+    parsed once and written to one table ``lines``, partitioned by kind; its
+    log makes each file count once, also after a restart.
     """
     out = out_dir.rstrip("/")
-    judged = judge_lines(lines)
-    sinks = {
-        "readings": judged.where(F.col("kind") == "valid").select(*schemas.PARSED_LINES.fieldNames()),
-        "quarantine": judged.where(F.col("kind") == "invalid").select("file_name", "line_no", "line", "reason"),
-    }
-    queries = []
-    for name, df in sinks.items():
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", f"{out}/{name}")
-            .option("checkpointLocation", f"{out}/_checkpoint_{name}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+    writer = (
+        kept_lines(lines).writeStream.format("parquet").partitionBy("kind")
+        .option("path", f"{out}/lines").option("checkpointLocation", f"{out}/_checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def feed_files_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return ingested_readings(spark, f"{out_dir.rstrip('/')}/lines")
 
 
 def feed_lines_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
+from hydrospark.operators import detection, readings
 from hydrospark.plans import catalog, jobs
+from hydrospark.plans.keyed_table import KeyedReadingsTable
 from hydrospark.session import shared_dir
 from hydrospark.sources import tables
 
@@ -23,12 +25,17 @@ def test_merge_by_batch_resumes_after_a_stop(spark, small):
     assert same_rows(final.read(), catalog.current(spark, small))
 
 
-def test_incremental_detection_equals_full_run(spark, small):
+def test_incidents_equal_a_full_run_after_every_commit(spark, small):
     out = shared_dir(spark, "test_incremental")
     feed_rows = tables.read_feed(spark, small)
-    jobs.incremental_detection(spark, feed_rows, out, commits=3, stop_after=1)
-    result = jobs.incremental_detection(spark, feed_rows, out, commits=3)
-    assert same_rows(result, catalog.incidents(spark, small))
+    for commit in (1, 2, 3):
+        found = jobs.incremental_detection(spark, feed_rows, out, commits=3, stop_after=1)
+        last = KeyedReadingsTable(spark, out + "/readings").last_commit()
+        assert last[0] == commit
+        so_far = readings.cleaned_readings(feed_rows.where(F.col("batch_id") <= last[1]))
+        full = detection.incidents(detection.classify(detection.with_residuals(so_far)))
+        assert same_rows(found, full)
+    assert same_rows(found, catalog.incidents(spark, small))
 
 
 def test_schedule_job_fails_on_negative_start(spark):
@@ -87,7 +94,7 @@ def test_one_commit_per_batch(spark):
         (d, "Z1", "n", "Small", 9.0, 50.0, 0, t - dt.timedelta(hours=1), 12),
     ]
     feed_rows = spark.createDataFrame(rows, schemas.FEED)
-    table = jobs.merge_batches(spark, feed_rows, shared_dir(spark, "test_per_batch"), commits=None)
+    table = jobs.merge_batches(spark, feed_rows, shared_dir(spark, "test_per_batch"))
     assert table.last_commit() == (3, 12)
     got = {r["zone_id"]: r["mnf_ls"] for r in table.read().collect()}
     assert got == {"Z1": 2.0, "Z2": 3.0}

@@ -1,8 +1,11 @@
 """Robust refit and learned day classifiers."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from hydrospark.operators import detection
+from hydrospark import schemas
+from hydrospark.operators import detection, learn
 from hydrospark.plans import catalog
 
 
@@ -25,6 +28,19 @@ def test_refit_converges_and_keeps_rows(spark, small):
     assert len(rounds) == 1 and 1 <= rounds[0] <= 10
 
 
+def test_refit_keeps_a_long_leak_out_of_its_own_baseline(spark):
+    """A made-up zone leaks for 20 days, more than half of the days that a baseline looks back."""
+    first = dt.date(2025, 1, 1)
+    leak = [first + dt.timedelta(n) for n in range(40, 60)]
+    days = [first + dt.timedelta(n) for n in range(90)]
+    readings = spark.createDataFrame(
+        [(day, "Z", "n", "Small", 6.0 if day in leak else 5.0, 50.0, 0) for day in days], schemas.READINGS)
+    plain = detection.classify(detection.with_residuals(readings))
+    assert plain.where("class = 'leak'").count() == 15
+    found = learn.robust_refit(readings).where("class != 'none'").orderBy("date").collect()
+    assert [(r["date"], r["class"], r["d_mnf"]) for r in found] == [(day, "leak", 1.0) for day in leak]
+
+
 def test_day_classifier_quality_on_test_zones(spark, medium):
     pred = catalog.day_anomaly_classifier(spark, medium).cache()
     assert pred.count() == catalog.current(spark, medium).count()
