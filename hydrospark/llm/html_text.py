@@ -1,7 +1,7 @@
 """Main text of web pages, by a graphical model over their element trees.
 
-Every element is content or not. Its tag, its names and its share of links
-speak for one or the other, and an element tends to be what its parent is. Messages
+Every element holds content, none, or both. Its tag, its names and its share of
+links speak for one of these, and so does what its parent holds. Messages
 passed up and down the tree add up what all elements say about each one. All
 weights are counted on labelled pages.
 """
@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from operator import mul, truediv
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "tt", "u", "var", "wbr"}
 #: Elements whose text no reader sees.
 HIDDEN = {"head", "noscript", "script", "style", "template", "title"}
+#: Elements around all of a page, which hold content and everything else.
+AROUND = {"#page", "html", "body"}
 #: Elements that a later one of the same group ends, if no end tag did.
 SIBLINGS = ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
 
@@ -88,10 +91,16 @@ class PageTree(HTMLParser):
         self.linked[node] += len(data) * ("a" in open_tags)
 
     def features(self, node: int) -> list[str]:
-        """What speaks for or against an element."""
-        found = ["tag " + self.tags[node], *("name " + word for word in set(re.findall("[a-z]+", self.names[node])))]
-        if chars := self.chars[node]:
-            found.append(f"links {round(2 * self.linked[node] / chars)}")
+        """What speaks for or against an element; inline ones are like the text around them."""
+        if self.tags[node] in INLINE:
+            return []
+        tag, chars = self.tags[node], self.chars[node]
+        found = ["name " + word for word in set(re.findall("[a-z]+", self.names[node]))]
+        if chars and tag not in AROUND:
+            links = f"links {round(2 * self.linked[node] / chars)}"
+            found += [links, f"{links} in {tag}"]
+        else:
+            found.append("tag " + tag)
         return found
 
     def texts(self) -> Iterator[tuple[int, str]]:
@@ -101,34 +110,36 @@ class PageTree(HTMLParser):
                 yield node, text
 
 
+#: What an element holds: no content, content, or much of both, as a page's body does.
+LABELS = range(3)
+
+
 @dataclass(frozen=True)
 class ContentModel:
-    """Log odds of features, and how often elements are what their parents are.
+    """Chances of features under each label, and of labels under the parent's.
 
-    ``pairs[child][parent]`` holds the chance of a label given the parent's.
+    ``pairs[parent][child]`` holds the chance of a label given the parent's.
     """
 
-    weights: dict[str, float]
-    pairs: tuple[tuple[float, float], tuple[float, float]]
-
-    def _passed(self, odds: float, up: bool) -> float:
-        """Log odds that an element with these log odds sends along an edge."""
-        (a, b), (c, d) = self.pairs
-        if up:
-            b, c = c, b
-        ratio = math.exp(max(-30.0, min(30.0, odds)))
-        return math.log((c + d * ratio) / (a + b * ratio))
-
-    def content(self, page: PageTree) -> list[float]:
-        """Chance of each element to be content, from the whole tree."""
-        own = [sum(self.weights.get(f, 0.0) for f in page.features(node)) for node in range(len(page.tags))]
-        sent = [0.0] * len(own)
+    weights: dict[str, tuple[float, ...]]
+    pairs: tuple[tuple[float, ...], ...]
+
+    def content(self, page: PageTree) -> list[bool]:
+        """Whether text of each element is more likely content than not, from the whole tree."""
+        scaled = lambda x: [max(v / max(x), 1e-30) for v in x]
+        own = []
+        for node in range(len(page.tags)):
+            known = [self.weights[f] for f in page.features(node) if f in self.weights]
+            own.append(scaled([math.prod(w[label] for w in known) for label in LABELS]))
+        sent = [[1.0] * len(LABELS)] * len(own)
         for node in range(len(own) - 1, 0, -1):
-            sent[node] = self._passed(own[node], up=True)
-            own[page.parents[node]] += sent[node]
+            sent[node] = [sum(map(mul, row, own[node])) for row in self.pairs]
+            own[page.parents[node]] = scaled(list(map(mul, own[page.parents[node]], sent[node])))
+        below = tuple(zip(*self.pairs))
         for node in range(1, len(own)):
-            own[node] += self._passed(own[page.parents[node]] - sent[node], up=False)
-        return [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) for x in own]
+            rest = scaled(list(map(truediv, own[page.parents[node]], sent[node])))
+            own[node] = scaled([x * sum(map(mul, row, rest)) for x, row in zip(own[node], below)])
+        return [x[1] > x[0] for x in own]
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,12 +147,14 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for html, text in zip(batch.html, batch.text):
             page, wanted = PageTree(html), set(text.split("\n"))
-            for_content = [0] * len(page.tags)
+            for_content, chars = [0] * len(page.tags), [0] * len(page.tags)
             for node, block in page.texts():
-                for_content[node] += len(block) if block in wanted else -len(block)
+                for_content[node] += len(block) * (block in wanted)
+                chars[node] += len(block)
             for node in range(len(page.tags) - 1, 0, -1):
                 for_content[page.parents[node]] += for_content[node]
-            labels = [int(x > 0) for x in for_content]
+                chars[page.parents[node]] += chars[node]
+            labels = [0 if 5 * x <= n else 1 if 5 * x >= 4 * n else 2 for x, n in zip(for_content, chars)]
             for node, label in enumerate(labels):
                 seen.update((f, label) for f in ["all", *page.features(node)])
                 if node:
@@ -152,25 +165,25 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_content_model(labelled: DataFrame) -> ContentModel:
     """Count the weights on pages (``html``) whose main ``text`` is known.
 
-    A block is content if it is a line of that text, a container if most of
-    its text is. What reaches the driver is one count for each tag and name
-    that labelled pages use.
+    A block is content if it is a line of that text. An element has the label
+    of four fifths of its text, or holds both. What reaches the driver is one
+    count for each tag and name that labelled pages use.
     """
     rows = (labelled.select("html", "text").dropna().mapInPandas(_counted, "feature string, label int, n long")
             .groupBy("feature", "label").agg(F.sum("n").alias("n")).collect())
     n = Counter({(r.feature, r.label): r.n for r in rows})
     share = lambda feature, label: (n[feature, label] + 0.05) / (n["all", label] + 1)
     features = {f for f, _ in n if f != "all" and not f.startswith("parent ")}
-    given = lambda label, parent: (n[f"parent {parent}", label] + 1) / (n[f"parent {parent}", 0] + n[f"parent {parent}", 1] + 2)
-    return ContentModel({f: math.log(share(f, 1) / share(f, 0)) for f in features},
-                        tuple(tuple(given(label, parent) for parent in (0, 1)) for label in (0, 1)))
+    given = lambda label, parent: (n[f"parent {parent}", label] + 1) / (sum(n[f"parent {parent}", x] for x in LABELS) + len(LABELS))
+    return ContentModel({f: tuple(share(f, label) for label in LABELS) for f in features},
+                        tuple(tuple(given(label, parent) for label in LABELS) for parent in LABELS))
 
 
 def main_text(html: str | None, model: ContentModel) -> str:
     """Blocks that are more likely content than not, one a line."""
     page = PageTree(html or "")
-    chances = model.content(page)
-    return "\n".join(text for node, text in page.texts() if chances[node] > 0.5)
+    content = model.content(page)
+    return "\n".join(text for node, text in page.texts() if content[node])
 
 
 def _extracted(model: ContentModel) -> Callable:

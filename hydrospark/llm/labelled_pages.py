@@ -6,6 +6,8 @@ sites commonly use, with one common form of every part that is not content.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 _SENTENCES = (
@@ -34,12 +36,13 @@ _NOTE = "We use cookies to make this site better for you."
 _FRAMES = (
     ("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"),
     ('<div class="content">', "</div>"), ('<div id="main" class="post-body">', "</div>"),
-    ('<section class="article-body">', "</section>"), ('<div class="entry text">', "</div>"), ("<div><div>", "</div></div>"),
+    ('<section class="article-body">', "</section>"), ('<div class="entry text">', "</div>"), ("<div><div>", "</div></div>"), ("", ""),
 )
 #: Parts before and after the article, in several forms each.
 _BEFORE = (
     f"<nav><ul>{_LINKS}</ul></nav>",
     f'<header><h1>The Daily Page</h1><p>News from everywhere</p></header><div class="menu"><ul>{_LINKS}</ul></div>',
+    f'<header><div><h1><a href="/">The Daily Page</a></h1><h2>News from everywhere</h2><p>{_ASIDES[1]}</p></div><nav><ul>{_LINKS}</ul></nav></header>',
     f'<div id="header" class="banner"><a href="/">The Daily Page</a></div><ul class="nav navigation">{_LINKS}</ul>',
 )
 _NOTICES = (
@@ -55,6 +58,7 @@ _SIDES = (
     f"<aside><h3>Read more</h3><ul>{_LINKS}</ul><p>{_ASIDES[1]}</p></aside>",
     f'<div class="sidebar widget"><h3>Popular</h3><p>{_ASIDES[0]}</p></div>',
     f'<div class="related share social"><ul>{_LINKS}</ul></div>',
+    f'<div class="sidebar widget"><h3>In short</h3><ul><li>{_ASIDES[0]}</li><li>{_ASIDES[3]}</li></ul></div>',
 )
 _FORMS = (
     "<form><label>Your name</label><input name=a><button>Send</button></form>",
@@ -71,13 +75,37 @@ _AFTER = (
     f'<div class="footer copyright" id="footer"><p>&copy; The Daily Page. {_ASIDES[1]}</p></div>',
 )
 
+#: What some sites put around the whole page.
+_WRAPPERS = (("", ""), ("<div>", "</div>"), ("<div><div>", "</div></div>"))
+
+#: Parts of articles; each pair of braces takes the text of one block.
+_PARTS = (
+    "<h2>{}</h2><ul><li>{}</li><li>{}</li><li>{}</li></ul>",
+    "<h3>{}</h3><p>{}</p><ol><li>{}</li><li><p>{}</p></li></ol>",
+    "<table><caption>{}</caption><thead><tr><th>{}</th><th>{}</th></tr></thead>"
+    "<tbody><tr><td>{}</td><td>{}</td></tr></tbody></table>",
+    '<figure><img src="a.jpg"><figcaption>{}</figcaption></figure><h4>{}</h4><p>{}</p>',
+    "<section><h2>{}</h2><p>{}</p><section><h3>{}</h3><p>{}</p></section></section>",
+    "<h5>{}</h5><blockquote>{}</blockquote><h6>{}</h6><pre>{}</pre>",
+    "<h3>{}</h3><dl><dt>{}</dt><dd>{}</dd></dl><div><p>{}</p></div>",
+    "<table><tr><th>{}</th><td>{}</td></tr><tr><th>{}</th><td>{}</td></tr></table><ul><li>{}</li><li>{}</li></ul>",
+)
+_TITLES = ("How it began", "The northern shore", "What to bring", "Years of trade", "Maps")
+
 
-def _article(n: int) -> list[tuple[str, str]]:
-    """Tag and text of each block of the n-th article."""
+def _article(n: int) -> tuple[str, list[str]]:
+    """The n-th article and the text of each of its blocks."""
     texts = [_SENTENCES[(n + k) % len(_SENTENCES)] for k in range(2 + n % 4)]
-    long = " ".join(_SENTENCES[(n + k) % len(_SENTENCES)] for k in range(4)) * (1 + n % 3)
-    extra = [("h2", "How it began"), ("blockquote", texts[0]), ("li", texts[1]), ("pre", "a = b + c"), ("td", texts[-1])][n % 5]
-    return [("h1", f"A short history, part {n}"), ("p", "So it was."), *(("p", text) for text in texts), extra, ("p", " ".join(long.split()))]
+    long = " ".join(" ".join([_SENTENCES[(n + k) % len(_SENTENCES)] for k in range(4)] * (1 + n % 3)).split())
+    html = "<h1>{}</h1><p>{}</p>" + "<p>{}</p>" * len(texts)
+    blocks = [f"A short history, part {n}", "So it was.", *texts]
+    for part in (_PARTS[n % len(_PARTS)], _PARTS[(n // 3 + 4) % len(_PARTS)]):
+        html += part
+        for k, tag in enumerate(re.findall(r"<(\w+)>{}", part)):
+            short = tag in ("h2", "h3", "h4", "h5", "h6", "th", "dt", "caption")
+            blocks.append((_TITLES if short else _SENTENCES)[(n + k) % 5])
+    html = (html + "<p>{}</p>").format(*blocks, long).replace("So it was.", 'So <a href="/was">it was</a>.')
+    return html, [*blocks, long]
 
 
 def labelled_pages(spark: SparkSession, pages: int = 96) -> DataFrame:
@@ -86,11 +114,11 @@ def labelled_pages(spark: SparkSession, pages: int = 96) -> DataFrame:
     for n in range(pages):
         pick = lambda parts, by: parts[n // by % len(parts)]
         opened, closed = pick(_FRAMES, 1)
-        article = _article(n)
-        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in article)
+        body, blocks = _article(n)
         before = pick(_BEFORE, 2) + pick(_NOTICES, 3) + pick(_ADVERTS, 1)
         after = pick(_SIDES, 1) + pick(_FORMS, 2) + pick(_COMMENTS, 1) + pick(_AFTER, 1)
         inside = pick(_ADVERTS, 5) if n % 4 == 0 else ""
-        rows.append((f"<html><head><title>{article[0][1]}</title></head><body>{before}{opened}{body}{inside}{closed}{after}</body></html>",
-                     "\n".join(text for _, text in article)))
+        wrapped, unwrapped = pick(_WRAPPERS, 1)
+        rows.append((f"<html><head><title>{blocks[0]}</title></head><body>{wrapped}{before}{opened}{body}{inside}{closed}{after}{unwrapped}</body></html>",
+                     "\n".join(blocks)))
     return spark.createDataFrame(rows, "html string, text string")

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hydrospark.llm.html_text import extract_main_text, fit_content_model
+from hydrospark.llm.html_text import extract_main_text, fit_content_model, main_text
 from hydrospark.llm.labelled_pages import labelled_pages
 from hydrospark.llm.packing import packed_documents, plan_slots
 from hydrospark.llm.sharding import shard_documents, slot_map
@@ -82,6 +82,28 @@ def test_main_text_of_unseen_pages(spark):
     assert extract_main_text(pages.limit(0), model).count() == 0
 
 
+def test_all_parts_of_an_article_are_kept(spark):
+    model = fit_content_model(labelled_pages(spark))
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul>'
+    parts = {
+        "<ul><li>One</li><li>Two</li></ul><h3>Title</h3>": "One\nTwo\nTitle", "<ol><li>One<ul><li>Two</li></ul></li></ol>": "One\nTwo",
+        **{f"<h{n}>Title</h{n}><p>Text.</p>": "Title\nText." for n in range(2, 7)},
+        "<table><caption>Ships</caption><thead><tr><th>Year</th></tr></thead><tbody><tr><td>1900</td></tr></tbody></table>": "Ships\nYear\n1900",
+        "<table><tr><th>Year</th><td>1900</td></tr></table>": "Year\n1900", "<dl><dt>Bow</dt><dd>Front</dd></dl>": "Bow\nFront",
+        "<figure><img src=a><figcaption>A ship</figcaption></figure>": "A ship",
+        "<p>See <a href=a>this one</a> or <a href=b>that</a>.</p>": "See this one or that.",
+        "<section><h2>Outer</h2><section><h3>Inner</h3><p>Text.</p></section></section>": "Outer\nInner\nText.",
+    }
+    for opened, closed in (("<article>", "</article>"), ("<main>", "</main>"), ("<div class=content>", "</div>")):
+        for part, text in parts.items():
+            html = (f"<html><head><title>x</title></head><body><nav>{menu}</nav>{opened}{part}{closed}"
+                    f"<aside><h3>More</h3>{menu}</aside><footer>{menu}<p>&copy; me</p></footer></body></html>")
+            assert main_text(html, model) == text, opened + part
+    story = "<h1>Title</h1><p>First.</p><p>Second.</p><ul><li>Third.</li></ul>"
+    html = f"<body><div><div class=menu>{menu}</div><div class=story>{story}</div></div>"
+    assert main_text(html, model) == "Title\nFirst.\nSecond.\nThird."
+
+
 def test_damage_is_found_where_it_is(spark):
     pages = spark.range(0, 3000, 1, 3).select(
         F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"),
