@@ -26,6 +26,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "tt", "u", "var", "wbr"}
 #: Elements whose text no reader sees.
 HIDDEN = {"head", "noscript", "script", "style", "template", "title"}
+#: Elements that can stand in a head; any other one ends it, if no end tag did.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Elements around all of a page, which hold content and everything else.
 AROUND = {"#page", "html", "body"}
 #: Elements that a later one of the same group ends, if no end tag did.
@@ -58,7 +60,13 @@ class PageTree(HTMLParser):
         at = next(node for node in reversed(self._open) if self.tags[node] not in INLINE)
         self.blocks.append((at, []))
 
+    def _end_head(self) -> None:
+        self._end({"head"})
+        self._block()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.tags[self._open[-1]] == "head":
+            self._end_head()
         if tag not in INLINE:
             self._end({"p"}, {"table", "button"})
             for group in SIBLINGS:
@@ -82,6 +90,8 @@ class PageTree(HTMLParser):
             self._block()
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self._open[-1]] == "head" and data.strip():
+            self._end_head()
         open_tags = {self.tags[node] for node in self._open}
         if open_tags & HIDDEN:
             return

@@ -104,6 +104,14 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert main_text(html, model) == "Title\nFirst.\nSecond.\nThird."
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><noscript><img src=a></noscript>"])
+def test_head_without_end_tag_hides_no_text(spark, start):
+    model = fit_content_model(labelled_pages(spark))
+    head = "<html><head><meta charset=utf-8><title>x</title><noscript><img src=a>Off</noscript><style>p{}</style>\n"
+    for article in ("<article><h1>Title</h1><p>Text.</p></article>", "<b>Title</b><p>Text.", "Title<p>Text."):
+        assert main_text(head + start + article, model) == "Title\nText."
+
+
 def test_damage_is_found_where_it_is(spark):
     pages = spark.range(0, 3000, 1, 3).select(
         F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"),
