@@ -12,12 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrospark.llm.common import shuffled, stage
-from hydrospark.llm.decontaminate import benchmark_overlap
-from hydrospark.llm.neardup import near_duplicates
+from hydrospark.llm.common import row_key, shuffled, stage
+from hydrospark.llm.decontaminate import keyed_overlap
+from hydrospark.llm.neardup import near_copies
 from hydrospark.llm.packing import packed_documents
 from hydrospark.llm.personal_data import redact_personal_data
-from hydrospark.llm.quality_model import quality_scores
+from hydrospark.llm.quality_model import keyed_scores
 from hydrospark.llm.queries import tokenizer_path
 from hydrospark.sources.tables import read_table
 
@@ -25,27 +25,28 @@ from hydrospark.sources.tables import read_table
 MIN_QUALITY = 0.5
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose id is among ``ids``; a null id matches a null one."""
-    ids = shuffled(ids.distinct())
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``row_key`` is among ``keys``, whether or not they have an id of their own."""
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("key"))
+    return keyed.join(shuffled(keys.distinct()), "key", "left_semi").select("row.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    scores = quality_scores(docs, read_table(spark, tables_dir, "labels"))
-    return _only(docs, scores.where(F.col("score") >= MIN_QUALITY).select("doc_id"))
+    scores = keyed_scores(docs, read_table(spark, tables_dir, "labels"))
+    return _only(docs, scores.where(F.col("score") >= MIN_QUALITY).select("key"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one row of those repeated."""
-    return _only(docs, near_duplicates(docs).where("kept").select("doc_id")).dropDuplicates(["doc_id", "text"])
+    kept = near_copies(docs).where("kept").select(F.struct("key.of_row", "key.of_text").alias("key"))
+    return _only(docs, kept).dropDuplicates(["doc_id", "text"])
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = benchmark_overlap(docs, read_table(spark, tables_dir, "benchmark"))
-    return _only(docs, found.where("NOT contaminated").select("doc_id"))
+    found = keyed_overlap(docs, read_table(spark, tables_dir, "benchmark"))
+    return _only(docs, found.where("NOT contaminated").select("key"))
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -102,6 +102,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, span: int = 10) -> Data
     A null or empty text has no words; without words there is no passage.
     An item without an id counts as ``None``.
     """
+    return keyed_overlap(docs, items, span).drop("key")
+
+
+def keyed_overlap(docs: DataFrame, items: DataFrame, span: int = 10) -> DataFrame:
+    """``benchmark_overlap`` with the ``row_key`` of each row as ``key``."""
     docs = docs.select("doc_id", "text", row_key().alias("key"))
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (items, "item_id"))]
     tests = stage(items.select("item_id", F.col("text").cast("binary").alias("text")).mapInPandas(
@@ -125,6 +130,6 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, span: int = 10) -> Data
     confirmed = (texts.join(shuffled(hits), "key").mapInPandas(_confirmed(span), f"n_hit long, items array<string>, {KEY}")
                  .dropDuplicates(["key"]))
     return (docs.select("doc_id", "key").join(found.select("key", "n_words"), "key").join(confirmed, "key", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            .select("doc_id", "key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"))
             .withColumn("contaminated", F.col("n_hit") > 0))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.llm.common import shuffled, stage
+from hydrospark.llm.common import row_key, shuffled, stage
 from hydrospark.llm.components import component_roots
 from hydrospark.llm.words import WHITE_SPACE, gram_hashes, mixed, word_hashes
 
@@ -77,7 +77,7 @@ def _sketched(size: int) -> Callable:
                 rows.append((len(members), hashlib.blake2b(members.tobytes(), digest_size=16).digest(),
                              bands.view(np.int64), _odd_sketch(samples)))
             out = pd.DataFrame(rows, columns=["n_shingles", "signature", "bands", "sketch"])
-            out.insert(0, "doc_id", batch.doc_id.values)
+            out["key"] = batch.key
             yield out
     return run
 
@@ -129,79 +129,90 @@ def _links_within(near: Callable) -> Callable:
         for batch in batches:
             nodes, parents = [], []
             for members in batch.members:
-                members = sorted(members, key=lambda x: x["doc_id"])
-                ids = np.array([x["doc_id"] for x in members])
-                first = _groups(len(ids), near([x["content"] for x in members]))
-                moved = first != np.arange(len(ids))
-                nodes.append(ids[moved])
-                parents.append(ids[first[moved]])
-            yield pd.DataFrame({"node": np.concatenate(nodes), "parent": np.concatenate(parents)})
+                keys = [x["key"] for x in members]
+                first = _groups(len(keys), near([x["content"] for x in members]))
+                for at in np.flatnonzero(first != np.arange(len(keys))):
+                    nodes.append(keys[at])
+                    parents.append(keys[first[at]])
+            yield pd.DataFrame({"node": nodes, "parent": parents})
     return run
 
 
 def _linked(rows: DataFrame, by: str, near: Callable) -> DataFrame:
-    """Links within each group ``by`` of rows (doc_id, content, blocks).
+    """Links within each group ``by`` of rows (key, content, blocks).
 
     A group is dealt over its number of ``blocks``, and each pair of blocks
     is compared by itself.
     """
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
     pairs = (rows.withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .groupBy(by, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .agg(F.collect_list(F.struct("doc_id", "content")).alias("members"))
+             .agg(F.collect_list(F.struct("key", "content")).alias("members"))
              .where(F.size("members") > 1).select("members"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    kind = rows.schema["key"].dataType.simpleString()
     return pairs.mapInPandas(_links_within(near), f"node {kind}, parent {kind}")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of ``size``-word runs are similar enough.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Two
-    documents are linked if their sets share at least ``percent`` hundredths
-    of their union. Returns one row per row of ``docs``: ``doc_id``,
-    ``n_shingles`` (set size), ``component_id`` (smallest id that links
-    reach) and ``kept`` (whether that is its own).
+def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicates`` with the ``key`` of each row.
 
-    Texts that are null, empty or only white space have an empty set and
-    stand alone. Rows of equal id are one document to the links. A row
-    without an id cannot be named by others: it stands alone and is kept.
+    ``key`` holds what ``row_key`` gives, after the id: the smallest key of a
+    group has its smallest id, and rows without an id come last.
     """
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key()["of_row"].alias("of_row"),
+                   row_key()["of_text"].alias("of_text")).alias("key")
+    docs = docs.select(key, F.col("text").cast("binary").alias("text"))
+    kind = docs.schema["key"].dataType.simpleString()
     sketched = stage(docs.mapInPandas(
         _sketched(size),
-        f"doc_id {kind}, n_shingles long, signature binary, bands array<long>, sketch binary"), "sketches")
+        f"n_shingles long, signature binary, bands array<long>, sketch binary, key {kind}"), "sketches")
 
-    copies = (sketched.where("signature IS NOT NULL AND doc_id IS NOT NULL")
-              .groupBy("signature").agg(F.min("doc_id").alias("first")))
-    named = sketched.where("signature IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "signature")
-    same = named.join(copies, "signature").where("doc_id != first").select(
-        F.col("doc_id").alias("node"), F.col("first").alias("parent"))
+    named = sketched.where("signature IS NOT NULL").select("key", "signature")
+    copies = named.groupBy("signature").agg(F.min("key").alias("first"))
+    same = named.join(copies, "signature").where("key != first").select(
+        F.col("key").alias("node"), F.col("first").alias("parent"))
     single = stage(sketched.join(copies, (sketched.signature == copies.signature)
-                                 & (sketched.doc_id == copies["first"]), "left_semi")
-                   .dropDuplicates(["doc_id", "signature"]), "distinct-sets")
+                                 & (sketched.key == copies["first"]), "left_semi")
+                   .dropDuplicates(["key"]), "distinct-sets")
 
-    banded = single.select("doc_id", F.explode("bands").alias("band"))
+    banded = single.select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     candidates = (banded.join(shared, "band")
-                  .join(single.select("doc_id", F.col("sketch").alias("content")), "doc_id")
+                  .join(single.select("key", F.col("sketch").alias("content")), "key")
                   .withColumn("blocks", F.ceil(F.col("n") / BLOCK_SKETCHES)))
     limit = sketch_distance(percent / 100)
     likely = component_roots(_linked(candidates, "band", lambda x: _near_sketches(x, limit)))
 
-    groups = likely.union(likely.select("parent", "parent").distinct()).toDF("doc_id", "likely")
-    members = groups.join(single.select("doc_id", "n_shingles"), "doc_id")
+    groups = likely.union(likely.select("parent", "parent").distinct()).toDF("key", "likely")
+    members = groups.join(single.select("key", "n_shingles"), "key")
     blocks = members.groupBy("likely").agg(F.ceil(F.sum("n_shingles") / BLOCK_MEMBERS).alias("blocks"))
-    sets = docs.join(shuffled(groups), "doc_id").mapInPandas(
-        lambda batches: (pd.DataFrame({"doc_id": b.doc_id, "likely": b.likely,
+    # Rows of equal key have equal texts, so one of them is enough.
+    sets = docs.join(shuffled(groups), "key").dropDuplicates(["key"]).mapInPandas(
+        lambda batches: (pd.DataFrame({"key": b.key, "likely": b.likely,
                                        "content": [shingle_set(t, size).view(np.int64) for t in b.text]})
-                         for b in batches), f"doc_id {kind}, likely {kind}, content array<long>")
+                         for b in batches), f"key {kind}, likely {kind}, content array<long>")
     confirmed = _linked(sets.join(blocks, "likely"), "likely", lambda x: _near_sets(x, percent))
 
     roots = component_roots(confirmed.union(same))
-    return (sketched.select("doc_id", "n_shingles")
-            .join(roots.select(F.col("node").alias("doc_id"), "parent"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("parent", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return (sketched.select("key", "n_shingles")
+            .join(roots.select(F.col("node").alias("key"), "parent"), "key", "left")
+            .select("key", "key.doc_id", "n_shingles", F.coalesce("parent", "key")["doc_id"].alias("component_id"),
+                    F.col("parent").isNull().alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of ``size``-word runs are similar enough.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Two
+    documents are linked if their sets share at least ``percent`` hundredths
+    of their union. Returns one row per row of ``docs``: ``doc_id``,
+    ``n_shingles`` (set size), ``component_id`` (smallest id that links
+    reach) and ``kept`` (whether the row is the one that stands for its group).
+
+    Texts that are null, empty or only white space have an empty set and
+    stand alone. Rows are linked by their texts, whether their ids are
+    missing or shared; rows of equal id and text are one document. A group in
+    which no row has an id has a null ``component_id``.
+    """
+    return near_copies(docs, size, percent).drop("key")

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.llm.common import let, stage
+from hydrospark.llm.common import let, row_key, stage
 
 Condition = tuple[str, str, float]
 
@@ -108,6 +108,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and ``score`` (0 to 1, higher: better) for every row of ``docs``; null
     and empty texts are scored by their statistics, all 0.
     """
-    described = stage(docs.select("doc_id", *statistics()), "text-statistics")
-    known = described.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").drop("doc_id")
-    return described.select("doc_id", fit_rules(known).score().alias("score"))
+    return keyed_scores(docs, labels).drop("key")
+
+
+def keyed_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``quality_scores`` with the ``row_key`` of each row as ``key``."""
+    described = stage(docs.select("doc_id", row_key().alias("key"), *statistics()), "text-statistics")
+    known = described.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").drop("doc_id", "key")
+    return described.select("doc_id", "key", fit_rules(known).score().alias("score"))
