@@ -4,7 +4,8 @@ All runs of three words of a document are joined to the places where license
 templates have the same run. Each match votes for an offset between document
 and template; a copied text gathers its votes on one offset, and a word put
 in or left out moves them to a neighbouring one. Neighbouring offsets are
-merged, and a span counts if enough of its template was matched.
+merged. A span counts if enough places of its template were matched, and
+matched in the template's order.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ RUN = 3
 NEIGHBOURS = 4
 #: Share of a template's runs that a copy must match.
 COVERAGE = 0.75
+#: Latest matches that the next one can follow; more than any passage has.
+RECENT = 64
 #: Everything between words: ASCII other than letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -62,6 +65,28 @@ def _templates(spark: SparkSession) -> DataFrame:
                     F.posexplode(_runs(F.col("template"))).alias("place", "run")))
 
 
+def _in_order(matches: Column) -> Column:
+    """Longest part of a template that a span has in order: ``n`` runs from ``start`` on.
+
+    ``matches`` has the place ``at`` of each run in the document and its
+    ``place`` in the template, sorted. A run follows one that is earlier in
+    both, unless more words than ``NEIGHBOURS`` were put in or left out.
+    """
+    end = "struct<n:int,start:long,at:long,place:long>"
+
+    def follow(done: Column, run: Column) -> Column:
+        before = F.array_max(F.filter(done.recent, lambda e: (e.at < run.at) & (e.place < run.place) & (
+            F.abs(run.at - run.place - e.at + e.place) <= NEIGHBOURS)))
+        reached = let(before, lambda e: F.struct(
+            (F.coalesce(e.n, F.lit(0)) + 1).alias("n"), F.coalesce(e.start, F.greatest(run.at - run.place, F.lit(0))).alias("start"),
+            run.at.alias("at"), run.place.alias("place")).cast(end))
+        return let(reached, lambda e: F.struct(
+            F.greatest(done.best, e).alias("best"),
+            F.concat(F.slice(done.recent, F.greatest(F.size(done.recent) - RECENT + 2, F.lit(1)), RECENT), F.array(e)).alias("recent")))
+    none = F.struct(F.lit(None).cast(end).alias("best"), F.array().cast(f"array<{end}>").alias("recent"))
+    return F.aggregate(matches, none, follow, lambda done: done.best)
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """Spans of documents that copy a license template.
 
@@ -72,16 +97,19 @@ def license_spans(docs: DataFrame) -> DataFrame:
     votes = (docs.select("key", F.posexplode(_runs(F.col("text"))).alias("at", "run"))
              .join(F.broadcast(_templates(docs.sparkSession)), "run")
              .groupBy("key", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("offset"))
-             .agg(F.countDistinct("place").alias("votes")))
-    phrases = votes.where("exact AND votes = runs").select(
+             .agg(F.collect_set(F.col("place").cast("long")).alias("places")))
+    phrases = votes.where("exact AND size(places) = runs").select(
         "key", "label", "exact", F.col("offset").cast("long").alias("start"), F.lit(1.0).alias("coverage"))
     ordered = Window.partitionBy("key", "label").orderBy("offset")
     far = F.coalesce(F.col("offset") - F.lag("offset").over(ordered) > NEIGHBOURS, F.lit(True))
     copies = (votes.where("NOT exact").withColumn("far", far.cast("int"))
               .withColumn("copy", F.sum("far").over(ordered))
               .groupBy("key", "label", "exact", "runs", "copy")
-              .agg(F.sum("votes").alias("votes"), F.greatest(F.min("offset"), F.lit(0)).cast("long").alias("start"))
-              .select("key", "label", "exact", "start", F.least(F.col("votes") / F.col("runs"), F.lit(1.0)).alias("coverage"))
+              .agg(F.flatten(F.collect_list(F.transform("places", lambda place: F.struct(
+                  (F.col("offset") + place).alias("at"), place.alias("place"))))).alias("matches"))
+              .where(F.size(F.array_distinct("matches.place")) >= COVERAGE * F.col("runs"))
+              .withColumn("span", _in_order(F.array_sort("matches")))
+              .select("key", "label", "exact", "span.start", (F.col("span.n") / F.col("runs")).alias("coverage"))
               .where(F.col("coverage") >= COVERAGE))
     return phrases.union(copies)
 

@@ -48,6 +48,15 @@ def test_license_places_and_changed_passage(spark):
     assert found[2].labels == "" and found[2].score == 0
 
 
+def test_repeated_words_are_no_license(spark):
+    name = "GNU General Public License "
+    passage = "Licensed under the GNU General Public License, version 3"
+    parts = "version 3 public license version gnu general public the gnu general under the gnu licensed under the general public license "
+    rows = scan_licenses(_docs(spark, name * 3, name * 400, parts * 3, passage, name * 3 + passage + " or later. " + name)).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in rows} == {
+        0: ("", 0), 1: ("", 0), 2: ("", 0), 3: ("gpl-3", 1), 4: ("gpl-3", 1)}
+
+
 def test_near_copies_equal_brute_force(spark):
     base = words(200, 4).split()
     texts = [" ".join(base[:k] + ["new"] * (k % 7) + base[k:]) for k in range(0, 200, 9)]
