@@ -134,7 +134,8 @@ def _links_within(near: Callable) -> Callable:
                 for at in np.flatnonzero(first != np.arange(len(keys))):
                     nodes.append(keys[at])
                     parents.append(keys[first[at]])
-            yield pd.DataFrame({"node": nodes, "parent": parents})
+            if nodes:  # without rows, the columns would have no type to tell structs by
+                yield pd.DataFrame({"node": nodes, "parent": parents})
     return run
 
 

@@ -1,10 +1,12 @@
 """Stages of the corpus pipeline on rows without an id of their own."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hydrospark.llm.neardup import near_duplicates
+from hydrospark.llm.neardup import _links_within, near_duplicates
 from tests.llm.conftest import words
 
 
@@ -34,3 +36,9 @@ def test_group_has_the_smallest_id_that_is_given(spark):
     docs = spark.createDataFrame([(None, text), (12, text + " end"), (9, text)], "doc_id long, text string")
     assert {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()} == {
         (None, 9, False), (12, 9, False), (9, 9, True)}
+
+
+def test_batches_without_links_give_no_rows():
+    members = [{"key": {"doc_id": n}, "content": b""} for n in range(3)]
+    apart = _links_within(lambda contents: lambda i, others: np.zeros(len(others), bool))
+    assert list(apart(iter([pd.DataFrame({"members": [members]}), pd.DataFrame({"members": []})]))) == []
