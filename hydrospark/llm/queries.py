@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrospark.llm.bpe import decode_ids, encode_texts
 from hydrospark.llm.decontaminate import benchmark_overlap
 from hydrospark.llm.html_text import extract_main_text, fit_content_model
 from hydrospark.llm.labelled_pages import labelled_pages
@@ -50,6 +51,16 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 1024."""
     return packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
