@@ -26,6 +26,8 @@ TEXT_AT_ONCE = 2_000_000
 KEPT_WORDS = 1_000_000
 #: Above this number of bytes, a word is merged alone.
 LONG_WORD = 64
+#: Signs that make a word of their own after letters.
+SIGNS = tuple(".,;:!?)")
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -118,21 +120,30 @@ class Vocabulary:
         ids = np.array([self.ids[c] for c in "".join(words)])
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         out: list[list[int]] = [[]] * len(words)
+        merge, made = self._merge_of(ids, np.append(ids[1:], 0))
+        merge[np.append(word[1:] != word[:-1], True)] = _NEVER
         while len(ids):
-            merge, made = self._merge_of(ids, np.append(ids[1:], 0))
-            merge[np.append(word[1:] != word[:-1], True)] = _NEVER
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             sizes = np.diff(starts, append=len(ids))
             least = np.minimum.reduceat(merge, starts)
             done = least == _NEVER
-            for start, size in zip(starts[done].tolist(), sizes[done].tolist()):
-                out[word[start]] = ids[start:start + size].tolist()
+            tokens = ids[np.repeat(done, sizes)].tolist()
+            end = 0
+            for k, size in zip(word[starts[done]].tolist(), sizes[done].tolist()):
+                out[k] = tokens[end:end + size]
+                end += size
             places = np.flatnonzero((merge == np.repeat(least, sizes)) & (merge != _NEVER))
             places = places[np.diff(word[places], prepend=-1) > 0]
             ids[places] = made[places]
             kept = ~np.repeat(done, sizes)
             kept[places + 1] = False
-            ids, word = ids[kept], word[kept]
+            now = (np.cumsum(kept) - 1)[places]
+            ids, word, merge, made = ids[kept], word[kept], merge[kept], made[kept]
+            # Only the pairs of the new tokens have changed.
+            merge[now] = _NEVER
+            left = np.concatenate([now[now > 0] - 1, now[now < len(ids) - 1]])
+            left = left[word[left] == word[left + 1]]
+            merge[left], made[left] = self._merge_of(ids[left], ids[left + 1])
         return out
 
     def merged_long(self, word: str) -> list[int]:
@@ -183,9 +194,12 @@ class Vocabulary:
         return out
 
     def _words_of(self, chunk: str) -> list[str]:
-        """Words of a chunk in the symbols of their bytes; most chunks are one word of letters."""
-        if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
-            return [chunk.encode().decode("latin-1").translate(self._symbols)]
+        """Words of a chunk in the symbols of their bytes; most chunks are letters with or without a sign at the end."""
+        letters, sign = (chunk[:-1], chunk[-1]) if chunk[-1:] in SIGNS else (chunk, "")
+        if letters[1:].isalpha() and (letters[0] == " " or letters[0].isalpha()):
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self._symbols)
+            return [letters.replace(" ", self._symbols[32]), *sign]
         return [word for word, _ in self._cut(chunk)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

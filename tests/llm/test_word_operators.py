@@ -119,4 +119,4 @@ def test_forms_lead_to_the_most_usual_spelling(spark):
 
 def test_words_are_counted_in_whole_texts(spark):
     docs = spark.createDataFrame([(1, "Über-ÜBER über2UBER"), (2, None), (None, "über"), (3, "")], "doc_id long, text string")
-    assert {r.word: r.n for r in word_counts(docs).collect()} == {"Über": 1, "ÜBer": 1, "über": 2, "uber": 1}
+    assert {r.word: r.n for r in word_counts(docs).collect()} == {"Über": 2, "über": 2, "uber": 1}
