@@ -66,16 +66,22 @@ def _zone_days() -> Window:
     return Window.partitionBy("zone_id").orderBy(DAY)
 
 
-def with_residuals(readings: DataFrame, rules: Rules = DEFAULT_RULES, include: Column | None = None) -> DataFrame:
+#: Measures of daily readings and the names of their residuals.
+DAILY_MEASURES = (("mnf_ls", "d_mnf"), ("pressure_m", "d_pressure"))
+
+
+def with_residuals(readings: DataFrame, rules: Rules = DEFAULT_RULES, include: Column | None = None,
+                   by: tuple[str, ...] = ("zone_id",), measures: tuple[tuple[str, str], ...] = DAILY_MEASURES) -> DataFrame:
     """Add ``d_mnf`` and ``d_pressure``: the measure minus the median of the
     zone's non-null values on dates d-lookback to d-1, rounded half-even to 6
     decimals; null with fewer than ``min_obs`` such values.
 
     ``include`` optionally restricts which earlier days may enter a baseline
-    (used by the robust refit to leave flagged days out).
+    (used by the robust refit to leave flagged days out). ``by`` names the
+    columns that make a series with one row a day, ``measures`` its values
+    and their residuals.
     """
-    frame = _zone_days().rangeBetween(-rules.lookback, -1)
-    measures = (("mnf_ls", "d_mnf"), ("pressure_m", "d_pressure"))
+    frame = Window.partitionBy(*by).orderBy(DAY).rangeBetween(-rules.lookback, -1)
     # One bounded list per measure and day, built once and then reused: the
     # frame holds at most ``lookback`` values, so the window is O(rows).
     out = with_day(readings).select(

@@ -230,3 +230,17 @@ def incident_timeline(incidents: DataFrame) -> DataFrame:
     return events.groupBy("date", "anomaly_class").agg(
         F.sum("o").cast("long").alias("opened"), F.sum("c").cast("long").alias("closed")
     )
+
+
+def pressure_compliance(cleaned: DataFrame, minimum: float = 45.0) -> DataFrame:
+    """Days per zone with pressure below the service minimum.
+
+    Days without a known pressure don't count; a zone that has none keeps its
+    row, with nulls. A pressure of exactly ``minimum`` complies.
+    """
+    below = F.col("pressure_m") < minimum
+    return cleaned.groupBy("zone_id").agg(
+        F.count("pressure_m").alias("n_days"), F.count_if(below).alias("days_below"),
+        F.min("pressure_m").alias("lowest_pressure"), F.max(F.when(below, F.col("date"))).alias("last_below"),
+    ).select("zone_id", "n_days", "days_below", F.try_divide(F.col("days_below").cast("double"), F.col("n_days").cast("double")).alias("share_below"),
+             "lowest_pressure", "last_below")

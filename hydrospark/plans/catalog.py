@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of parquet tables.
 
 Each function takes a session and the folder holding ``dma_zones``,
-``anomaly_schedule``, ``zone_readings`` and ``feed_lines`` as
-``<name>.parquet``, and returns a lazy DataFrame. Queries that write files
+``anomaly_schedule``, ``zone_readings``, ``feed_lines``, ``zone_links`` and
+``flow_logs`` as ``<name>.parquet``, and returns a lazy DataFrame. Queries that write files
 put them under a fresh folder below the session's shared checkpoint folder.
 Defaults throughout: calendar from 2025-01-01 for 90 days, seed 42, the
 detection rules of :class:`hydrospark.operators.detection.Rules`.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
-from hydrospark.operators import approx, detection, events, feed, overlays, profiles, quality, readings, stats
+from hydrospark.operators import approx, detection, events, feed, flow, overlays, profiles, quality, readings, stats
 from hydrospark.sources import tables
 
 START = events.DEFAULT_START
@@ -466,3 +466,49 @@ def incident_excess_volume(spark: SparkSession, d: str) -> DataFrame:
 
 def incident_timeline(spark: SparkSession, d: str) -> DataFrame:
     return stats.incident_timeline(incident_rows(spark, d))
+
+
+def zone_pressure_compliance(spark: SparkSession, d: str) -> DataFrame:
+    return stats.pressure_compliance(cleaned(spark, d))
+
+
+# ---------------------------------------------------------------- flow logs and pipe links
+
+def burst_episodes(spark: SparkSession, d: str) -> DataFrame:
+    return flow.burst_episodes(tables.read_table(spark, d, "flow_logs"))
+
+
+def logger_faults(spark: SparkSession, d: str) -> DataFrame:
+    return flow.logger_faults(tables.read_table(spark, d, "flow_logs"))
+
+
+def night_flow_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_night_flow(spark, tables.table_path(d, "flow_logs"), tables.table_path(d, "zone_readings"),
+                               shared_dir(spark, "night_flow_job"))
+
+
+def burst_location_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_burst_location(spark, tables.table_path(d, "zone_readings"), tables.table_path(d, "zone_links"),
+                                   shared_dir(spark, "burst_location_job"))
+
+
+def pressure_origin_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_pressure_origin(spark, tables.table_path(d, "zone_readings"), tables.table_path(d, "zone_links"),
+                                    shared_dir(spark, "pressure_origin_job"))
+
+
+def detector_tuning_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_detector_tuning(spark, tables.table_path(d, "zone_readings"), tables.table_path(d, "anomaly_schedule"),
+                                    shared_dir(spark, "detector_tuning_job"))

@@ -2,7 +2,11 @@
 
     python -m hydrospark.plans.cli scenario --zones Z --schedule S --out O [--start D] [--days N] [--seed K]
     python -m hydrospark.plans.cli ingest --readings R --zones Z --out O
-    python -m hydrospark.plans.cli detect --readings R --zones Z --out O
+    python -m hydrospark.plans.cli detect --readings R --zones Z --out O [--tuned T]     (T: --out of a tune run)
+    python -m hydrospark.plans.cli tune --readings R --schedule S --out O
+    python -m hydrospark.plans.cli night-flow --logs L --readings R --out O
+    python -m hydrospark.plans.cli locate --readings R --links K --out O
+    python -m hydrospark.plans.cli trace --readings R --links K --out O
     python -m hydrospark.plans.cli schedule --schedule S --zones Z --out O
     python -m hydrospark.plans.cli feed --lines L --out O          (L: parquet lines or a folder of CSV files)
     python -m hydrospark.plans.cli merge --readings R --out O [--commits N]
@@ -39,10 +43,31 @@ def _ingest(spark, a) -> None:
 
 
 def _detect(spark, a) -> None:
-    n = jobs.run_leak_detection(spark, a.readings, a.zones, a.out).count()
+    rules = jobs.tuned_rules(spark, a.tuned) if a.tuned else jobs.detection.DEFAULT_RULES
+    n = jobs.run_leak_detection(spark, a.readings, a.zones, a.out, rules).count()
     print(f"incidents: {n:,}; tables residuals, day_classes, incidents, report and report_csv in {a.out}")
 
 
+def _tune(spark, a) -> None:
+    jobs.run_detector_tuning(spark, a.readings, a.schedule, a.out).where("chosen").show()
+    print(f"all thresholds in {a.out}/thresholds")
+
+
+def _night_flow(spark, a) -> None:
+    n = jobs.run_night_flow(spark, a.logs, a.readings, a.out).count()
+    print(f"daily readings: {n:,} in {a.out}/readings; unusable log rows in {a.out}/unusable")
+
+
+def _locate(spark, a) -> None:
+    n = jobs.run_burst_location(spark, a.readings, a.links, a.out).count()
+    print(f"located disturbances: {n:,} in {a.out}/bursts")
+
+
+def _trace(spark, a) -> None:
+    n = jobs.run_pressure_origin(spark, a.readings, a.links, a.out).count()
+    print(f"traced pressure drops: {n:,} in {a.out}/drops")
+
+
 def _schedule(spark, a) -> None:
     status = jobs.run_schedule_load(spark, a.schedule, a.zones, a.out)
     status.groupBy("status").count().orderBy("status").show()
@@ -85,6 +110,14 @@ def main(argv: list[str] | None = None) -> None:
         q.add_argument("--readings", required=True)
         q.add_argument("--zones", required=True)
         q.add_argument("--out", required=True)
+        if name == "detect":
+            q.add_argument("--tuned", help="output folder of a tune run whose thresholds to use")
+        q.set_defaults(run=fn)
+    for name, inputs, fn in (("tune", ("readings", "schedule"), _tune), ("night-flow", ("logs", "readings"), _night_flow),
+                             ("locate", ("readings", "links"), _locate), ("trace", ("readings", "links"), _trace)):
+        q = sub.add_parser(name)
+        for option in (*inputs, "out"):
+            q.add_argument(f"--{option}", required=True)
         q.set_defaults(run=fn)
     q = sub.add_parser("schedule")
     q.add_argument("--schedule", required=True)

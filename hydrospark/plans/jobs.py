@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
-from hydrospark.operators import detection, events, feed, profiles, quality, readings
+from hydrospark.operators import detection, events, feed, flow, network, profiles, quality, readings, tuning
 from hydrospark.operators.report import incident_sentences
 from hydrospark.plans.keyed_table import DerivedTable, KeyedReadingsTable, path_exists
 from hydrospark.sources import csvio
@@ -122,6 +122,50 @@ def export_incident_csv(spark: SparkSession, report: DataFrame, out_path: str) -
     return csvio.read_csv(spark, out_path, schemas.INCIDENT_REPORT_ROWS)
 
 
+# ---------------------------------------------------------------- flow logs and pipe links
+
+def run_night_flow(spark: SparkSession, logs_path: str, feed_path: str, out_dir: str) -> DataFrame:
+    """Derive daily readings from quarter-hourly logs, in the columns that the
+    detectors read, with the delivered acoustic alert of zone and day. Writes
+    ``readings`` and, with their ``reason``, the ``unusable`` log rows."""
+    logs = spark.read.schema(schemas.FLOW_LOGS).parquet(logs_path)
+    logs.withColumn("reason", flow.unusable_reason()).where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out_dir}/unusable")
+    alerts = readings.cleaned_readings(spark.read.schema(schemas.FEED).parquet(feed_path)).select("zone_id", "date", "acoustic_alert")
+    nights = flow.night_flow(logs).join(alerts, ["zone_id", "date"], "left")
+    return _write(nights.select("date", "zone_id", "mnf_ls", "pressure_m", "acoustic_alert", "window_start"), f"{out_dir}/readings")
+
+
+def _feed_residuals(spark: SparkSession, feed_path: str) -> DataFrame:
+    cleaned = readings.cleaned_readings(spark.read.schema(schemas.FEED).parquet(feed_path))
+    return detection.with_residuals(cleaned).select(*detection.RESIDUAL_COLUMNS)
+
+
+def run_burst_location(spark: SparkSession, feed_path: str, links_path: str, out_dir: str) -> DataFrame:
+    """Write one row for each disturbance of connected zones, as table ``bursts``."""
+    links = spark.read.schema(schemas.ZONE_LINKS).parquet(links_path)
+    return _write(network.located_bursts(_feed_residuals(spark, feed_path), links), f"{out_dir}/bursts")
+
+
+def run_pressure_origin(spark: SparkSession, feed_path: str, links_path: str, out_dir: str) -> DataFrame:
+    """Write each pressure drop with the drop it came from and the first of its chain, as table ``drops``."""
+    links = spark.read.schema(schemas.ZONE_LINKS).parquet(links_path)
+    return _write(network.traced_drops(_feed_residuals(spark, feed_path), links), f"{out_dir}/drops")
+
+
+def run_detector_tuning(spark: SparkSession, feed_path: str, schedule_path: str, out_dir: str, tune_before: str = "2025-03-01",
+                        start: str = DEFAULT_START, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Score the detector's thresholds on logged events and write them, the
+    chosen ones marked, as table ``thresholds``; ``tuned_rules`` reads the choice."""
+    intervals = events.resolve_intervals(spark.read.schema(schemas.SCHEDULE).parquet(schedule_path), start, days)
+    labelled = detection.with_truth(_feed_residuals(spark, feed_path), intervals)
+    return _write(tuning.threshold_scores(labelled, tune_before), f"{out_dir}/thresholds")
+
+
+def tuned_rules(spark: SparkSession, tuning_dir: str) -> detection.Rules:
+    """The rules that a tuning run chose, for ``run_leak_detection``."""
+    return tuning.chosen_rules(spark.read.parquet(f"{tuning_dir}/thresholds"))
+
+
 # ---------------------------------------------------------------- schedule load
 
 def run_schedule_load(spark: SparkSession, schedule_path: str, zones_path: str, out_dir: str,

@@ -2,7 +2,8 @@
 
 Each constant computes the same rows as the catalog function of the same
 name (without ``_SQL``), over views named after the tables: ``dma_zones``,
-``anomaly_schedule``, ``zone_readings`` and ``feed_lines``. The test suite
+``anomaly_schedule``, ``zone_readings``, ``feed_lines``, ``zone_links`` and
+``flow_logs``. The test suite
 runs both engines and compares. Queries with random draws, sketches or
 trained models have no constant here; their tests check laws instead.
 """
@@ -497,6 +498,151 @@ SELECT coalesce(o.date, c.date) AS date, coalesce(o.anomaly_class, c.anomaly_cla
 FROM o FULL OUTER JOIN c ON o.date = c.date AND o.anomaly_class = c.anomaly_class"""
 
 
+ZONE_PRESSURE_COMPLIANCE_SQL = "WITH" + _CLEAN + """
+SELECT zone_id, count(pressure_m) AS n_days, count(*) FILTER (pressure_m < 45) AS days_below,
+  count(*) FILTER (pressure_m < 45) / nullif(count(pressure_m), 0) AS share_below,
+  min(pressure_m) AS lowest_pressure, max(date) FILTER (pressure_m < 45) AS last_below
+FROM clean GROUP BY zone_id"""
+
+# The kept log row of each zone and quarter-hour.
+_QUARTERS = """
+quarters AS (
+  SELECT zone_id, quarter, CAST(quarter AS DATE) AS date, CAST(quarter AS TIME) AS slot, logged_at, inflow_ls,
+    CASE WHEN pressure_m > 0 AND NOT isnan(pressure_m) THEN pressure_m END AS pressure_m
+  FROM (
+    SELECT *, time_bucket(INTERVAL 15 MINUTES, logged_at) AS quarter, row_number() OVER (
+      PARTITION BY zone_id, time_bucket(INTERVAL 15 MINUTES, logged_at)
+      ORDER BY received_at DESC, logged_at DESC, inflow_ls DESC, pressure_m DESC NULLS LAST) AS rn
+    FROM flow_logs WHERE zone_id IS NOT NULL AND logged_at IS NOT NULL AND inflow_ls >= 0 AND NOT isnan(inflow_ls))
+  WHERE rn = 1
+)"""
+
+NIGHT_FLOW_JOB_SQL = "WITH" + _CLEAN + "," + _QUARTERS + """,
+hours AS (
+  SELECT zone_id, date, quarter, count(*) OVER w AS n, round_even(avg(inflow_ls) OVER w, 4) AS flow, avg(pressure_m) OVER w AS pressure_m
+  FROM quarters WHERE hour(quarter) < 6
+  WINDOW w AS (PARTITION BY zone_id, date ORDER BY quarter RANGE BETWEEN CURRENT ROW AND INTERVAL 45 MINUTES FOLLOWING)
+),
+nights AS (
+  SELECT * FROM hours WHERE n = 4 QUALIFY row_number() OVER (PARTITION BY zone_id, date ORDER BY flow, quarter) = 1
+)
+SELECT n.date, n.zone_id, n.flow AS mnf_ls, n.pressure_m, c.acoustic_alert, n.quarter AS window_start
+FROM nights n LEFT JOIN clean c ON c.zone_id = n.zone_id AND c.date = n.date"""
+
+BURST_EPISODES_SQL = "WITH" + _QUARTERS + """,
+base AS (
+  SELECT *, median(inflow_ls) OVER w AS flow, count(inflow_ls) OVER w AS n_flow,
+    median(pressure_m) OVER w AS pressure, count(pressure_m) OVER w AS n_pressure
+  FROM quarters
+  WINDOW w AS (PARTITION BY zone_id, slot ORDER BY date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+),
+marked AS (
+  SELECT zone_id, quarter, round_even(inflow_ls - flow, 6) AS rise FROM base
+  WHERE n_flow >= 7 AND n_pressure >= 7 AND round_even(inflow_ls - flow, 6) >= 2 AND round_even(pressure_m - pressure, 6) <= -4
+),
+begun AS (
+  SELECT *, coalesce(quarter > lag(quarter) OVER (PARTITION BY zone_id ORDER BY quarter) + INTERVAL 1 HOUR, true) AS begins FROM marked
+),
+numbered AS (SELECT *, sum(begins::INTEGER) OVER (PARTITION BY zone_id ORDER BY quarter) AS episode FROM begun)
+SELECT zone_id, min(quarter) AS started_at, max(quarter) + INTERVAL 15 MINUTES AS ended_at,
+  CAST(count(*) AS INTEGER) AS n_marked, sum(rise * 0.9::DOUBLE) AS lost_m3
+FROM numbered GROUP BY zone_id, episode HAVING count(*) >= 4"""
+
+LOGGER_FAULTS_SQL = "WITH" + _QUARTERS + """,
+begun AS (
+  SELECT *, NOT coalesce(quarter = lag(quarter) OVER w + INTERVAL 15 MINUTES AND inflow_ls = lag(inflow_ls) OVER w, false) AS begins
+  FROM quarters WINDOW w AS (PARTITION BY zone_id, date ORDER BY quarter)
+),
+series AS (SELECT *, sum(begins::INTEGER) OVER (PARTITION BY zone_id, date ORDER BY quarter) AS series FROM begun),
+sizes AS (
+  SELECT zone_id, date, series, count(*) AS n, min(epoch_us(logged_at) - epoch_us(quarter)) AS late FROM series GROUP BY ALL
+),
+days AS (
+  SELECT zone_id, date, CAST(sum(n) AS INTEGER) AS n_quarters, CAST(max(n) AS INTEGER) AS longest_same,
+    CAST(min(late) // 1000000 AS INTEGER) AS clock_offset_s
+  FROM sizes GROUP BY zone_id, date
+)
+SELECT *, longest_same >= 12 AS stuck, clock_offset_s > 0 AS clock_wrong FROM days WHERE longest_same >= 12 OR clock_offset_s > 0"""
+
+_NEIGHBOURS = """
+joined AS (
+  SELECT zone_a, zone_b FROM zone_links
+  WHERE lower(regexp_replace(valve_state, '^\\s+|\\s+$', '', 'g')) = 'open' AND zone_a <> zone_b
+),
+neighbours AS (SELECT zone_a AS zone_id, zone_b AS neighbour FROM joined UNION SELECT zone_b, zone_a FROM joined)"""
+
+BURST_LOCATION_JOB_SQL = "WITH RECURSIVE" + _RESIDUALS + "," + _NEIGHBOURS + """,
+low AS (SELECT * FROM res WHERE d_pressure <= -3),
+reached AS (
+  SELECT date, zone_id, zone_id AS member FROM low
+  UNION
+  SELECT r.date, r.zone_id, l.zone_id FROM reached r JOIN neighbours n ON n.zone_id = r.member
+    JOIN low l ON l.date = r.date AND l.zone_id = n.neighbour
+),
+grouped AS (SELECT date, zone_id, min(member) AS grp FROM reached GROUP BY date, zone_id)
+SELECT l.date, arg_min(l.zone_id, {'p': d_pressure, 'z': l.zone_id}) FILTER (acoustic_alert = 1) AS source_zone,
+  arg_min(d_mnf, {'p': d_pressure, 'z': l.zone_id}) FILTER (acoustic_alert = 1) AS d_mnf,
+  min(d_pressure) FILTER (acoustic_alert = 1) AS d_pressure,
+  CAST(count(*) AS INTEGER) AS n_zones, CAST(count(*) FILTER (acoustic_alert = 1) AS INTEGER) AS n_alerts,
+  list(l.zone_id ORDER BY l.zone_id) AS zones
+FROM low l JOIN grouped g ON g.date = l.date AND g.zone_id = l.zone_id
+GROUP BY l.date, grp HAVING count(*) FILTER (acoustic_alert = 1) > 0"""
+
+PRESSURE_ORIGIN_JOB_SQL = "WITH RECURSIVE" + _RESIDUALS + "," + _NEIGHBOURS + """,
+low AS (SELECT * FROM res WHERE d_pressure <= -3),
+drops AS (SELECT * FROM low WHERE NOT EXISTS (SELECT 1 FROM low b WHERE b.zone_id = low.zone_id AND b.date = low.date - 1)),
+found AS (
+  SELECT d.zone_id, d.date, d.d_pressure, e.zone_id AS from_zone, e.date AS from_date
+  FROM drops d LEFT JOIN (neighbours n JOIN drops e ON e.zone_id = n.neighbour)
+    ON n.zone_id = d.zone_id AND e.date BETWEEN d.date - 7 AND d.date - 1
+  QUALIFY row_number() OVER (PARTITION BY d.zone_id, d.date ORDER BY e.date DESC NULLS LAST, e.d_pressure, e.zone_id) = 1
+),
+traced AS (
+  SELECT *, zone_id AS origin_zone, date AS origin_date, 0 AS n_steps FROM found
+  UNION ALL
+  SELECT t.zone_id, t.date, t.d_pressure, t.from_zone, t.from_date, f.from_zone, f.from_date, n_steps + 1
+  FROM traced t JOIN found f ON f.zone_id = t.origin_zone AND f.date = t.origin_date WHERE f.from_zone IS NOT NULL
+)
+SELECT * FROM traced QUALIFY row_number() OVER (PARTITION BY zone_id, date ORDER BY n_steps DESC) = 1"""
+
+DETECTOR_TUNING_JOB_SQL = "WITH" + _RESIDUALS + "," + _EVENT_DAYS + "," + _TRUTH + """,
+days AS (SELECT res.*, truth.truth FROM res JOIN truth USING (zone_id, date)),
+rules AS (
+  SELECT 'burst' AS anomaly_class, r AS rise, d AS drop, NULL::INTEGER AS min_days
+  FROM (SELECT unnest([1, 2, 3]::DOUBLE[]) AS r), (SELECT unnest([2, 4, 6]::DOUBLE[]) AS d)
+  UNION ALL
+  SELECT 'transient', r, d, NULL FROM (SELECT unnest([0.3, 0.5, 1]::DOUBLE[]) AS r), (SELECT unnest([2, 3, 4]::DOUBLE[]) AS d)
+  UNION ALL
+  SELECT 'leak', r, NULL, k FROM (SELECT unnest([0.2, 0.4, 0.6]::DOUBLE[]) AS r), (SELECT unnest([2, 3, 4]) AS k)
+),
+rises AS (
+  SELECT rise, zone_id, date, date - CAST(row_number() OVER (PARTITION BY rise, zone_id ORDER BY date) AS INTEGER) AS run
+  FROM days JOIN (SELECT DISTINCT rise FROM rules WHERE anomaly_class = 'leak') r ON d_mnf >= r.rise
+),
+runs AS (SELECT rise, zone_id, date, count(*) OVER (PARTITION BY rise, zone_id, run) AS length FROM rises),
+judged AS (
+  SELECT r.*, d.date < DATE '2025-03-01' AS tunes, d.truth = r.anomaly_class AS is_true,
+    coalesce(CASE r.anomaly_class
+      WHEN 'burst' THEN d_mnf >= r.rise AND d_pressure <= -r.drop AND acoustic_alert = 1
+      WHEN 'transient' THEN d_mnf < r.rise AND d_pressure <= -r.drop AND acoustic_alert = 1
+      ELSE runs.length >= r.min_days END, false) AS met
+  FROM days d CROSS JOIN rules r
+  LEFT JOIN runs ON r.anomaly_class = 'leak' AND runs.rise = r.rise AND runs.zone_id = d.zone_id AND runs.date = d.date
+),
+counts AS (
+  SELECT anomaly_class, rise, drop, min_days,
+    count(*) FILTER (tunes AND met AND is_true) AS tp, count(*) FILTER (tunes AND met AND NOT is_true) AS fp,
+    count(*) FILTER (tunes AND NOT met AND is_true) AS fn,
+    2 * count(*) FILTER (NOT tunes AND met AND is_true) AS hits, count(*) FILTER (NOT tunes AND met <> is_true) AS misses
+  FROM judged GROUP BY ALL
+),
+scored AS (SELECT *, 2 * tp / nullif(2 * tp + fp + fn, 0) AS tune_f1, hits / nullif(hits + misses, 0) AS test_f1 FROM counts)
+SELECT anomaly_class, rise, drop, min_days, tp, fp, fn, tune_f1, test_f1,
+  tune_f1 IS NOT NULL AND row_number() OVER (
+    PARTITION BY anomaly_class ORDER BY tune_f1 DESC NULLS LAST, rise DESC, coalesce(drop, min_days) DESC) = 1 AS chosen
+FROM scored"""
+
+
 def all_sql() -> dict:
     """Query name to SQL for every constant in this module."""
     return {

@@ -53,6 +53,27 @@ FEED_LINES = T.StructType(
     ]
 )
 
+# Pipe connections between zones, without a direction.
+ZONE_LINKS = T.StructType(
+    [
+        T.StructField("link_id", T.LongType()),
+        T.StructField("zone_a", T.StringType()),
+        T.StructField("zone_b", T.StringType()),
+        T.StructField("valve_state", T.StringType()),
+    ]
+)
+
+# Quarter-hourly logger data.
+FLOW_LOGS = T.StructType(
+    [
+        T.StructField("zone_id", T.StringType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("inflow_ls", T.DoubleType()),
+        T.StructField("pressure_m", T.DoubleType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+)
+
 # Readings parsed from CSV delivery lines, keyed by file and line.
 PARSED_LINES = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]

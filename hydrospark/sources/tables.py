@@ -13,6 +13,8 @@ _SCHEMAS = {
     "anomaly_schedule": schemas.SCHEDULE,
     "zone_readings": schemas.FEED,
     "feed_lines": schemas.FEED_LINES,
+    "zone_links": schemas.ZONE_LINKS,
+    "flow_logs": schemas.FLOW_LOGS,
 }
 
 

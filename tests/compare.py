@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("dma_zones", "anomaly_schedule", "zone_readings", "feed_lines")
+TABLES = ("dma_zones", "anomaly_schedule", "zone_readings", "feed_lines", "zone_links", "flow_logs")
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
