@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
-from hydrospark.operators import approx, detection, events, feed, flow, overlays, profiles, quality, readings, stats
+from hydrospark.operators import approx, detection, events, feed, flow, history, overlays, profiles, quality, readings, stats
 from hydrospark.sources import tables
 
 START = events.DEFAULT_START
@@ -394,26 +394,24 @@ def feed_csv_ingest(spark: SparkSession, d: str) -> DataFrame:
     return jobs.run_feed_ingest(spark, tables.read_feed_lines(spark, d), shared_dir(spark, "feed_csv_ingest"))
 
 
-#: A whole feed holds thousands of past batches. Merged in a few ranges they
-#: give the same table as one by one.
-BACKFILL_COMMITS = 8
-
-
 def readings_merge_by_batch(spark: SparkSession, d: str) -> DataFrame:
     from hydrospark.plans import jobs
     from hydrospark.session import shared_dir
 
-    path = shared_dir(spark, "readings_merge_by_batch")
-    table = jobs.merge_batches(spark, tables.read_feed(spark, d), path, BACKFILL_COMMITS)
-    return table.read()
+    return history.as_of(jobs.merge_readings(spark, tables.read_feed(spark, d), shared_dir(spark, "readings_merge_by_batch")))
 
 
-def incremental_detection(spark: SparkSession, d: str) -> DataFrame:
+def incident_history_job(spark: SparkSession, d: str) -> DataFrame:
+    """Every incident the table held after some batch, with the batches it held for."""
     from hydrospark.plans import jobs
     from hydrospark.session import shared_dir
 
-    path = shared_dir(spark, "incremental_detection")
-    return jobs.incremental_detection(spark, tables.read_feed(spark, d), path, BACKFILL_COMMITS)
+    return jobs.track_incidents(spark, tables.read_feed(spark, d), shared_dir(spark, "incident_history"))
+
+
+def incremental_detection(spark: SparkSession, d: str) -> DataFrame:
+    """The incidents after the last batch, from the table that holds those after every batch."""
+    return history.as_of(incident_history_job(spark, d))
 
 
 # ---------------------------------------------------------------- iterative and learned detectors

@@ -9,8 +9,8 @@
     python -m hydrospark.plans.cli trace --readings R --links K --out O
     python -m hydrospark.plans.cli schedule --schedule S --zones Z --out O
     python -m hydrospark.plans.cli feed --lines L --out O          (L: parquet lines or a folder of CSV files)
-    python -m hydrospark.plans.cli merge --readings R --out O [--commits N]
-    python -m hydrospark.plans.cli incremental --readings R --out O [--commits N]
+    python -m hydrospark.plans.cli merge --readings R --out O [--batch B]     (what held after batch B)
+    python -m hydrospark.plans.cli incidents --readings R --out O [--batch B]
 
 Inputs are parquet paths unless stated; every job replaces its earlier
 output under ``--out``.
@@ -22,6 +22,7 @@ import argparse
 import sys
 
 from hydrospark import schemas
+from hydrospark.operators.history import as_of
 from hydrospark.plans import jobs
 from hydrospark.session import build_session
 from hydrospark.sources import csvio
@@ -83,15 +84,13 @@ def _feed(spark, a) -> None:
 
 
 def _merge(spark, a) -> None:
-    feed = spark.read.schema(schemas.FEED).parquet(a.readings)
-    table = jobs.merge_batches(spark, feed, a.out, a.commits, a.buckets)
-    print(f"commit {table.last_commit()[0]}, last batch {table.last_commit()[1]}")
+    versions = jobs.merge_readings(spark, spark.read.schema(schemas.FEED).parquet(a.readings), a.out)
+    print(f"readings: {as_of(versions, a.batch).count():,}; with all earlier ones {versions.count():,} in {a.out}/readings")
 
 
-def _incremental(spark, a) -> None:
-    feed = spark.read.schema(schemas.FEED).parquet(a.readings)
-    n = jobs.incremental_detection(spark, feed, a.out, a.commits, a.buckets).count()
-    print(f"incidents: {n:,} in {a.out}/incidents")
+def _incidents(spark, a) -> None:
+    versions = jobs.track_incidents(spark, spark.read.schema(schemas.FEED).parquet(a.readings), a.out)
+    print(f"incidents: {as_of(versions, a.batch).count():,}; with all earlier ones {versions.count():,} in {a.out}/incidents")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -129,12 +128,11 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--csv", action="store_true", help="--lines is a folder of raw CSV files")
     q.add_argument("--out", required=True)
     q.set_defaults(run=_feed)
-    for name, fn in (("merge", _merge), ("incremental", _incremental)):
+    for name, fn in (("merge", _merge), ("incidents", _incidents)):
         q = sub.add_parser(name)
         q.add_argument("--readings", required=True)
         q.add_argument("--out", required=True)
-        q.add_argument("--commits", type=int, help="merge batches in so many ranges instead of one by one")
-        q.add_argument("--buckets", type=int, default=16)
+        q.add_argument("--batch", type=int, help="count what held after this delivery batch")
         q.set_defaults(run=fn)
     args = p.parse_args(argv)
     spark = build_session()

@@ -7,7 +7,6 @@ most one stage, and no plan is computed twice. Outputs are replaced on rerun.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
-from hydrospark.operators import detection, events, feed, flow, network, profiles, quality, readings, tuning
+from hydrospark.operators import detection, events, feed, flow, history, network, profiles, quality, readings, tuning
 from hydrospark.operators.report import incident_sentences
-from hydrospark.plans.keyed_table import DerivedTable, KeyedReadingsTable, path_exists
+from hydrospark.plans.zone_table import ZoneTable
 from hydrospark.sources import csvio
 
 DEFAULT_START = events.DEFAULT_START
@@ -194,98 +193,22 @@ def run_feed_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
     return feed.ingested_readings(spark, path)
 
 
-# ---------------------------------------------------------------- batch merges
+# ---------------------------------------------------------------- delivery batches
 
-def _batch_bounds(keyed: DataFrame, commits: int) -> list[int]:
-    """Upper batch ids of ``commits`` ranges of about equal row counts.
+def merge_readings(spark: SparkSession, feed_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Keep a table of the current readings after every delivery batch.
 
-    Only ``commits`` numbers reach the driver, whatever the number of
-    batches.
+    Returns the versions of each reading; ``history.as_of`` gives the readings
+    after any batch or after the last one. A rerun takes up new deliveries
+    only, a stopped run is repeated, and no batch counts twice.
     """
-    probs = [i / commits for i in range(1, commits)]
-    inner = keyed.approxQuantile("batch_id", probs, 0.001) if probs else []
-    top = keyed.agg(F.max("batch_id")).first()[0]
-    if top is None:
-        return []
-    return sorted({int(b) for b in inner if b is not None} | {int(top)})
-
-
-def _each_batch(keyed: DataFrame, mark: int | None):
-    """Batch ids in ascending order, each found by a one-row aggregate over
-    the ids above the previous one, so no list of batches is collected."""
-    while True:
-        rest = keyed if mark is None else keyed.where(F.col("batch_id") > mark)
-        nxt = rest.agg(F.min("batch_id")).first()[0]
-        if nxt is None:
-            return
-        yield int(nxt)
-        mark = int(nxt)
-
-
-def merge_batches(spark: SparkSession, feed_rows: DataFrame, table_path: str, commits: int | None = None,
-                  buckets: int = 16, on_commit=None, stop_after: int | None = None) -> KeyedReadingsTable:
-    """Upsert delivery batches in ascending batch id into the keyed table.
-
-    Every batch is its own commit unless ``commits`` is given. Then batches
-    are applied in ``commits`` consecutive ranges; merging a range at once
-    gives the same table as merging its batches one by one, because a row
-    replaces the stored one exactly when it is later in the reading order.
-    The ids of merged batches are kept beside the table, so a rerun after a
-    stop takes up the rest, and a batch that arrives later under a lower id
-    is merged too. ``stop_after`` ends the run after that many commits (to
-    exercise restarts).
-    """
-    table = KeyedReadingsTable(spark, table_path, buckets)
-    keyed = feed_rows.where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
-    table.last_commit()
-    merged = f"{table.path}/_batches"
-    pending = keyed
-    if path_exists(spark, merged):
-        pending = keyed.join(
-            spark.read.schema("batch_id LONG").option("recursiveFileLookup", "true").parquet(merged), "batch_id", "left_anti")
-    done, lower = 0, None
-    uppers = _each_batch(pending, None) if commits is None else _batch_bounds(keyed, commits)
-    for upper in uppers:
-        rows = pending.where(F.col("batch_id") <= upper)
-        if lower is not None:
-            rows = rows.where(F.col("batch_id") > lower)
-        lower = upper
-        if rows.isEmpty():
-            continue
-        table.merge(rows, upper, on_commit)
-        # One folder a commit: a job that is reading earlier ones is not disturbed.
-        rows.select("batch_id").distinct().write.parquet(f"{merged}/{uuid.uuid4().hex}")
-        done += 1
-        if stop_after is not None and done >= stop_after:
-            break
-    return table
-
-
-def detect_zones(current: DataFrame, rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
-    """Incidents of whole zones from their current readings."""
-    seven = clean_measures(current.select(*schemas.READING_COLUMNS))
-    return detection.incidents(detection.classify(detection.with_residuals(seven, rules), rules))
-
-
-def incremental_detection(spark: SparkSession, feed_rows: DataFrame, out_dir: str, commits: int | None = None,
-                          buckets: int = 16, stop_after: int | None = None,
-                          rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
-    """Keep an incident table current while delivery batches are merged.
-
-    After each commit, the incidents of the zones that commit touched are
-    recomputed from their full current readings (a late or revised reading
-    can change, split, merge or remove incidents up to ``lookback`` days
-    later) and replace those zones' old incidents; other zones are not
-    recomputed. Returns the incident table after the last commit.
-    """
-    incidents_table = DerivedTable(spark, f"{out_dir}/incidents", schemas.INCIDENTS, buckets)
-    readings_table = KeyedReadingsTable(spark, f"{out_dir}/readings", buckets)
+    return ZoneTable(spark, f"{out_dir}/readings").refresh(feed_rows, history.reading_versions)
 
-    def rebuild(commit: int, touched: list[int], zones: DataFrame) -> None:
-        affected = readings_table.read_buckets(touched).join(zones, "zone_id", "left_semi")
-        fresh = detect_zones(affected, rules)
-        kept = incidents_table.read(touched).join(zones, "zone_id", "left_anti")
-        incidents_table.replace(kept.unionByName(fresh), commit, touched)
 
-    merge_batches(spark, feed_rows, f"{out_dir}/readings", commits, buckets, rebuild, stop_after)
-    return incidents_table.read()
+def track_incidents(spark: SparkSession, feed_rows: DataFrame, out_dir: str,
+                    rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
+    """Keep a table of the incidents after every delivery batch.
+
+    As ``merge_readings``: only zones with new deliveries are detected again.
+    """
+    return ZoneTable(spark, f"{out_dir}/incidents").refresh(feed_rows, lambda feed: history.incident_versions(feed, rules))

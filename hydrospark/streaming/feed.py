@@ -1,21 +1,17 @@
 """Streaming jobs over the readings feed and the CSV deliveries.
 
 The readings feed arrives as files of delivered rows. Each micro-batch is
-merged into a :class:`~hydrospark.plans.keyed_table.KeyedReadingsTable`, and
-derived tables are rebuilt for the zones the batch touched:
-
-* current readings: the keyed table itself;
-* network daily totals: per (bucket, date) partial sums, rebuilt for the
-  touched buckets, summed per date when read; a revision replaces its old
-  contribution because the partials are recomputed from current readings;
-* burst alerts: the burst days of the touched zones, recomputed from their
-  full current readings, so a revision can also withdraw an alert.
-
-The streaming checkpoint makes Spark replay an unfinished micro-batch after a
-restart; each commit records its epoch, and an epoch already recorded is
-skipped, so no row is lost or applied twice. Late rows are never dropped:
-there is no watermark, because the latest reading of a day may arrive weeks
-later and state lives in the keyed table, not in the stream's memory.
+merged into the stored current readings of the months it touches, and derived
+tables are computed again from those months:
+
+* network daily totals: a revision replaces its old contribution;
+* burst alerts: also of the month after, whose baselines reach back. A revision
+  can withdraw an alert.
+
+Spark replays an unfinished micro-batch after a restart. Every table knows the
+last one it holds and skips it, so no row is lost or applied twice. Late rows are
+never dropped: there is no watermark, because the latest reading of a day may
+arrive weeks later and state lives in files, not in the stream's memory.
 """
 
 from __future__ import annotations
@@ -29,17 +25,17 @@ from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
 from hydrospark.operators import detection
 from hydrospark.operators.feed import ingested_readings, kept_lines
-from hydrospark.plans.keyed_table import BUCKET, DerivedTable, KeyedReadingsTable, bucket_of
+from hydrospark.operators.readings import current_readings
+from hydrospark.operators.stats import network_daily_summary
+from hydrospark.streaming.month_table import MonthTable, months_of
 
-PARTIALS = T.StructType(
+TOTALS = T.StructType(
     [
-        T.StructField(BUCKET, T.IntegerType()),
         T.StructField("date", T.DateType()),
         T.StructField("n_zones", T.LongType()),
         T.StructField("n_mnf", T.LongType()),
-        T.StructField("sum_mnf", T.DoubleType()),
-        T.StructField("n_pressure", T.LongType()),
-        T.StructField("sum_pressure", T.DoubleType()),
+        T.StructField("total_mnf", T.DoubleType()),
+        T.StructField("mean_pressure", T.DoubleType()),
         T.StructField("alert_zones", T.LongType()),
     ]
 )
@@ -91,107 +87,73 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
-def _epoch_handler(table: KeyedReadingsTable, on_commit=None):
-    def handle(batch: DataFrame, epoch: int) -> None:
-        _, mark = table.last_commit()
-        if mark is not None and epoch <= mark:
-            return  # replay of an epoch already committed
-        table.merge(batch, epoch, on_commit)
+def _start(spark: SparkSession, source_dir: str, out_dir: str, derived: MonthTable | None, derive, months_on: int,
+           available_now: bool, files_per_trigger: int | None) -> StreamingQuery:
+    """Merge arriving rows into the current readings, then derive a table from the months that may have changed.
+
+    ``derive`` makes its rows from current readings; a change counts for its
+    own month and ``months_on`` after it, and its rows may look as far back.
+    """
+    out = out_dir.rstrip("/")
+    readings = _readings(spark, out)
 
-    return handle
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = batch.where("zone_id IS NOT NULL AND date IS NOT NULL").select(*schemas.FEED_COLUMNS)
+        months = months_of(rows)
+        readings.replace(epoch, months, lambda: current_readings(readings.read(months).unionByName(rows)))
+        if derived is not None:
+            changed = {m + k for m in months for k in range(months_on + 1)}
+            needed = changed | {m - months_on for m in changed}
+            derived.replace(epoch, changed, lambda: derive(clean_measures(readings.read(needed).select(*schemas.READING_COLUMNS))))
 
+    return _run(read_feed_stream(spark, source_dir, files_per_trigger), handle, f"{out}/_checkpoint", available_now)
 
-class ReadingsStream:
-    """Folders of one streaming job: the keyed readings table, derived tables
-    and the stream checkpoint, all under ``out_dir``."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, buckets: int = 16):
-        self.spark = spark
-        self.out_dir = out_dir.rstrip("/")
-        self.buckets = buckets
-        self.readings = KeyedReadingsTable(spark, f"{self.out_dir}/readings", buckets)
-        self.checkpoint = f"{self.out_dir}/_checkpoint"
+def _readings(spark: SparkSession, out_dir: str) -> MonthTable:
+    return MonthTable(spark, f"{out_dir.rstrip('/')}/readings", schemas.FEED)
 
 
-def stream_current_readings(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
-                            available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+def stream_current_readings(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
+                            files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the current reading per zone and day while feed files arrive."""
-    job = ReadingsStream(spark, out_dir, buckets)
-    return _run(read_feed_stream(spark, source_dir, files_per_trigger), _epoch_handler(job.readings), job.checkpoint,
-                available_now)
+    return _start(spark, source_dir, out_dir, None, None, 0, available_now, files_per_trigger)
 
 
-def current_readings_table(spark: SparkSession, out_dir: str, buckets: int = 16) -> DataFrame:
-    return ReadingsStream(spark, out_dir, buckets).readings.read()
+def current_readings_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _readings(spark, out_dir).read()
 
 
-def _partials(current: DataFrame, buckets: int) -> DataFrame:
-    seven = clean_measures(current.select(*schemas.READING_COLUMNS))
-    return seven.groupBy(bucket_of(F.col("zone_id"), buckets).alias(BUCKET), "date").agg(
-        F.count(F.lit(1)).alias("n_zones"),
-        F.count("mnf_ls").alias("n_mnf"),
-        F.sum("mnf_ls").alias("sum_mnf"),
-        F.count("pressure_m").alias("n_pressure"),
-        F.sum("pressure_m").alias("sum_pressure"),
-        F.sum(F.when(F.col("acoustic_alert") == 1, 1).otherwise(0)).cast("long").alias("alert_zones"),
-    )
+def _totals(spark: SparkSession, out_dir: str) -> MonthTable:
+    return MonthTable(spark, f"{out_dir.rstrip('/')}/daily_totals", TOTALS)
 
 
-def stream_network_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
-                                available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+def stream_network_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
+                                files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep network daily totals current while feed files arrive."""
-    job = ReadingsStream(spark, out_dir, buckets)
-    partials = DerivedTable(spark, f"{job.out_dir}/daily_partials", PARTIALS, buckets)
-
-    def rebuild(commit: int, touched: list[int], zones: DataFrame) -> None:
-        partials.replace(_partials(job.readings.read_buckets(touched), buckets), commit, touched)
-
-    return _run(read_feed_stream(spark, source_dir, files_per_trigger), _epoch_handler(job.readings, rebuild),
-                job.checkpoint, available_now)
-
-
-def network_daily_totals_table(spark: SparkSession, out_dir: str, buckets: int = 16) -> DataFrame:
-    """Daily totals from the stored partials: one row per date."""
-    partials = DerivedTable(spark, f"{out_dir.rstrip('/')}/daily_partials", PARTIALS, buckets).read()
-    per_day = partials.groupBy("date").agg(
-        F.sum("n_zones").alias("n_zones"),
-        F.sum("n_mnf").alias("n_mnf"),
-        F.sum("sum_mnf").alias("_sum_mnf"),
-        F.sum("n_pressure").alias("_n_p"),
-        F.sum("sum_pressure").alias("_sum_p"),
-        F.sum("alert_zones").alias("alert_zones"),
-    )
-    return per_day.select(
-        "date",
-        F.col("n_zones").cast("long"),
-        F.col("n_mnf").cast("long"),
-        F.when(F.col("n_mnf") > 0, F.col("_sum_mnf")).alias("total_mnf"),
-        F.when(F.col("_n_p") > 0, F.col("_sum_p") / F.col("_n_p")).alias("mean_pressure"),
-        F.col("alert_zones").cast("long"),
-    )
+    return _start(spark, source_dir, out_dir, _totals(spark, out_dir), network_daily_summary, 0, available_now, files_per_trigger)
+
+
+def network_daily_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Daily totals: one row per date."""
+    return _totals(spark, out_dir).read()
 
 
-def stream_burst_alerts(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
-                        rules: detection.Rules = detection.DEFAULT_RULES,
+def _alerts(spark: SparkSession, out_dir: str) -> MonthTable:
+    return MonthTable(spark, f"{out_dir.rstrip('/')}/burst_alerts", BURSTS)
+
+
+def stream_burst_alerts(spark: SparkSession, source_dir: str, out_dir: str, rules: detection.Rules = detection.DEFAULT_RULES,
                         available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep burst alerts current while feed files arrive, judged against each
     zone's trailing median baseline; revisions can raise or withdraw alerts."""
-    job = ReadingsStream(spark, out_dir, buckets)
-    alerts = DerivedTable(spark, f"{job.out_dir}/burst_alerts", BURSTS, buckets)
-
-    def rebuild(commit: int, touched: list[int], zones: DataFrame) -> None:
-        affected = job.readings.read_buckets(touched).join(zones, "zone_id", "left_semi")
-        seven = clean_measures(affected.select(*schemas.READING_COLUMNS))
-        fresh = detection.detect_bursts(detection.with_residuals(seven, rules), rules)
-        kept = alerts.read(touched).join(zones, "zone_id", "left_anti")
-        alerts.replace(kept.unionByName(fresh), commit, touched)
-
-    return _run(read_feed_stream(spark, source_dir, files_per_trigger), _epoch_handler(job.readings, rebuild),
-                job.checkpoint, available_now)
+    months_on = -(-rules.lookback // 28)  # no month is shorter
+    return _start(spark, source_dir, out_dir, _alerts(spark, out_dir),
+                  lambda days: detection.detect_bursts(detection.with_residuals(days, rules), rules), months_on,
+                  available_now, files_per_trigger)
 
 
-def burst_alerts_table(spark: SparkSession, out_dir: str, buckets: int = 16) -> DataFrame:
-    return DerivedTable(spark, f"{out_dir.rstrip('/')}/burst_alerts", BURSTS, buckets).read()
+def burst_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _alerts(spark, out_dir).read()
 
 
 def stream_feed_files(spark: SparkSession, lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:

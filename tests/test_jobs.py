@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
-from hydrospark.operators import detection, readings
+from hydrospark.operators import detection, history, readings
 from hydrospark.plans import catalog, jobs
-from hydrospark.plans.keyed_table import KeyedReadingsTable
+from hydrospark.plans.zone_table import ZoneTable
 from hydrospark.session import shared_dir
 from hydrospark.sources import tables
 
@@ -15,27 +15,41 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_merge_by_batch_resumes_after_a_stop(spark, small):
+def test_tables_hold_what_a_full_run_gave_after_any_batch(spark, small):
+    out = shared_dir(spark, "test_history")
     feed_rows = tables.read_feed(spark, small)
-    path = shared_dir(spark, "test_merge")
-    first = jobs.merge_batches(spark, feed_rows, path, commits=4, stop_after=2)
-    assert first.last_commit()[0] == 2
-    final = jobs.merge_batches(spark, feed_rows, path, commits=4)
-    assert final.last_commit()[0] == 4
-    assert same_rows(final.read(), catalog.current(spark, small))
-
-
-def test_incidents_equal_a_full_run_after_every_commit(spark, small):
-    out = shared_dir(spark, "test_incremental")
-    feed_rows = tables.read_feed(spark, small)
-    for commit in (1, 2, 3):
-        found = jobs.incremental_detection(spark, feed_rows, out, commits=3, stop_after=1)
-        last = KeyedReadingsTable(spark, out + "/readings").last_commit()
-        assert last[0] == commit
-        so_far = readings.cleaned_readings(feed_rows.where(F.col("batch_id") <= last[1]))
-        full = detection.incidents(detection.classify(detection.with_residuals(so_far)))
-        assert same_rows(found, full)
-    assert same_rows(found, catalog.incidents(spark, small))
+    batches = [r.batch_id for r in feed_rows.select("batch_id").distinct().orderBy("batch_id").collect()]
+    # The first run lacks some whole batches and a part of one; the second run takes up the rest.
+    late = F.col("batch_id").isin(batches[5::7]) | ((F.col("batch_id") == batches[90]) & (F.crc32("zone_id") % 2 == 0))
+    jobs.track_incidents(spark, feed_rows.where(~late), out)
+    incidents = jobs.track_incidents(spark, feed_rows, out)
+    rows = jobs.merge_readings(spark, feed_rows, out)
+    for batch in (batches[0], batches[len(batches) // 2], batches[-20], None):
+        so_far = feed_rows if batch is None else feed_rows.where(F.col("batch_id") <= batch)
+        full = detection.incidents(detection.classify(detection.with_residuals(readings.cleaned_readings(so_far))))
+        assert same_rows(history.as_of(incidents, batch), full)
+        assert same_rows(history.as_of(rows, batch), readings.current_readings(so_far))
+
+
+def test_refresh_computes_zones_with_new_deliveries_only(spark, monkeypatch):
+    computed = []
+
+    def compute(feed):
+        computed.append({r.zone_id for r in feed.collect()})
+        return feed.groupBy("zone_id").agg(F.count("*").alias("rows"))
+
+    def stopped(feed):
+        raise KeyboardInterrupt
+
+    table = ZoneTable(spark, shared_dir(spark, "test_zone_table"))
+    first, second = (spark.createDataFrame([(z,) for z in zones], "zone_id string") for zones in ("ABB", "ABBBC"))
+    table.refresh(first, compute)
+    with pytest.raises(KeyboardInterrupt):
+        table.refresh(second, stopped)
+    assert {tuple(r) for r in table.read().collect()} == {("A", 1), ("B", 2)}
+    for _ in range(2):
+        assert {tuple(r) for r in table.refresh(second, compute).collect()} == {("A", 1), ("B", 3), ("C", 1)}
+    assert computed == [{"A", "B"}, {"B", "C"}]
 
 
 def test_schedule_job_fails_on_negative_start(spark):
@@ -83,18 +97,15 @@ def test_scenario_job_rows(spark, small):
     assert same_rows(rows, catalog.scenario_readings(spark, small))
 
 
-def test_one_commit_per_batch(spark):
+def test_incident_that_returns_has_two_versions(spark):
     import datetime as dt
 
-    d, t = dt.date(2025, 1, 5), dt.datetime(2025, 1, 6, 4, 0)
-    rows = [
-        (d, "Z1", "n", "Small", 1.0, 50.0, 0, t, 10),
-        (d, "Z1", "n", "Small", 2.0, 50.0, 0, t + dt.timedelta(hours=1), 11),
-        (d, "Z2", "n", "Small", 3.0, 50.0, 0, t, 11),
-        (d, "Z1", "n", "Small", 9.0, 50.0, 0, t - dt.timedelta(hours=1), 12),
-    ]
-    feed_rows = spark.createDataFrame(rows, schemas.FEED)
-    table = jobs.merge_batches(spark, feed_rows, shared_dir(spark, "test_per_batch"))
-    assert table.last_commit() == (3, 12)
-    got = {r["zone_id"]: r["mnf_ls"] for r in table.read().collect()}
-    assert got == {"Z1": 2.0, "Z2": 3.0}
+    def row(day, flow, pressure, alert, batch):
+        return (dt.date(2025, 1, 1) + dt.timedelta(day), "Z", "n", "Small", flow, pressure, alert, dt.datetime(2025, 2, 1) + dt.timedelta(batch), batch)
+
+    # Made-up readings: a burst on day 10, taken back by batch 3 and delivered again by batch 7.
+    rows = [row(d, 5.0, 50.0, 0, 1) for d in range(10)] + [row(10, 9.0, 40.0, 1, 2), row(10, 5.0, 50.0, 0, 3), row(10, 5.0, 50.0, 0, 4), row(10, 9.0, 40.0, 1, 7)]
+    found = history.incident_versions(spark.createDataFrame(rows, schemas.FEED)).collect()
+    assert sorted((r.from_batch, r.to_batch) for r in found if r.to_batch) == [(2, 3)]
+    assert [(r.from_batch, r.anomaly_class) for r in found if r.to_batch is None] == [(7, "burst")]
+    assert history.incident_versions(spark.createDataFrame([], schemas.FEED)).count() == 0

@@ -6,8 +6,7 @@ from hydrospark.plans import catalog
 from hydrospark.plans.reference_sql import all_sql
 from tests.compare import diff, duckdb_frame
 
-# Batch merges are checked against a full run in test_jobs.py.
-SQL = {k: v for k, v in all_sql().items() if k not in ("readings_merge_by_batch", "incremental_detection")}
+SQL = all_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
