@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from operator import mul, truediv
@@ -32,6 +32,8 @@ IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript"
 AROUND = {"#page", "html", "body"}
 #: Elements that a later one of the same group ends, if no end tag did.
 SIBLINGS = ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
+#: Name under which the places of all open elements but inline ones are kept.
+_BLOCK = "#block"
 
 
 class PageTree(HTMLParser):
@@ -42,23 +44,32 @@ class PageTree(HTMLParser):
         self.tags, self.parents, self.names, self.chars, self.linked = ["#page"], [0], [""], [0], [0]
         self.blocks: list[tuple[int, list[str]]] = [(0, [])]
         self._open = [0]
+        self._places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
+        self._places[_BLOCK].append(0)
         self.feed(html)
-        if re.match("</?[a-zA-Z]", self.rawdata):  # the page breaks off inside a tag
+        if re.match("</?[a-zA-Z]|<[!?]", self.rawdata):  # the page breaks off inside a tag or comment
             self.rawdata = ""
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![CDATA[`` are comments in HTML, whatever they contain."""
+        return self.parse_bogus_comment(i, report)
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these tags; -1 if none is open."""
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=-1)
+
     def _end(self, tags: set[str], within: set[str] = frozenset()) -> None:
-        for at in range(len(self._open) - 1, 0, -1):
-            tag = self.tags[self._open[at]]
-            if tag in tags:
-                del self._open[at:]
-                break
-            if tag in within:
-                break
+        at = self._last(tags)
+        if at > self._last(within):
+            for node in reversed(self._open[at:]):
+                self._places[self.tags[node]].pop()
+                if self.tags[node] not in INLINE:
+                    self._places[_BLOCK].pop()
+            del self._open[at:]
 
     def _block(self) -> None:
-        at = next(node for node in reversed(self._open) if self.tags[node] not in INLINE)
-        self.blocks.append((at, []))
+        self.blocks.append((self._open[self._places[_BLOCK][-1]], []))
 
     def _end_head(self) -> None:
         self._end({"head"})
@@ -80,6 +91,9 @@ class PageTree(HTMLParser):
             self.names.append(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower())
             self.chars.append(0)
             self.linked.append(0)
+            self._places[tag].append(len(self._open))
+            if tag not in INLINE:
+                self._places[_BLOCK].append(len(self._open))
             self._open.append(len(self.tags) - 1)
         if tag not in INLINE:
             self._block()
@@ -92,13 +106,12 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.tags[self._open[-1]] == "head" and data.strip():
             self._end_head()
-        open_tags = {self.tags[node] for node in self._open}
-        if open_tags & HIDDEN:
+        if self._last(HIDDEN) >= 0:
             return
         node, parts = self.blocks[-1]
         parts.append(data)
         self.chars[node] += len(data)
-        self.linked[node] += len(data) * ("a" in open_tags)
+        self.linked[node] += len(data) * bool(self._places["a"])
 
     def features(self, node: int) -> list[str]:
         """What speaks for or against an element; inline ones are like the text around them."""

@@ -1,108 +1,156 @@
-"""Web archives as text files, and an audit that finds damage in a copy.
-
-Records are hashed, and so are ranges of them by their place in the file,
-each level of ranges from the one below, up to one root for each file. Two
-copies with equal roots are equal. Where roots differ, only the ranges that
-differ are looked into, down to the damaged records.
+"""Web archives, and an audit that finds damage in a copy.
+
+Records are hashed, and so are ranges of them in file order, each level of
+ranges from the one below, up to one root for each file. Two copies with equal
+roots are equal. Where roots differ, only the ranges that differ are looked
+into, down to the damaged records. A range begins at a record whose id has a
+suitable checksum, so a longer, missing or added record leaves all other ranges
+as they were.
 """
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+import io
+import re
+import zlib
+from collections.abc import Iterator
 from functools import reduce
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.llm.common import stage
 
-#: Bytes of the smallest ranges, and how many ranges make one of the next level.
-RANGE_BYTES, FAN_OUT = 1 << 16, 16
-_START = "WARC/1.0\r\n"
-_END = "\r\n\r\n"
+#: A range begins at about one record in so many, on each level from the records up.
+RANGE_RECORDS = (32, 1024, 32768)
+_START = b"WARC/1.0\r\n"
+_END = b"\r\n\r\n"
 
 
-def write_warc(pages: DataFrame, folder: str) -> None:
+def write_warc(pages: DataFrame, folder: str, date: str) -> None:
     """Write pages (``page_id``, ``url``, ``html``) as compressed WARC files.
 
-    Each partition becomes one file. A null page is an empty record.
+    Each partition becomes one file. ``date`` is the time of capture, such as
+    ``2025-01-31T12:00:00Z``. A null page is an empty record; one without
+    an id gets the checksum of its html as id.
     """
     html = F.coalesce("html", F.lit(""))
+    record_id = F.coalesce(F.concat(F.lit("page:"), F.col("page_id").cast("string")), F.concat(F.lit("sha256:"), F.sha2(html, 256)))
     pages.select(F.concat(
-        F.lit(f"{_START}WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
-        F.octet_length(html), F.lit(_END), html,
-    ).alias("value")).write.option("lineSep", _END).option("compression", "gzip").text(folder)
+        F.lit(f"{_START.decode()}WARC-Type: resource\r\nWARC-Record-ID: <urn:"), record_id,
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
+        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html), F.lit(_END.decode()), html,
+    ).alias("value")).write.option("lineSep", _END.decode()).option("compression", "gzip").text(folder)
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the WARC files in a folder, in the order of each file.
+def records_of(file: BinaryIO) -> Iterator[tuple[int, bytes, bytes]]:
+    """Offset, header and content of each record of an unpacked archive.
 
-    Returns ``file`` (its part number, equal in all copies), ``offset``
-    (bytes before the record, unpacked), ``bytes``, ``digest``, ``page_id``,
-    ``url`` and ``record``. Files are read as text cut at the start of records, so large
-    files never have to fit into memory.
+    Content is as long as its header says; if no record follows there, it goes
+    on to the next line that begins one. What can't be unpacked is left out.
+    """
+    try:
+        offset, line = 0, file.readline()
+        while line:
+            header = line
+            while (line := file.readline()) not in (b"\r\n", b""):
+                header += line
+            length = re.search(rb"(?im)^Content-Length:\s*(\d+)", header)
+            content = file.read(int(length[1])) if length else b""
+            rest = b""
+            while (line := file.readline()) and line != _START:
+                rest += line
+            yield offset, header, content + rest.removesuffix(_END)
+            offset += len(header) + 2 + len(content) + len(rest)
+    except (EOFError, OSError, zlib.error):
+        return
+
+
+def _scan(with_content: bool):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, packed in zip(batch.file, batch.content):
+                source = io.BytesIO(packed)
+                ranges, rows, size = [""] * len(RANGE_RECORDS), [], 0
+                for offset, header, content in records_of(gzip.GzipFile(fileobj=source) if packed[:2] == b"\x1f\x8b" else source):
+                    record_id, url = (m[1].decode("utf-8", "replace") if (m := re.search(rb"(?im)^%s:\s*(.*?)\s*$" % field, header)) else None
+                                      for field in (b"WARC-Record-ID", b"WARC-Target-URI"))
+                    digest = hashlib.sha256(header + content).hexdigest()
+                    record_id = record_id or digest
+                    checksum = zlib.crc32(record_id.encode())
+                    ranges = [record_id if checksum % n == 0 else old for n, old in zip(RANGE_RECORDS, ranges)]
+                    rows.append((name, offset, digest, record_id, url, ranges, content if with_content else None))
+                    size += len(content) if with_content else 200
+                    if size > 1 << 24:
+                        yield pd.DataFrame(rows, columns=_COLUMNS)
+                        rows, size = [], 0
+                yield pd.DataFrame(rows, columns=_COLUMNS)
+    return run
+
+
+_COLUMNS = ["file", "offset", "digest", "record_id", "url", "ranges", "content"]
+
+
+def read_warc(spark: SparkSession, folder: str, with_content: bool = False) -> DataFrame:
+    """Records of the WARC files in a folder.
+
+    Returns ``file`` (its name, without what Spark adds to tell runs apart),
+    ``offset`` (bytes before the record, unpacked), ``digest``, ``record_id``, ``url``,
+    (its digest, if it has none), the ``ranges`` it lies in and, if asked for, its ``content`` in bytes. A task
+    holds one packed file and a few of its records.
     """
-    text = spark.read.option("lineSep", _END + _START).text(folder)
-    lines = text.select(
-        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
-        F.regexp_replace("value", f"^{_START}|{_END}\\z", "").alias("record"))
-    before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    # All that an audit needs is taken before the sort, so whole records are only sorted if asked for.
-    return lines.select(
-        "file", "at", (F.octet_length("record") + len(_END + _START)).alias("bytes"),
-        F.sha2(F.col("record").cast("binary"), 256).alias("digest"),
-        F.regexp_extract("record", "WARC-Record-ID: <urn:page:([^>]*)>", 1).try_cast("long").alias("page_id"),
-        F.regexp_extract("record", "WARC-Target-URI: ([^\r]*)", 1).alias("url"), "record",
-    ).withColumn("offset", F.coalesce(F.sum("bytes").over(before), F.lit(0))).drop("at")
-
-
-def _joined(order: str, digest: str) -> Column:
-    """Digest of the digests of a range, in their order."""
-    parts = F.array_sort(F.collect_list(F.struct(order, digest)))
-    return F.sha2(F.array_join(F.transform(parts, lambda x: F.concat_ws(":", x[order], x[digest])), " "), 256)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(folder)
+    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    return files.select(name.alias("file"), "content").mapInPandas(
+        _scan(with_content), "file string, offset long, digest string, record_id string, url string, ranges array<string>, content binary")
+
+
+def _joined(order: str) -> Column:
+    """Digest of the digests of a range, in order."""
+    parts = F.array_sort(F.collect_list(F.struct(order, "digest")))
+    return F.sha2(F.array_join(F.transform(parts, lambda x: x.digest), " "), 256)
 
 
 def hash_ranges(records: DataFrame) -> DataFrame:
-    """Hash tree of each file: ``file``, ``level``, ``range``, ``digest``.
+    """Hash tree of each file: ``level``, ``file``, ``path`` and ``digest``.
 
-    Level 0 holds the records, each at its offset. ``records`` has ``file``,
-    ``offset`` and ``digest``.
+    A path names a node by the ranges around it, from the widest on. Level 0
+    holds the records, by their id; records that share one are hashed together.
     """
-    leaves = (records.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES))
-              .groupBy("file", "range").agg(_joined("offset", "digest").alias("digest")))
-    levels = [records.select("file", F.lit(0).alias("level"), F.col("offset").alias("range"), "digest"),
-              stage(leaves.select("file", F.lit(1).alias("level"), "range", "digest"), "ranges")]
-    last = levels[-1].agg(F.max("range")).first()[0] or 0
-    while last:
-        last //= FAN_OUT
-        above = F.floor(F.col("range") / FAN_OUT)
-        levels.append(levels[-1].withColumn("above", above).groupBy("file", F.col("above"))
-                      .agg(_joined("range", "digest").alias("digest"))
-                      .select("file", F.lit(len(levels)).alias("level"), F.col("above").alias("range"), "digest"))
-    return reduce(DataFrame.union, levels)
+    top = len(RANGE_RECORDS)
+    path = F.concat(F.reverse("ranges"), F.array("record_id"))
+    levels = [records.select("file", path.alias("path"), "digest", "offset")]
+    for level in range(top + 1):
+        levels.append(stage(levels[-1].groupBy("file", F.slice("path", 1, top - level).alias("path"))
+                            .agg(_joined("offset").alias("digest"), F.min("offset").alias("offset")), "ranges"))
+    return reduce(DataFrame.union, (rows.select(F.lit(i).alias("level"), "file", "path", "digest", "offset") for i, rows in enumerate(levels)))
 
 
 def damaged_records(first: DataFrame, second: DataFrame) -> DataFrame:
     """Records in which two copies of an archive differ.
 
-    Both are results of ``read_warc``. Returns ``file``, ``offset``,
-    ``page_id`` and a digest from each copy, null where a copy has no record
-    at that place. A record of another length moves all later ones of its
-    file, which then differ too. Equal or empty copies give no row.
+    Both are results of ``read_warc``. Returns ``file``, ``record_id``, ``offset`` in
+    the first copy (or the second, where the first lacks the record) and the
+    digest in each copy, null where a copy has no such record. Records of a
+    file that share an id give one row, with all their digests. Equal or empty
+    copies give no row.
     """
-    copies = [stage(x.select("file", "offset", "page_id", "digest"), "records") for x in (first, second)]
-    trees = [hash_ranges(copy) for copy in copies]
-    top = max(tree.agg(F.max("level")).first()[0] or 0 for tree in trees)
+    trees = [hash_ranges(stage(x.drop("content", "url"), "records")) for x in (first, second)]
     differing = None
-    for level in range(top, -1, -1):
-        a, b = (tree.where(F.col("level") == level).select("file", "range", F.col("digest").alias(name))
-                for tree, name in zip(trees, ("first_digest", "second_digest")))
+    for level in range(len(RANGE_RECORDS) + 1, -1, -1):
+        nodes = [tree.where(F.col("level") == level) for tree in trees]
         if differing is not None:
-            above = F.floor(F.col("range") / (RANGE_BYTES if level == 0 else FAN_OUT)).alias("above")
-            wanted = differing.select("file", F.col("range").alias("above"))
-            a, b = (x.withColumn("above", above).join(wanted, ["file", "above"], "left_semi").drop("above") for x in (a, b))
-        differing = stage(a.join(b, ["file", "range"], "full").where(~F.col("first_digest").eqNullSafe(F.col("second_digest"))), "differing")
-    names = copies[0].union(copies[1]).select("file", F.col("offset").alias("range"), "page_id")
-    return (differing.join(names, ["file", "range"]).groupBy("file", F.col("range").alias("offset"), "first_digest", "second_digest")
-            .agg(F.min("page_id").alias("page_id")))
+            wanted = differing.select("file", F.col("path").alias("above"))
+            nodes = [x.withColumn("above", F.slice("path", 1, F.size("path") - 1)).join(wanted, ["file", "above"], "left_semi") for x in nodes]
+        if level == 0:  # where a range begins at another record now, the others in it have only moved
+            nodes = [x.groupBy("file", F.slice("path", -1, 1).alias("path")).agg(
+                F.array_join(F.sort_array(F.collect_list("digest")), " ").alias("digest"), F.min("offset").alias("offset")) for x in nodes]
+        a, b = (x.select("file", "path", F.col("digest").alias(f"{name}_digest"), F.col("offset").alias(name))
+                for x, name in zip(nodes, ("first", "second")))
+        differing = stage(a.join(b, ["file", "path"], "full").where("NOT first_digest <=> second_digest"), "differing")
+    return differing.select("file", F.coalesce("first", "second").alias("offset"), F.col("path")[0].alias("record_id"),
+                            "first_digest", "second_digest")

@@ -112,16 +112,66 @@ def test_head_without_end_tag_hides_no_text(spark, start):
         assert main_text(head + start + article, model) == "Title\nText."
 
 
-def test_damage_is_found_where_it_is(spark):
-    pages = spark.range(0, 3000, 1, 3).select(
-        F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"),
-        F.when(F.col("id") % 50 != 0, F.repeat(F.sha2(F.col("id").cast("string"), 256), 8)).alias("html"))
-    hurt = F.when(F.col("page_id").isin(7, 2999), F.overlay("html", F.lit("?"), F.lit(99), F.lit(1))).otherwise(F.col("html"))
+@pytest.mark.parametrize("broken", ["<![ x]>", "<![foo[x]]>", "<![CDATA[x]]>", "<!x", "<!DOCTYPE [<!x]>", "<?x>", "</>", "<!--x-->"])
+def test_malformed_markup_hides_no_text(spark, broken):
+    model = fit_content_model(labelled_pages(spark))
+    assert main_text(f"<article>{broken if ">" in broken else ""}<p>Before.</p><p>After.</p></article>{broken}", model) == "Before.\nAfter."
+
+
+def test_random_markup_ends_no_job(spark):
+    import random
+    pick = random.Random(1)
+    parts = ["<", ">", "!", "[", "]", "-", "--", "/", "p", "b", " ", "&", "#", ";", "x=", '"', "'", "<![", "<!", "</", "<?", "CDATA[", "<script>", "<table>", "<td>"]
+    model = fit_content_model(labelled_pages(spark))
+    for _ in range(3000):
+        main_text("".join(pick.choice(parts) for _ in range(pick.randrange(1, 30))), model)
+
+
+def test_unclosed_tags_take_linear_time(spark):
+    import time
+    model = fit_content_model(labelled_pages(spark))
+    start = time.perf_counter()
+    assert len(main_text("<article><p>" + "<b>x" * 100_000, model)) == 100_000
+    main_text("<article><table>" + "<td><b><div>x" * 30_000, model)
+    assert time.perf_counter() - start < 60  # hours, if each tag looked at all open ones
+
+
+def archives(spark, first, second):
     copies = []
-    for rows in (pages, pages.withColumn("html", hurt), pages.limit(0)):
+    for rows in (first, second):
         folder = shared_dir(spark, "archive")
-        write_warc(rows, folder)
-        copies.append(read_warc(spark, folder))
-    assert copies[0].count() == 3000 and copies[0].where("page_id IS NULL").isEmpty()
-    assert sorted(r.page_id for r in damaged_records(copies[0], copies[1]).collect()) == [7, 2999]
-    assert damaged_records(copies[0], copies[0]).isEmpty() and damaged_records(copies[2], copies[2]).isEmpty()
+        write_warc(rows, folder, "2025-01-31T12:00:00Z")
+        copies.append((folder, read_warc(spark, folder)))
+    return copies
+
+
+def test_each_damaged_record_gives_one_row(spark):
+    marker = "a\r\n\r\nWARC/1.0\r\nWARC-Record-ID: <x>\r\n\r\nb"  # a page about archives
+    pages = spark.range(0, 3000, 1, 3).select(
+        F.when(F.col("id") != 5, F.col("id")).alias("page_id"), F.lit(None).cast("string").alias("url"),
+        F.when(F.col("id") == 8, marker).when(F.col("id") % 50 != 0, F.repeat(F.sha2(F.col("id").cast("string"), 256), 8)).alias("html"))
+    page = F.col("page_id")
+    hurt = F.when(page == 7, F.overlay("html", F.lit("?"), F.lit(99), F.lit(1))).when(page == 1501, F.concat("html", F.lit("?"))).otherwise(F.col("html"))
+    missing = {r.id for r in spark.range(3000).where(F.crc32(F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(">"))) % 32 == 0).limit(3).collect()}
+    changed = pages.where(~F.coalesce(page.isin(missing | {2999}), F.lit(False))).withColumn("html", hurt)
+    (_, whole), (_, damaged) = archives(spark, pages, changed)
+    assert whole.count() == 3000 and whole.where("record_id LIKE '<urn:page:8>'").count() == 1
+    expected = {f"<urn:page:{i}>" for i in missing | {7, 1501, 2999}}  # some of the missing ones began a range
+    assert len(expected) == 6
+    for first, second, lost in ((whole, damaged, "second_digest"), (damaged, whole, "first_digest")):
+        found = damaged_records(first, second).collect()
+        assert {r.record_id for r in found} == expected and len(found) == 6
+        assert {r.record_id for r in found if r[lost] is None} == {f"<urn:page:{i}>" for i in missing | {2999}}
+    assert damaged_records(whole, whole).count() == 0
+    empty = archives(spark, pages.limit(0), pages.limit(0))[0][1]
+    assert damaged_records(empty, empty).count() == 0 and damaged_records(whole, empty).count() == 3000
+
+
+def test_one_changed_byte_that_is_no_text_is_found(spark, tmp_path):
+    record = b"WARC/1.0\r\nWARC-Record-ID: <%d>\r\nContent-Length: 4\r\n\r\ncaf%c\r\n\r\n"
+    for name, last in (("a", 0xE9), ("b", 0xE8)):  # Latin-1 letters; neither is UTF-8
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "crawl-1.warc").write_bytes(record % (1, 0xE9) + record % (2, last))
+    first, second = (read_warc(spark, str(tmp_path / name), with_content=True) for name in "ab")
+    assert [(r.file, r.offset, bytes(r.content)) for r in first.orderBy("offset").collect()] == [("crawl-1.warc", 0, b"caf\xe9"), ("crawl-1.warc", 60, b"caf\xe9")]
+    assert [r.record_id for r in damaged_records(first, second).collect()] == ["<2>"]
