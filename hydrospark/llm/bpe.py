@@ -17,17 +17,20 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text that a worker cuts into words at once.
-TEXT_AT_ONCE = 2_000_000
-#: Most word encodings that a worker keeps.
-KEPT_WORDS = 1_000_000
+TEXT_AT_ONCE = 1_000_000
+#: Word encodings that a worker collects before it drops those not used since as many were new.
+KEPT_WORDS = 200_000
 #: Above this number of bytes, a word is merged alone.
 LONG_WORD = 64
 #: Signs that make a word of their own after letters.
 SIGNS = tuple(".,;:!?)")
+#: Rows that are decoded together.
+ROWS_AT_ONCE = 500
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -53,7 +56,7 @@ class Vocabulary:
             spec = json.load(file)
         self.ids: dict[str, int] = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        size = 1 + max([*self.ids.values(), *(t["id"] for t in spec["added_tokens"])])
+        size = 1 + max(self.ids.values())
         self.rank = np.full(size, -1)  # place of the merge that makes a token; -1 for single bytes
         self.left, self.right = np.zeros((2, size), np.int64)
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
@@ -66,14 +69,7 @@ class Vocabulary:
         self._pairs = pairs[order]
         self._pair_ranks, self._pair_made = np.array(list(self.merges.values()))[order].T
 
-        symbols = byte_symbols()
-        self._symbols = {b: c for c, b in symbols.items()}
-        self.bytes = [b""] * size
-        for token, i in self.ids.items():
-            self.bytes[i] = bytes(symbols[c] for c in token)
-        for token in spec["added_tokens"]:
-            self.bytes[token["id"]] = token["content"].encode()
-
+        self._symbols = {b: c for c, b in byte_symbols().items()}
         self._tokens = ahocorasick.Automaton()
         made = np.flatnonzero(self.rank >= 0)
         lost = set(made[self.would_merge(self.left[made], self.right[made], self.rank[made])].tolist())
@@ -81,7 +77,8 @@ class Vocabulary:
             if i not in lost:
                 self._tokens.add_word(token, i)
         self._tokens.make_automaton()
-        self.words: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of the merge of each pair and the token it makes."""
@@ -210,18 +207,16 @@ class Vocabulary:
         other spaces, and each different chunk is encoded once.
         """
         chunks = [re.split(r"(?<=\S)(?= )", t) if re.search(r"\s ", t) else _spaced(t) for t in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        new = list(set().union(*chunks) - self.words.keys())
+        if len(self._words) > KEPT_WORDS:
+            self._words, self._older = {}, self._words
+        new = set().union(*chunks) - self._words.keys()
+        self._words.update((chunk, self._older[chunk]) for chunk in new & self._older.keys())
+        new = list(new - self._older.keys())
         parts = [self._words_of(chunk) for chunk in new]
         known = list(set().union(*parts))
         ids = {w: array("i", i).tobytes() for w, i in zip(known, self.encode_words(known))}
-        self.words.update((chunk, b"".join([ids[w] for w in words])) for chunk, words in zip(new, parts))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, c)), np.int32) for c in chunks]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        self._words.update((chunk, b"".join([ids[w] for w in words])) for chunk, words in zip(new, parts))
+        return [np.frombuffer(b"".join(map(self._words.__getitem__, c)), np.int32) for c in chunks]
 
 
 def _spaced(text: str) -> list[str]:
@@ -229,6 +224,22 @@ def _spaced(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
+@cache
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of each token id of a vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    symbols = byte_symbols()
+    tokens = {i: bytes(symbols[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def decode(ids: Iterable[int], tokens: list[bytes]) -> str:
+    """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 @cache
 def vocabulary(path: str) -> Vocabulary:
     """One vocabulary for all tasks of a worker."""
@@ -270,12 +281,15 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``text``, decoded from ``ids``; null ids give an empty text. Other columns are kept."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = vocabulary(tokenizer)
+    """Replace ``ids`` by ``text``, decoded from them; null ids give an empty text. Other columns are kept."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = token_bytes(tokenizer)
         for batch in batches:
-            yield batch.assign(text=[known.decode([] if ids is None else ids.tolist()) for ids in batch["ids"]])
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = [decode(ids.values.to_numpy().tolist() if ids.is_valid else (), tokens) for ids in part["ids"]]
+                yield part.drop_columns(["ids"]).append_column("text", pa.array(texts, pa.string()))
 
     kept = encoded.drop("text")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(run, f"{fields}, text string")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "ids"]
+    return kept.mapInArrow(run, ", ".join([*fields, "text string"]))

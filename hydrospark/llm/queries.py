@@ -54,11 +54,10 @@ def tokenizer_path() -> str:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), path), path)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), path).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
+    return decode_ids(encoded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from hydrospark.llm.bpe import Vocabulary, decode_ids, encode_texts
+from hydrospark.llm.bpe import Vocabulary, decode, decode_ids, encode_texts, token_bytes
 from hydrospark.llm.repeats import find_runs, repeated_runs
 from hydrospark.llm.spelling import near_words, one_edit_apart, spelling_variants, word_counts
 from tests.llm.conftest import ODD
@@ -31,9 +31,10 @@ def test_token_ids_are_those_of_the_tokenizer():
     known, tokenizer = Vocabulary(f"{FOLDER}/byte_bpe_50k.json"), reference_tokenizer()
     ids = [i.tolist() for i in known.encode(texts)]
     assert ids == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [known.decode(i) for i in ids] == texts
+    tokens = token_bytes(f"{FOLDER}/byte_bpe_50k.json")
+    assert [decode(i, tokens) for i in ids] == texts
     broken = [[pick.randrange(50257) for _ in range(4)] for _ in range(2000)]
-    assert [known.decode(i) for i in broken] == [tokenizer.decode(i, skip_special_tokens=False) for i in broken]
+    assert [decode(i, tokens) for i in broken] == [tokenizer.decode(i, skip_special_tokens=False) for i in broken]
 
 
 @needs_vocabulary
