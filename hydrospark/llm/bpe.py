@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 #: Characters of text that a worker cuts into words at once.
 TEXT_AT_ONCE = 1_000_000
 #: Word encodings that a worker collects before it drops those not used since as many were new.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 300_000
 #: Above this number of bytes, a word is merged alone.
 LONG_WORD = 64
 #: Signs that make a word of their own after letters.
@@ -173,7 +174,7 @@ class Vocabulary:
         if not words:
             return []
         ends = np.cumsum([len(w) + 1 for w in words])
-        found = np.array(list(self._tokens.iter_long(" ".join(words))), np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(self._tokens.iter_long(" ".join(words))), np.int64).reshape(-1, 2)
         word, ids = np.searchsorted(ends, found[:, 0], "right"), found[:, 1]
         inside = np.flatnonzero(word[1:] == word[:-1])
         pairs, places = np.unique(ids[inside] << 32 | ids[inside + 1], return_inverse=True)
@@ -183,7 +184,7 @@ class Vocabulary:
         out = [tokens[a:b] for a, b in zip(bounds, bounds[1:])]
         failed = np.unique(word[inside[wrong]]).tolist()
         short = [k for k in failed if len(words[k]) <= LONG_WORD]
-        for k, tokens in zip(short, self.merged([words[k] for k in short])):
+        for k, tokens in zip(short, self.merged([words[k] for k in short]) if short else ()):
             out[k] = tokens
         for k in failed:
             if len(words[k]) > LONG_WORD:
