@@ -510,3 +510,10 @@ def detector_tuning_job(spark: SparkSession, d: str) -> DataFrame:
 
     return jobs.run_detector_tuning(spark, tables.table_path(d, "zone_readings"), tables.table_path(d, "anomaly_schedule"),
                                     shared_dir(spark, "detector_tuning_job"))
+
+
+def flow_level_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_flow_levels(spark, tables.table_path(d, "zone_readings"), shared_dir(spark, "flow_level_job"))

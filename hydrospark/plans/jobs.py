@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
-from hydrospark.operators import detection, events, feed, flow, history, network, profiles, quality, readings, tuning
+from hydrospark.operators import detection, events, feed, flow, history, levels, network, profiles, quality, readings, tuning
 from hydrospark.operators.report import incident_sentences
 from hydrospark.plans.zone_table import ZoneTable
 from hydrospark.sources import csvio
@@ -151,6 +151,12 @@ def run_pressure_origin(spark: SparkSession, feed_path: str, links_path: str, ou
     return _write(network.traced_drops(_feed_residuals(spark, feed_path), links), f"{out_dir}/drops")
 
 
+def run_flow_levels(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
+    """Write the lasting levels of each zone's night flow, as table ``levels``."""
+    cleaned = readings.cleaned_readings(spark.read.schema(schemas.FEED).parquet(feed_path))
+    return _write(levels.flow_levels(cleaned), f"{out_dir}/levels")
+
+
 def run_detector_tuning(spark: SparkSession, feed_path: str, schedule_path: str, out_dir: str, tune_before: str = "2025-03-01",
                         start: str = DEFAULT_START, days: int = DEFAULT_DAYS) -> DataFrame:
     """Score the detector's thresholds on logged events and write them, the
