@@ -517,3 +517,11 @@ def flow_level_job(spark: SparkSession, d: str) -> DataFrame:
     from hydrospark.session import shared_dir
 
     return jobs.run_flow_levels(spark, tables.table_path(d, "zone_readings"), shared_dir(spark, "flow_level_job"))
+
+
+def report_facts_job(spark: SparkSession, d: str) -> DataFrame:
+    from hydrospark.plans import jobs
+    from hydrospark.session import shared_dir
+
+    return jobs.run_report_facts(spark, *(tables.table_path(d, t) for t in ("zone_readings", "dma_zones", "zone_links")),
+                                 shared_dir(spark, "report_facts_job"))

@@ -8,6 +8,7 @@
     python -m hydrospark.plans.cli locate --readings R --links K --out O
     python -m hydrospark.plans.cli trace --readings R --links K --out O
     python -m hydrospark.plans.cli levels --readings R --out O
+    python -m hydrospark.plans.cli facts --readings R --zones Z --links K --out O
     python -m hydrospark.plans.cli schedule --schedule S --zones Z --out O
     python -m hydrospark.plans.cli feed --lines L --out O          (L: parquet lines or a folder of CSV files)
     python -m hydrospark.plans.cli merge --readings R --out O [--batch B]     (what held after batch B)
@@ -70,6 +71,11 @@ def _levels(spark, a) -> None:
     print(f"flow levels: {n:,} in {a.out}/levels")
 
 
+def _facts(spark, a) -> None:
+    n = jobs.run_report_facts(spark, a.readings, a.zones, a.links, a.out).count()
+    print(f"incidents with their facts: {n:,} in {a.out}/facts")
+
+
 def _trace(spark, a) -> None:
     n = jobs.run_pressure_origin(spark, a.readings, a.links, a.out).count()
     print(f"traced pressure drops: {n:,} in {a.out}/drops")
@@ -119,7 +125,8 @@ def main(argv: list[str] | None = None) -> None:
             q.add_argument("--tuned", help="output folder of a tune run whose thresholds to use")
         q.set_defaults(run=fn)
     for name, inputs, fn in (("tune", ("readings", "schedule"), _tune), ("night-flow", ("logs", "readings"), _night_flow),
-                             ("locate", ("readings", "links"), _locate), ("trace", ("readings", "links"), _trace), ("levels", ("readings",), _levels)):
+                             ("locate", ("readings", "links"), _locate), ("trace", ("readings", "links"), _trace), ("levels", ("readings",), _levels),
+                             ("facts", ("readings", "zones", "links"), _facts)):
         q = sub.add_parser(name)
         for option in (*inputs, "out"):
             q.add_argument(f"--{option}", required=True)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures
 from hydrospark.operators import detection, events, feed, flow, history, levels, network, profiles, quality, readings, tuning
-from hydrospark.operators.report import incident_sentences
+from hydrospark.operators.report import incident_facts, incident_sentences
 from hydrospark.plans.zone_table import ZoneTable
+from hydrospark.session import staged
 from hydrospark.sources import csvio
 
 DEFAULT_START = events.DEFAULT_START
@@ -151,6 +152,16 @@ def run_pressure_origin(spark: SparkSession, feed_path: str, links_path: str, ou
     return _write(network.traced_drops(_feed_residuals(spark, feed_path), links), f"{out_dir}/drops")
 
 
+def run_report_facts(spark: SparkSession, feed_path: str, zones_path: str, links_path: str, out_dir: str) -> DataFrame:
+    """Write the facts for a report on each incident as one JSON document a line, under ``facts``."""
+    residuals = staged(_feed_residuals(spark, feed_path), "residuals")
+    found = staged(detection.incidents(detection.classify(residuals)), "incidents")
+    facts = incident_facts(found, residuals, spark.read.schema(schemas.ZONES).parquet(zones_path),
+                           spark.read.schema(schemas.ZONE_LINKS).parquet(links_path))
+    facts.write.mode("overwrite").json(f"{out_dir}/facts")
+    return spark.read.schema(facts.schema).json(f"{out_dir}/facts")
+
+
 def run_flow_levels(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
     """Write the lasting levels of each zone's night flow, as table ``levels``."""
     cleaned = readings.cleaned_readings(spark.read.schema(schemas.FEED).parquet(feed_path))

@@ -7,8 +7,9 @@ import pytest
 
 from hydrospark import schemas
 from hydrospark.operators import detection, network, tuning
-from hydrospark.plans import jobs
+from hydrospark.plans import catalog, jobs
 from hydrospark.session import shared_dir
+from hydrospark.sources.tables import read_table
 
 DAY0 = date(2025, 1, 1)
 RESIDUALS = "zone_id string, date date, mnf_ls double, pressure_m double, acoustic_alert int, d_mnf double, d_pressure double"
@@ -80,6 +81,28 @@ def test_tuned_thresholds_serve_a_detection_run(spark, medium):
     assert rules.leak_min_days == best["leak"].min_days and rules.lookback == detection.Rules().lookback
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_report_facts_are_those_of_a_plain_search(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    found = {(r.zone_id, r.first_date): r for r in catalog.report_facts_job(spark, tables_dir).collect()}
+    incidents = catalog.incidents(spark, tables_dir).collect()
+    names = {r.zone_id: (r.zone_name, r.zone_size) for r in catalog.zone_dimension(spark, tables_dir).collect()}
+    near = {(r.zone_id, r.neighbour) for r in network.neighbours(read_table(spark, tables_dir, "zone_links")).collect()}
+    days = {}
+    for r in catalog.baseline_residuals(spark, tables_dir).collect():
+        days.setdefault(r.zone_id, []).append(tuple(r)[1:])
+    assert len(found) == len(incidents) > 0 and any(r.nearby for r in found.values())
+    for i in incidents:
+        r = found[i.zone_id, i.first_date]
+        assert (r.anomaly_class, r.last_date, r.peak_d_mnf, r.min_d_pressure) == (i.anomaly_class, i.last_date, i.peak_d_mnf, i.min_d_pressure)
+        assert (r.zone_name, r.zone_size) == names.get(i.zone_id, (None, None))
+        assert [tuple(d) for d in r.days] == sorted(d for d in days[i.zone_id] if i.first_date - timedelta(14) <= d[0] <= i.last_date)
+        own = sorted((o.first_date, o.anomaly_class, o.last_date) for o in incidents if o.zone_id == i.zone_id and o.last_date < i.first_date)
+        assert [(e.first_date, e.anomaly_class, e.last_date) for e in r.earlier] == own
+        others = [(o.zone_id, o.first_date) for o in incidents if (i.zone_id, o.zone_id) in near and o.first_date <= i.last_date and o.last_date >= i.first_date]
+        assert [(n.zone_id, n.first_date) for n in r.nearby] == sorted(others)
+
+
 def test_no_events_choose_nothing(spark):
     days = low(spark, [("A", 0, -1.0, 0)]).selectExpr("*", "'none' AS truth")
     scores = tuning.threshold_scores(days, "2025-03-01")
