@@ -86,30 +86,53 @@ def _share(part: Column, whole: Column, most: float) -> Column:
     return part > whole * most
 
 
-#: What clean prose keeps to in any language that puts space between words.
+#: Letters of scripts that put no space between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _odd_word_length(text: Column) -> Column:
+    """Whether words are shorter than two characters or longer than 15 on average; the latter not in unspaced scripts."""
+    mean = F.try_divide(word_chars(text), n_words(text))
+    spaced = 2 * F.regexp_count(text, F.lit(UNSPACED)) < word_chars(text)
+    return let(mean, lambda m: F.coalesce((m < 2) | ((m > 15) & spaced), F.lit(True)))
+
+
+#: What clean prose keeps to in any language.
 RULES = (
     Rule("too_few_words", lambda t: n_words(t) < 20),
     Rule("repeated_words", lambda t: let(t, lambda x: 100 * n_repeated_words(x) > 30 * n_words(x))),
     Rule("symbols", lambda t: _share(n_symbols(t), word_chars(t), 0.1)),
-    Rule("word_length", lambda t: let(F.try_divide(word_chars(t), n_words(t)), lambda mean: F.coalesce((mean < 2) | (mean > 15), F.lit(True)))),
+    Rule("word_length", lambda t: let(t, _odd_word_length)),
     Rule("duplicate_lines", lambda t: _share(n_duplicate_lines(t), F.size(F.split(t, "\n")), 0.3)),
     Rule("capitals", lambda t: _share(F.regexp_count(t, F.lit(r"\p{Lu}")), word_chars(t), 0.5)),
 )
 
 
+def _seconds(texts: DataFrame, value: Column, runs: int = 3) -> tuple[float, int]:
+    """Least time of a few passes over the texts after one to warm up, and how many of ``value`` are true."""
+    times = []
+    for _ in range(runs + 1):
+        began = time.monotonic()
+        true = texts.agg(F.count_if(value)).first()[0]
+        times.append(time.monotonic() - began)
+    return min(times[1:]), true
+
+
 def ordered_rules(texts: DataFrame, rules: tuple[Rule, ...] = RULES, sample: int = 1000) -> list[Rule]:
     """Rules by documents turned down per second, measured on a sample.
 
-    ``sample`` bounds the rows that are tried, at any corpus size. The order
-    changes how long a cascade takes, never which documents pass.
+    ``sample`` bounds the rows that are tried, at any corpus size; they are
+    taken from one text in 16, chosen by hash, so few rows move. What a pass
+    takes without any rule doesn't count. The order changes how long a cascade
+    takes, never which documents pass.
     """
-    tried = stage(texts.select("text").limit(sample), "rule-sample")
-    tried.count()
+    few = texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0)
+    tried = stage(few.limit(sample), "rule-sample")
+    empty, _ = _seconds(tried, F.col("text").isNull())
     gains = {}
     for rule in rules:
-        began = time.monotonic()
-        failed = tried.agg(F.count_if(rule.fails(F.col("text")))).first()[0]
-        gains[rule.name] = failed / (time.monotonic() - began)
+        seconds, failed = _seconds(tried, rule.fails(F.col("text")))
+        gains[rule.name] = failed / max(seconds - empty, 0.001)
     return sorted(rules, key=lambda rule: -gains[rule.name])
 
 
@@ -127,8 +150,9 @@ def judged_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per row of ``docs``: ``doc_id``, ``n_words``, ``word_chars``,
-    ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``failed_rule`` (null
-    if it passes) and ``kept``. A null text is an empty one, with all counts
+    ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``kept`` and
+    ``failed_rule``, the first of ``rules`` in their given order that it fails
+    (null if it passes), whatever order the cascade takes. A null text is an empty one, with all counts
     0; it has too few words.
     """
     order = ordered_rules(docs, rules)
@@ -136,5 +160,5 @@ def judged_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
     return docs.select(
         "doc_id", n_words(text).alias("n_words"), word_chars(text).alias("word_chars"),
         n_symbols(text).alias("n_symbols"), n_duplicate_lines(text).alias("n_dup_lines"),
-        n_repeated_words(text).cast("long").alias("n_repeat_words"), first_failure(text, order).alias("failed_rule"),
-    ).withColumn("kept", F.col("failed_rule").isNull())
+        n_repeated_words(text).cast("long").alias("n_repeat_words"), first_failure(text, order).isNull().alias("kept"), text.alias("text"),
+    ).withColumn("failed_rule", F.when(~F.col("kept"), first_failure(F.col("text"), list(rules)))).drop("text")

@@ -1,6 +1,7 @@
 """Scans, rules, personal data and near copies against plain Python."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -10,6 +11,7 @@ from hydrospark.llm.neardup import near_duplicates
 from hydrospark.llm.personal_data import find_personal_data, redact_personal_data
 from hydrospark.llm.quality_model import quality_scores
 from hydrospark.llm.quality_rules import RULES, first_failure, judged_documents
+from hydrospark.sources.tables import read_table
 from tests.llm.conftest import ODD, words
 
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -121,3 +123,31 @@ def test_rule_order_does_not_change_what_passes(spark, odd_docs):
     verdicts = [odd_docs.select("doc_id", first_failure(F.coalesce("text", F.lit("")), list(order)).isNull().alias("passes"))
                 for order in (RULES, RULES[::-1])]
     assert verdicts[0].exceptAll(verdicts[1]).isEmpty()
+
+
+def plain_counts(text):
+    """Counts of the quality rules by plain Python."""
+    found = re.findall(SPACED, text)
+    lines = [line for line in text.split("\n") if re.search(SPACED, line)]
+    windows = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
+    often = {w for w, n in Counter(windows).items() if n > 1}
+    repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(8)}
+    return len(found), sum(map(len, found)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_rule_counts_equal_plain_ones_and_names_stay(spark, data_root):
+    docs = read_table(spark, f"{data_root}/odd", "documents")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    first, second = ({r.doc_id: r for r in judged_documents(docs).collect()} for _ in range(2))
+    assert {i: r.failed_rule for i, r in first.items()} == {i: r.failed_rule for i, r in second.items()}
+    for doc_id, text in texts.items():
+        r = first[doc_id]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_counts(text), doc_id
+        assert r.kept == (r.failed_rule is None)
+
+
+def test_prose_without_spaces_passes(spark):
+    # Made-up sentences of common words, each of another length.
+    prose = " ".join("我们今天在城市里看见很多人和他们的朋友一起走路"[:k] + "。" for k in range(17, 23))
+    text = " ".join(f"{prose}第{c}天" for c in "一二三四五六")
+    assert judged_documents(_docs(spark, text)).first().failed_rule != "word_length"
