@@ -26,19 +26,24 @@ def unusable_reason() -> Column:
             .when(F.col("inflow_ls") < 0, "negative_inflow"))
 
 
-def quarter_hours(logs: DataFrame) -> DataFrame:
-    """The kept row of each exact zone id and clock quarter-hour.
+def latest_logs(logs: DataFrame) -> DataFrame:
+    """The kept row of each exact zone id and clock quarter-hour, as delivered, with the start of its ``quarter``.
 
     Of usable rows in a quarter-hour, the last one by arrival, log time, inflow
-    and pressure counts (nulls first, NaN above numbers). Impossible pressures
-    become null. Adds ``quarter``, the start of the quarter-hour, and its ``date``.
+    and pressure counts (nulls first, NaN above numbers). Rows kept before can be
+    passed again together with new ones.
     """
     latest = F.max(F.struct("received_at", "logged_at", "inflow_ls", "pressure_m")).alias("r")
-    pressure = F.col("r.pressure_m")
     return (logs.where(unusable_reason().isNull())
             .groupBy("zone_id", F.window("logged_at", "15 minutes").start.alias("quarter")).agg(latest)
-            .select("zone_id", "quarter", F.to_date("quarter").alias("date"), "r.logged_at", "r.inflow_ls",
-                    F.when((pressure > 0) & ~F.isnan(pressure), pressure).alias("pressure_m")))
+            .select("zone_id", "quarter", "r.*"))
+
+
+def quarter_hours(logs: DataFrame) -> DataFrame:
+    """The kept row of each zone and quarter-hour with its ``date``; impossible pressures become null."""
+    pressure = F.col("pressure_m")
+    return latest_logs(logs).select("zone_id", "quarter", F.to_date("quarter").alias("date"), "logged_at", "inflow_ls",
+                                    F.when((pressure > 0) & ~F.isnan(pressure), pressure).alias("pressure_m"))
 
 
 def _slot() -> Column:
@@ -73,21 +78,26 @@ def burst_quarters(logs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return judged.where((F.col("rise") >= BURST_RISE) & (F.col("change") <= -BURST_DROP)).drop(DAY)
 
 
-def burst_episodes(logs: DataFrame, max_gap: str = "1 hour", min_quarters: int = 4) -> DataFrame:
-    """When each burst began and ended and how much water it lost.
+def joined_quarters(marked: DataFrame, max_gap: str = "1 hour", min_quarters: int = 4) -> DataFrame:
+    """Episodes of marked quarter-hours, which have ``zone_id``, ``quarter`` and ``rise``.
 
-    Marked quarter-hours of a zone belong together if each starts at most
-    ``max_gap`` after the one before, also across midnight.
+    Those of a zone belong together if each starts at most ``max_gap`` after the
+    one before, also across midnight.
     """
     zone = Window.partitionBy("zone_id").orderBy("quarter")
     begins = F.coalesce(F.col("quarter") > F.lag("quarter").over(zone) + F.expr(f"INTERVAL {max_gap}"), F.lit(True))
-    episodes = burst_quarters(logs).withColumn("begins", begins.cast("int")).withColumn("episode", F.sum("begins").over(zone))
+    episodes = marked.withColumn("begins", begins.cast("int")).withColumn("episode", F.sum("begins").over(zone))
     return (episodes.groupBy("zone_id", "episode")
             .agg(F.min("quarter").alias("started_at"), (F.max("quarter") + F.expr("INTERVAL 15 MINUTES")).alias("ended_at"),
                  F.count("*").cast("int").alias("n_marked"), F.sum(F.col("rise") * M3_PER_QUARTER).alias("lost_m3"))
             .where(F.col("n_marked") >= min_quarters).drop("episode"))
 
 
+def burst_episodes(logs: DataFrame, max_gap: str = "1 hour", min_quarters: int = 4) -> DataFrame:
+    """When each burst began and ended and how much water it lost."""
+    return joined_quarters(burst_quarters(logs), max_gap, min_quarters)
+
+
 def logger_faults(logs: DataFrame, stuck_quarters: int = 12) -> DataFrame:
     """Zones and dates whose meter was stuck at one value or whose clock was wrong.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
-from hydrospark.operators import approx, detection, events, feed, flow, history, overlays, profiles, quality, readings, stats
+from hydrospark.operators import approx, detection, events, feed, flow, history, overlays, peers, profiles, quality, readings, stats
 from hydrospark.sources import tables
 
 START = events.DEFAULT_START
@@ -480,6 +480,10 @@ def logger_faults(spark: SparkSession, d: str) -> DataFrame:
     return flow.logger_faults(tables.read_table(spark, d, "flow_logs"))
 
 
+def comparison_zones(spark: SparkSession, d: str) -> DataFrame:
+    return peers.comparison_zones(tables.read_table(spark, d, "flow_logs"))
+
+
 def night_flow_job(spark: SparkSession, d: str) -> DataFrame:
     from hydrospark.plans import jobs
     from hydrospark.session import shared_dir

@@ -548,6 +548,20 @@ SELECT zone_id, min(quarter) AS started_at, max(quarter) + INTERVAL 15 MINUTES A
   CAST(count(*) AS INTEGER) AS n_marked, sum(rise * 0.9::DOUBLE) AS lost_m3
 FROM numbered GROUP BY zone_id, episode HAVING count(*) >= 4"""
 
+COMPARISON_ZONES_SQL = "WITH" + _QUARTERS + """,
+hours AS (SELECT zone_id, hour(quarter) AS hour, median(inflow_ls) AS flow FROM quarters GROUP BY ALL),
+curves AS (
+  SELECT zone_id, list(flow / mean ORDER BY hour) AS curve
+  FROM (SELECT *, avg(flow) OVER (PARTITION BY zone_id) AS mean FROM hours)
+  WHERE mean > 0 GROUP BY zone_id HAVING count(*) = 24
+),
+pairs AS (
+  SELECT a.zone_id, b.zone_id AS peer_id, list_distance(a.curve, b.curve) AS distance
+  FROM curves a JOIN curves b ON a.zone_id != b.zone_id
+)
+SELECT zone_id, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY distance, peer_id) AS INTEGER) AS rank, peer_id, distance
+FROM pairs QUALIFY rank <= 5"""
+
 LOGGER_FAULTS_SQL = "WITH" + _QUARTERS + """,
 begun AS (
   SELECT *, NOT coalesce(quarter = lag(quarter) OVER w + INTERVAL 15 MINUTES AND inflow_ls = lag(inflow_ls) OVER w, false) AS begins

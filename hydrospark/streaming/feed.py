@@ -52,21 +52,21 @@ BURSTS = T.StructType(
 )
 
 
-def _limited(reader: DataStreamReader, files_per_trigger: int | None) -> DataStreamReader:
+def limited(reader: DataStreamReader, files_per_trigger: int | None) -> DataStreamReader:
     """Take at most so many new files at once; all of them by default."""
     return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Delivered readings files as a stream, with the declared feed schema."""
-    return _limited(spark.readStream.schema(schemas.FEED), files_per_trigger).parquet(source_dir)
+    return limited(spark.readStream.schema(schemas.FEED), files_per_trigger).parquet(source_dir)
 
 
 def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw CSV delivery files landing in a folder, as ``file_name, line_no,
     line`` rows; each file is read whole, so its lines arrive together."""
     files = (
-        _limited(spark.readStream.format("text"), files_per_trigger)
+        limited(spark.readStream.format("text"), files_per_trigger)
         .option("wholetext", "true")
         .load(source_dir)
     )
@@ -81,7 +81,8 @@ def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_trigger
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Pass each micro-batch to ``handler``: once all that has landed, or every minute."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -106,7 +107,7 @@ def _start(spark: SparkSession, source_dir: str, out_dir: str, derived: MonthTab
             needed = changed | {m - months_on for m in changed}
             derived.replace(epoch, changed, lambda: derive(clean_measures(readings.read(needed).select(*schemas.READING_COLUMNS))))
 
-    return _run(read_feed_stream(spark, source_dir, files_per_trigger), handle, f"{out}/_checkpoint", available_now)
+    return run_batches(read_feed_stream(spark, source_dir, files_per_trigger), handle, f"{out}/_checkpoint", available_now)
 
 
 def _readings(spark: SparkSession, out_dir: str) -> MonthTable:
@@ -178,6 +179,6 @@ def feed_files_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def feed_lines_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Delivery lines stored as parquet files of whole deliveries, as a stream."""
-    return _limited(spark.readStream.schema(schemas.FEED_LINES), files_per_trigger).parquet(
+    return limited(spark.readStream.schema(schemas.FEED_LINES), files_per_trigger).parquet(
         source_dir
     )
