@@ -105,6 +105,16 @@ def test_personal_data_is_found_and_replaced(spark):
         "Mail é<email>, call <phone> or <ip>; not 10.0.0.256. Card <card> not 4111111111111112.")
 
 
+def test_secrets_are_found_next_to_their_names(spark):
+    # Made-up secrets.
+    text = 'Set Password=9855ae4fa4 and "api_key": "k-12ab34CD_x" but token: whatever, secret = short1.'
+    row = find_personal_data(_docs(spark, text)).first()
+    assert [text[int(a):int(b)] for _, a, b in (x.split(":") for x in row.spans.split(","))] == ["9855ae4fa4", "k-12ab34CD_x"]
+    assert row.seeds == "" and row.n_secret == 2
+    assert redact_personal_data(_docs(spark, text)).first().text == (
+        'Set Password=<secret> and "api_key": "<secret>" but token: whatever, secret = short1.')
+
+
 def test_repeated_rows_have_the_same_personal_data(spark):
     text = "a@b.co and c@d.co then e@f.co"  # made up for the test
     rows = find_personal_data(spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")).collect()
@@ -118,6 +128,25 @@ def test_wordings_find_numbers_that_patterns_miss(spark):
     assert spans[40] == "phone:10:22" and spans[41] == ""
 
 
+def test_wordings_find_identifiers_of_unseen_form(spark):
+    # All identifiers are made up for the test.
+    known = [f"Call or reach us: +1 555 010 {n}" for n in range(1000, 1040)]
+    unseen = ["AB123456C", "jane at example dot org", "@jane_doe99", "jane_doe"]
+    prose = ["by train or bus", "at any time", "24 hours a day", "9am-5pm daily", "tomorrow"]
+    texts = [*known, *(f" é\n reach  us: ({value}), or write" for value in unseen), *(f"you reach us: {text}" for text in prose),
+             *(f"made of {value}" for value in unseen)]
+    spans = [r.spans for r in find_personal_data(_docs(spark, *texts)).orderBy("doc_id").collect()]
+    for text, value, found in zip(texts[40:], unseen, spans[40:]):
+        kind, start, end = found.split(":")
+        assert text[int(start):int(end)] == value and kind == ("email" if " at " in value else "id")
+    assert set(spans[44:]) == {""}
+
+
+def test_wordings_that_prose_follows_add_nothing(spark):
+    texts = [f"and the +1 555 010 {n}" for n in range(1000, 1010)] + [f"and the {w}" for w in words(400, 7).split()] + ["and the AB123456C"]
+    assert find_personal_data(_docs(spark, *texts)).where("doc_id >= 10 AND spans != ''").isEmpty()
+
+
 def test_rule_order_does_not_change_what_passes(spark, odd_docs):
     from pyspark.sql import functions as F
     verdicts = [odd_docs.select("doc_id", first_failure(F.coalesce("text", F.lit("")), list(order)).isNull().alias("passes"))
