@@ -147,9 +147,10 @@ def _introduced(docs: DataFrame, wordings: DataFrame, mentions: DataFrame) -> Da
     seeded = mentions.where("valid").select("key", "wording").distinct().groupBy("wording").agg(F.count("*").alias("seeded"))
     wordings = stage(holding.groupBy("wording").agg(F.count("*").alias("texts")).join(seeded, "wording")
                      .where(F.col("seeded") >= MIN_SEEDED * F.col("texts")).select("wording"), "telling-wordings")
-    holding = holding.join(wordings, "wording", "left_semi").select("key").distinct()
+    # From its files Spark knows how large this is, and moves the texts only if it can't send these keys to them.
+    holding = stage(holding.join(wordings, "wording", "left_semi").select("key").distinct(), "telling-texts")
     pieces = F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0))
-    rows = (docs.join(shuffled(holding), "key", "left_semi").dropDuplicates(["key"])
+    rows = (docs.join(holding, "key", "left_semi").dropDuplicates(["key"])
             .select("key", F.posexplode(pieces).alias("nth", "piece")))
     order = Window.partitionBy("key").orderBy("nth")
     word = F.lower(F.regexp_replace("piece", r"^\s+", ""))
