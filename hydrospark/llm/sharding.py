@@ -7,7 +7,7 @@ full gives slots away, all others stay where they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.llm.common import ranked, stage
@@ -65,6 +65,24 @@ def slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = None) -
             .select("virtual_slot", "bytes", "shard", "version"))
 
 
+def save_slot_map(plan: DataFrame, folder: str) -> None:
+    """Keep a version of the map under ``folder``; a version that exists is never replaced.
+
+    The map of an empty corpus has no version, so there is nothing to keep.
+    """
+    version = plan.agg(F.max("version")).first()[0]
+    if version is not None:
+        plan.drop("version").coalesce(1).write.parquet(f"{folder.rstrip('/')}/version={version}")
+
+
+def load_slot_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """A kept version of the map, the last one unless ``version`` names another."""
+    kept = spark.read.parquet(folder)
+    if version is None:
+        version = kept.agg(F.max("version")).first()[0]
+    return kept.where(F.col("version") == version)
+
+
 def shard_documents(docs: DataFrame, shards: int, previous: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Deal documents over shards of nearly equal bytes.
 
@@ -73,6 +91,7 @@ def shard_documents(docs: DataFrame, shards: int, previous: DataFrame | None = N
     separator), ``text_crc32``, ``virtual_slot``, ``shard`` and ``place``
     (from 0 without gaps in its shard), and the map, to be passed as
     ``previous`` when the corpus has grown or the number of shards changes.
+    ``save_slot_map`` and ``load_slot_map`` keep it from run to run.
     """
     sized = with_slots(docs)
     plan = stage(slot_map(sized.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")), shards, previous), "slot-map")

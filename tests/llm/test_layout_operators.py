@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hydrospark.llm.html_text import extract_main_text, fit_content_model, main_text
 from hydrospark.llm.labelled_pages import labelled_pages
 from hydrospark.llm.packing import packed_documents, plan_slots
-from hydrospark.llm.sharding import shard_documents, slot_map
+from hydrospark.llm.sharding import load_slot_map, save_slot_map, shard_documents, slot_map
 from hydrospark.llm.warc import damaged_records, read_warc, write_warc
 from hydrospark.session import shared_dir
 from tests.llm.conftest import ODD
@@ -69,6 +69,21 @@ def test_more_shards_move_few_slots(spark):
     assert len(loads) == 5 and max(loads) - min(loads) <= 2 * 56
 
 
+def test_kept_map_is_edited_for_a_ninth_shard(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
+    folder = shared_dir(spark, "slot-maps")
+    save_slot_map(shard_documents(docs, 8)[1], folder)
+    rows, plan = shard_documents(docs, 9, load_slot_map(spark, folder))
+    save_slot_map(plan, folder)
+    first, last = ({r.virtual_slot: r for r in load_slot_map(spark, folder, v).collect()} for v in (1, None))
+    assert load_slot_map(spark, folder).first().version == 2 and first.keys() == last.keys()
+    moved = sum(r.bytes for slot, r in last.items() if first[slot].shard != r.shard)
+    # The ninth shard takes its share of bytes, and hardly any others move.
+    assert moved <= 1.1 * sum(r.bytes for r in last.values()) / 9
+    sizes = [r.total for r in rows.groupBy("shard").agg(F.sum("size").alias("total")).collect()]
+    assert len(sizes) == 9 and max(sizes) - min(sizes) <= 2 * 50 * 3
+
+
 def test_main_text_of_unseen_pages(spark):
     model = fit_content_model(labelled_pages(spark))
     html = ("<html><head><title>x</title><script>a='<p>no</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
