@@ -41,7 +41,8 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def _median_of_sorted(values: Column) -> Column:
+def median_of_sorted(values: Column) -> Column:
+    """Median of a sorted array, null if it is empty."""
     n = F.size(values)
     mid = F.floor(n / 2).cast("int")
     odd = F.try_element_at(values, mid + 1)
@@ -49,6 +50,12 @@ def _median_of_sorted(values: Column) -> Column:
     return F.when(n % 2 == 1, odd).otherwise(even)
 
 
+def residual(value: Column, history: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """``value`` minus the median of ``history``, the sorted earlier values."""
+    enough = F.size(history) >= rules.min_obs
+    return F.when(enough & value.isNotNull(), rnd(value - median_of_sorted(history), 6))
+
+
 DAY = "_day"
 
 
@@ -94,13 +101,21 @@ def with_residuals(readings: DataFrame, rules: Rules = DEFAULT_RULES, include: C
         ],
     )
     for measure, name in measures:
-        history = F.col("_h_" + measure)
-        enough = F.size(history) >= rules.min_obs
-        base = _median_of_sorted(history)
-        out = out.withColumn(name, F.when(enough & F.col(measure).isNotNull(), rnd(F.col(measure) - base, 6)))
+        out = out.withColumn(name, residual(F.col(measure), F.col("_h_" + measure), rules))
     return out.drop(*["_h_" + m for m, _ in measures])
 
 
+def day_flags(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """What a day's own residuals and alert tell. A day with no flag is in no incident."""
+    d_mnf, d_p, alert = F.col("d_mnf"), F.col("d_pressure"), F.col("acoustic_alert")
+    flags = {
+        "is_burst": (d_mnf >= rules.burst_mnf) & (d_p <= rules.burst_pressure) & (alert == 1),
+        "is_transient": (d_p <= rules.transient_pressure) & (d_mnf < rules.transient_mnf) & (alert == 1),
+        "_marked": d_mnf >= rules.leak_mnf,
+    }
+    return {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
+
+
 def flag_days(residuals: DataFrame, rules: Rules = DEFAULT_RULES, with_runs: bool = False) -> DataFrame:
     """Add the three rule flags of each day.
 
@@ -115,23 +130,9 @@ def flag_days(residuals: DataFrame, rules: Rules = DEFAULT_RULES, with_runs: boo
     ``with_runs`` also adds the exact ``run_start`` and ``run_length`` of each
     marked day's maximal run (one more local sort per zone).
     """
-    d_mnf, d_p, alert = F.col("d_mnf"), F.col("d_pressure"), F.col("acoustic_alert")
     w = _zone_days()
     k = rules.leak_min_days
-    flagged = (
-        with_day(residuals)
-        .withColumn(
-            "is_burst",
-            F.coalesce((d_mnf >= rules.burst_mnf) & (d_p <= rules.burst_pressure) & (alert == 1), F.lit(False)),
-        )
-        .withColumn(
-            "is_transient",
-            F.coalesce(
-                (d_p <= rules.transient_pressure) & (d_mnf < rules.transient_mnf) & (alert == 1), F.lit(False)
-            ),
-        )
-        .withColumn("_marked", F.coalesce(d_mnf >= rules.leak_mnf, F.lit(False)))
-    )
+    flagged = with_day(residuals).withColumns(day_flags(rules))
     flagged = flagged.withColumn(
         "_run_ends", F.sum(F.col("_marked").cast("int")).over(w.rangeBetween(-(k - 1), 0)) == k
     )

@@ -3,65 +3,78 @@
 A leak or a repair moves the flow to another level and leaves it there. Each
 zone's days are split into levels so that the flows lie close to the median of
 their level and a new level pays for itself. The best split comes from the best
-splits of all earlier days; zones are independent, so Spark deals them out.
+splits of all later days; zones are independent, so Spark deals them out, and a
+task works on many zones at once.
 """
 
 from __future__ import annotations
 
-from bisect import insort
-from statistics import median
-
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hydrospark.operators.detection import median_of_sorted
 
 MIN_DAYS = 3
 #: What a further level costs: 0.5 litres per second over three days, in thousandths.
 LEVEL_COST = 1500
+#: Series that are split at once; their distances for all starts and ends fit a processor's cache.
+SERIES = 64
 
 
-def best_split(values: list[int], min_days: int = MIN_DAYS, level_cost: int = LEVEL_COST) -> tuple[int, ...]:
-    """First places of the levels with the lowest sum of distances to medians and level costs.
+def best_splits(values: np.ndarray, min_days: int = MIN_DAYS, level_cost: int = LEVEL_COST) -> list[list[int]]:
+    """For each column of ``values``, the first places of the levels with the
+    lowest sum of distances to medians and level costs.
 
     Ties go to fewer levels, then to the earliest starts. Empty if there are
     too few values for one level.
     """
-    best: list[tuple[int, int, tuple[int, ...]] | None] = [(0, 0, ())]
-    growing: dict[int, tuple[list[int], int]] = {}  # start of a level -> its sorted values and their distances
-    costs: dict[tuple[int, int], int] = {}  # start and end of a level -> cost up to there, without its own
-    for end, value in enumerate(values, 1):
-        if best[end - 1]:
-            growing[end - 1] = [], 0
-        found = []
-        for start, (level, distance) in growing.items():
-            if level:
-                middle = sorted((level[(len(level) - 1) // 2], value, level[len(level) // 2]))[1]
-                distance += abs(value - middle)
-            insort(level, value)
-            growing[start] = level, distance
-            costs[start, end] = best[start][0] + distance
-            if end - start >= min_days:
-                cost, levels, starts = best[start]
-                found.append((cost + distance + level_cost, levels + 1, (*starts, start)))
-        best.append(min(found, default=None))
-        # A level that was dearer than a split at a place where a new one has room by now stays dearer.
-        past = end - min_days
-        if past > 0 and best[past]:
-            growing = {s: level for s, level in growing.items() if s >= past or costs[s, past] <= best[past][0]}
-            costs = {(s, e): cost for (s, e), cost in costs.items() if e > past and s in growing}
-    return best[-1][2] if best[-1] else ()
+    n, series = values.shape
+    if n < min_days:
+        return [[] for _ in range(series)]
+    if int(np.abs(values).max()) + level_cost >= 2**62 // (n + 1) ** 2:
+        values = values.astype(object)  # whole numbers of any size
+    distance = np.zeros((n, n + 1, series), values.dtype)  # of the level from a start to an end
+    level = values[None]  # the sorted values of each level of so many days, by start
+    for days in range(1, n):
+        level, new, starts = level[:, :-1], values[days:], np.arange(n - days)
+        middle = np.minimum(np.maximum(new, level[(days - 1) // 2]), level[days // 2])
+        distance[starts, starts + days + 1] = distance[starts, starts + days] + np.abs(new - middle)
+        grown = np.concatenate([np.minimum(level, new), new[None]])
+        np.maximum(level, grown[1:], out=grown[1:])
+        level = grown
+    # Cost and number of levels from a start to the last value, as one number, and where the next level starts.
+    best, after = np.zeros((n + 1, series), values.dtype), np.full((n + 1, series), n)
+    for start in range(n - min_days, -1, -1):
+        ends = np.array([*range(start + min_days, n - min_days + 1), n])
+        costs = (distance[start, ends] + level_cost) * (n + 1) + 1 + best[ends]
+        pick = costs.argmin(axis=0)
+        best[start], after[start] = costs[pick, np.arange(series)], ends[pick]
+    found = []
+    for nth in range(series):
+        starts = [0]
+        while (start := int(after[starts[-1], nth])) < n:
+            starts.append(start)
+        found.append(starts)
+    return found
+
+
+def best_split(values: list[int], min_days: int = MIN_DAYS, level_cost: int = LEVEL_COST) -> tuple[int, ...]:
+    """``best_splits`` of one series."""
+    return tuple(best_splits(np.array(values, dtype="int64").reshape(-1, 1), min_days, level_cost)[0])
 
 
-def _levels(days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("date")
-    values = days.x.tolist()
-    starts = best_split(values)
-    rows, before = [], None
-    for start, end in zip(starts, (*starts[1:], len(values))):
-        flow = median(values[start:end]) / 1000
-        rows.append((days.zone_id.iloc[0], days.date.iloc[start], days.date.iloc[end - 1], end - start, flow, None if before is None else flow - before))
-        before = flow
-    return pd.DataFrame(rows, columns=["zone_id", "first_date", "last_date", "n_days", "flow_ls", "change_ls"])
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _starts(flows: pd.Series) -> pd.Series:
+    found = pd.Series([None] * len(flows), index=flows.index, dtype=object)
+    for _, alike in flows.groupby(flows.str.len()):
+        for i in range(0, len(alike), SERIES):
+            part = alike.iloc[i:i + SERIES]
+            for place, starts in zip(part.index, best_splits(np.stack(part.tolist(), axis=1))):
+                found.at[place] = starts
+    return found
 
 
 def flow_levels(cleaned: DataFrame) -> DataFrame:
@@ -72,5 +85,13 @@ def flow_levels(cleaned: DataFrame) -> DataFrame:
     """
     days = cleaned.where((F.col("mnf_ls") >= 0) & (F.col("mnf_ls") < float("inf"))).select(
         "zone_id", "date", F.rint(F.col("mnf_ls") * 1000).cast("long").alias("x"))
-    return days.groupBy("zone_id").applyInPandas(
-        _levels, "zone_id string, first_date date, last_date date, n_days int, flow_ls double, change_ls double")
+    zones = days.groupBy("zone_id").agg(F.sort_array(F.collect_list(F.struct("date", "x"))).alias("days"))
+    split = zones.withColumn("starts", _starts(F.col("days.x")))
+    levels = F.transform("starts", lambda start, i: F.slice(
+        "days", start + 1, F.coalesce(F.try_element_at("starts", i + 2), F.size("days")) - start))
+    flow = median_of_sorted(F.sort_array("level.x")) / 1000
+    before = F.lag("flow_ls").over(Window.partitionBy("zone_id").orderBy("first_date"))
+    return split.select("zone_id", F.explode(levels).alias("level")).select(
+        "zone_id", F.col("level")[0]["date"].alias("first_date"), F.element_at("level", -1)["date"].alias("last_date"),
+        F.size("level").alias("n_days"), flow.cast("double").alias("flow_ls"),
+    ).withColumn("change_ls", F.col("flow_ls") - before)

@@ -1,14 +1,16 @@
 """Levels of night flow against all possible splits."""
 
 import random
+import time
 from datetime import date, timedelta
 from itertools import combinations
 from statistics import median
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hydrospark.operators import events
-from hydrospark.operators.levels import best_split, flow_levels
+from hydrospark.operators.levels import SERIES, best_split, best_splits, flow_levels
 from hydrospark.plans import catalog
 
 
@@ -31,6 +33,18 @@ def test_split_is_the_best_of_all():
         assert best_split(values, 3, cost) == every_split(values, 3, cost), (values, cost)
 
 
+def test_many_series_are_split_in_little_time():
+    """2,000 made-up series of 90 days; one by one, each took 5 milliseconds or more."""
+    pick = np.random.default_rng(4)
+    values = 5000 + pick.integers(-90, 90, (90, 2000)) + np.where(np.arange(90)[:, None] < pick.integers(10, 80, 2000), 0, 900)
+    began = time.process_time()
+    found = [s for i in range(0, 2000, SERIES) for s in best_splits(values[:, i:i + SERIES])]
+    assert time.process_time() - began < 4
+    assert len(found) == 2000 and all(len(starts) == 2 for starts in found)
+    huge = values[:, :3] * 10**14
+    assert best_splits(huge, level_cost=1500 * 10**14) == found[:3]
+
+
 def test_levels_of_zones(spark):
     start = date(2025, 1, 1)
     flows = {"A": [5.0] * 6 + [None] + [7.0] * 5 + [5.1] * 4, "B": [4.0, 5.0], "C": [1.0, 2.0, 3.0, 2.0], "D": [None] * 4}
