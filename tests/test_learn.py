@@ -1,6 +1,7 @@
 """Robust refit and learned day classifiers."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,20 @@ def test_refit_keeps_a_long_leak_out_of_its_own_baseline(spark):
     assert [(r["date"], r["class"], r["d_mnf"]) for r in found] == [(day, "leak", 1.0) for day in leak]
 
 
+def test_refit_writes_a_settled_zone_once(spark):
+    """Made-up zones: one leaks for 20 days, the others never. Only the first needs further rounds."""
+    first = dt.date(2025, 1, 1)
+    readings = spark.createDataFrame(
+        [(first + dt.timedelta(n), f"Z{z}", "n", "Small", 6.0 if z == 0 and 40 <= n < 60 else 5.0, 50.0, 0)
+         for z in range(20) for n in range(90)], schemas.READINGS)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/hydrospark/robust_refit"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = learn.robust_refit(readings)
+    rows = [spark.read.parquet(f"{folder}/{new}").count() for new in set(os.listdir(folder)) - before]
+    assert sorted(rows, reverse=True) == [20 * 90] + [90] * found.first()["rounds"]
+    assert found.count() == 20 * 90
+
+
 def test_day_classifier_quality_on_test_zones(spark, medium):
     pred = catalog.day_anomaly_classifier(spark, medium).cache()
     assert pred.count() == catalog.current(spark, medium).count()
