@@ -1,6 +1,6 @@
 """Helpers for picking the current delivered row and cleaning its measures."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Later in this order wins: arrival time, batch, then the measures. Spark
@@ -23,6 +23,15 @@ def latest_struct(*carry: str) -> Column:
     return F.max(F.struct(*[F.col(c) for c in names]))
 
 
+def without_names(feed: DataFrame) -> DataFrame:
+    """The feed with null zone names and sizes.
+
+    In the order of readings they only tell rows of equal measures apart, so who
+    needs just the measures gets the same ones and spares sorting and moving text.
+    """
+    return feed.withColumns({c: F.lit(None).cast("string") for c in TIE_COLUMNS})
+
+
 def clean_measures(df):
     """Null out impossible values: negative or NaN flow, non-positive or NaN
     pressure, and alerts other than 0 or 1."""

@@ -5,11 +5,18 @@ included, ``to_batch`` excluded, null while they still hold), so the state after
 batch b is a filter and needs no replay of deliveries.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from statistics import median
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
-from hydrospark.functions.readings import clean_measures, latest_struct
+from hydrospark.functions.numeric import rnd
+from hydrospark.functions.readings import clean_measures, latest_struct, without_names
 from hydrospark.operators import detection
 
 MEASURES = ("mnf_ls", "pressure_m", "acoustic_alert")
@@ -40,28 +47,73 @@ def reading_versions(feed: DataFrame) -> DataFrame:
                     F.col("batch_id").alias("from_batch"), "to_batch").select(*schemas.FEED_COLUMNS, "from_batch", "to_batch"))
 
 
+def _judged(changes: pd.DataFrame, rules: detection.Rules) -> pd.DataFrame:
+    """Measures and baselines of one zone's days after each batch that changed them."""
+    names = [m for m, _ in detection.DAILY_MEASURES]
+    held: dict[int, tuple] = {}  # day -> its measures and alert so far
+    rows = []
+    ordered = changes.sort_values("from_batch")[["from_batch", detection.DAY, *names, "acoustic_alert"]]
+    for batch, new in groupby(ordered.itertuples(index=False, name=None), itemgetter(0)):
+        touched = set()
+        for _, day, *values in new:
+            old, held[day] = held.get(day), tuple(values)
+            touched.add(day)
+            if old is None or old[:-1] != held[day][:-1]:
+                touched.update(d for d in range(day + 1, day + rules.lookback + 1) if d in held)
+        for day in touched:
+            past = [held[d] for d in range(day - rules.lookback, day) if d in held]
+            bases = []
+            for i in range(len(names)):
+                values = [v[i] for v in past if v[i] == v[i]]
+                bases.append(median(values) if len(values) >= max(rules.min_obs, 1) else None)
+            rows.append((changes.zone_id.iloc[0], day, batch, *held[day], *bases))
+    return pd.DataFrame(rows, columns=["zone_id", detection.DAY, "from_batch", *names, "acoustic_alert", *(f"base_{m}" for m in names)])
+
+
+def residual_versions(feed: DataFrame, rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
+    """Every residual and alert that a zone's day had after some batch.
+
+    A day is judged again only after batches that change a measure of it or of
+    a day that its baseline looks back to.
+    """
+    day = Window.partitionBy("zone_id", "date").orderBy("from_batch")
+    changes = (clean_measures(reading_versions(without_names(feed))).withColumn("r", F.struct(*MEASURES))
+               .withColumn("old", F.lag("r").over(day)).where("NOT r <=> old"))
+    judged = detection.with_day(changes).select("zone_id", detection.DAY, "from_batch", *MEASURES).groupBy("zone_id").applyInPandas(
+        lambda zone: _judged(zone, rules),
+        f"zone_id string, {detection.DAY} int, from_batch long, mnf_ls double, pressure_m double, acoustic_alert int, "
+        "base_mnf_ls double, base_pressure_m double")
+    return judged.select("zone_id", F.date_from_unix_date(detection.DAY).alias("date"), detection.DAY, "from_batch", "acoustic_alert", *(
+        rnd(F.col(m) - F.col(f"base_{m}"), 6).alias(name) for m, name in detection.DAILY_MEASURES))
+
+
 def incident_versions(feed: DataFrame, rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
     """Every incident that the table held after some batch, with the batches it held for.
 
-    A zone has a new state only after batches that change a measure of one of
-    its days. Its days are laid out once for each state and go through the same
-    detection as any readings, spread over zones and states. An incident that
-    vanishes and returns unchanged gives a second row.
+    No incident crosses a day that never had a flag. So a zone's flagged days
+    fall into spells of consecutive dates, and only a spell's own days are laid
+    out again for each batch that changed one of them. An incident that vanishes
+    and returns unchanged gives a second row.
     """
-    day = Window.partitionBy("zone_id", "date").orderBy("from_batch")
-    zone = Window.partitionBy("zone_id").orderBy("from_batch")
-    values = F.struct(*MEASURES)
-    changes = (clean_measures(reading_versions(feed)).select("zone_id", "date", "from_batch", values.alias("r"))
-               .withColumn("old", F.lag("r").over(day)).where("NOT r <=> old").drop("old"))
-    states = changes.select("zone_id", "from_batch").distinct().select(
-        "zone_id", "from_batch", F.row_number().over(zone).alias("nth"), F.lead("from_batch").over(zone).alias("next_batch"))
-    grid = states.join(changes.select("zone_id", "date").distinct(), "zone_id").join(changes, ["zone_id", "date", "from_batch"], "left")
-    held = grid.withColumn("r", F.last("r", ignorenulls=True).over(day)).where("r IS NOT NULL")
-    # Each state of a zone is a zone of its own for the detection.
-    days = held.select(F.struct("zone_id", "nth", "from_batch", "next_batch").alias("zone_id"), "date", "r.*")
-    found = detection.incidents(detection.classify(detection.with_residuals(days, rules), rules))
+    day = Window.partitionBy("zone_id", detection.DAY)
+    spell = Window.partitionBy("zone_id", "spell")
+    judged = [name for _, name in detection.DAILY_MEASURES] + ["acoustic_alert"]
+    flagged = reduce(Column.__or__, detection.day_flags(rules).values())
+    versions = (residual_versions(feed, rules).withColumn("ever", F.max(flagged).over(day)).where("ever")
+                .withColumn("r", F.struct(*judged)).withColumn("old", F.lag("r").over(day.orderBy("from_batch"))).where("NOT r <=> old")
+                .withColumn("spell", F.col(detection.DAY) - F.dense_rank().over(Window.partitionBy("zone_id").orderBy(detection.DAY)))
+                .withColumn("nth", F.dense_rank().over(spell.orderBy("from_batch")))
+                .withColumn("next_batch", F.min("from_batch").over(spell.orderBy("nth").rangeBetween(1, 1)))
+                .withColumn("states", F.max("nth").over(spell))
+                .withColumn("until", F.coalesce(F.lead("nth").over(day.orderBy("nth")), F.col("states") + 1)))
+    # Each state of a spell is a zone of its own for the detection. It began with the latest of its rows.
+    held = versions.withColumn("state", F.explode(F.sequence("nth", F.col("until") - 1))).select(
+        F.struct("zone_id", "spell", F.col("state").alias("nth")).alias("zone_id"), "date", *judged,
+        F.struct("from_batch", "next_batch").alias("began"))
+    days = held.withColumn("began", F.max("began").over(Window.partitionBy("zone_id")))
+    found = detection.incidents(detection.classify(days, rules), F.first("began").alias("began"))
     columns = schemas.INCIDENTS.fieldNames()
-    rows = found.select("zone_id.*", *(c for c in columns if c != "zone_id"))
+    rows = found.select("zone_id.*", "began.*", *(c for c in columns if c != "zone_id"))
     same = Window.partitionBy(*columns).orderBy("nth")
     return (rows.withColumn("series", F.col("nth") - F.row_number().over(same)).groupBy(*columns, "series")
             .agg(F.min("from_batch").alias("from_batch"), F.max_by("next_batch", "nth").alias("to_batch"))

@@ -109,3 +109,15 @@ def test_incident_that_returns_has_two_versions(spark):
     assert sorted((r.from_batch, r.to_batch) for r in found if r.to_batch) == [(2, 3)]
     assert [(r.from_batch, r.anomaly_class) for r in found if r.to_batch is None] == [(7, "burst")]
     assert history.incident_versions(spark.createDataFrame([], schemas.FEED)).count() == 0
+
+
+def test_a_day_is_judged_only_after_batches_that_can_change_it(spark):
+    import datetime as dt
+
+    # Made-up readings, one batch a day for 60 days, and a late revision of day 20 as batch 100.
+    first = dt.date(2025, 1, 1)
+    rows = [(first + dt.timedelta(d), "Z", "n", "Small", 5.0, 50.0, 0, dt.datetime(2025, 1, 2) + dt.timedelta(d), d) for d in range(60)]
+    rows.append((first + dt.timedelta(20), "Z", "n", "Small", 6.0, 50.0, 0, dt.datetime(2025, 4, 1), 100))
+    found = history.residual_versions(spark.createDataFrame(rows, schemas.FEED))
+    assert found.where("from_batch < 100").count() == 60
+    assert {(r["date"] - first).days for r in found.where("from_batch = 100").collect()} == set(range(20, 49))
