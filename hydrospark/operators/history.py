@@ -5,8 +5,9 @@ included, ``to_batch`` excluded, null while they still hold), so the state after
 batch b is a filter and needs no replay of deliveries.
 """
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from statistics import median
 
@@ -47,27 +48,24 @@ def reading_versions(feed: DataFrame) -> DataFrame:
                     F.col("batch_id").alias("from_batch"), "to_batch").select(*schemas.FEED_COLUMNS, "from_batch", "to_batch"))
 
 
-def _judged(changes: pd.DataFrame, rules: detection.Rules) -> pd.DataFrame:
-    """Measures and baselines of one zone's days after each batch that changed them."""
-    names = [m for m, _ in detection.DAILY_MEASURES]
+def _judged(changes: Iterator[tuple], rules: detection.Rules) -> Iterator[tuple]:
+    """Measures, alert and baselines of one zone's days after each batch that changed them.
+
+    ``changes`` are rows of zone, batch, day, measures and alert in batch order.
+    """
     held: dict[int, tuple] = {}  # day -> its measures and alert so far
-    rows = []
-    ordered = changes.sort_values("from_batch")[["from_batch", detection.DAY, *names, "acoustic_alert"]]
-    for batch, new in groupby(ordered.itertuples(index=False, name=None), itemgetter(0)):
+    for (zone, batch), new in groupby(changes, itemgetter(0, 1)):
         touched = set()
-        for _, day, *values in new:
-            old, held[day] = held.get(day), tuple(values)
-            touched.add(day)
-            if old is None or old[:-1] != held[day][:-1]:
-                touched.update(d for d in range(day + 1, day + rules.lookback + 1) if d in held)
+        for _, _, day, *values in new:
+            held[day] = tuple(values)
+            touched.update(d for d in range(day, day + rules.lookback + 1) if d in held)
         for day in touched:
             past = [held[d] for d in range(day - rules.lookback, day) if d in held]
             bases = []
-            for i in range(len(names)):
-                values = [v[i] for v in past if v[i] == v[i]]
+            for i in range(len(detection.DAILY_MEASURES)):
+                values = [v[i] for v in past if v[i] == v[i]]  # without nulls, which come as NaN
                 bases.append(median(values) if len(values) >= max(rules.min_obs, 1) else None)
-            rows.append((changes.zone_id.iloc[0], day, batch, *held[day], *bases))
-    return pd.DataFrame(rows, columns=["zone_id", detection.DAY, "from_batch", *names, "acoustic_alert", *(f"base_{m}" for m in names)])
+            yield zone, batch, day, *held[day], *bases
 
 
 def residual_versions(feed: DataFrame, rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
@@ -79,10 +77,18 @@ def residual_versions(feed: DataFrame, rules: detection.Rules = detection.DEFAUL
     day = Window.partitionBy("zone_id", "date").orderBy("from_batch")
     changes = (clean_measures(reading_versions(without_names(feed))).withColumn("r", F.struct(*MEASURES))
                .withColumn("old", F.lag("r").over(day)).where("NOT r <=> old"))
-    judged = detection.with_day(changes).select("zone_id", detection.DAY, "from_batch", *MEASURES).groupBy("zone_id").applyInPandas(
-        lambda zone: _judged(zone, rules),
-        f"zone_id string, {detection.DAY} int, from_batch long, mnf_ls double, pressure_m double, acoustic_alert int, "
-        "base_mnf_ls double, base_pressure_m double")
+    schema = (f"zone_id string, from_batch long, {detection.DAY} int, mnf_ls double, pressure_m double, acoustic_alert int, "
+              "base_mnf_ls double, base_pressure_m double")
+    columns = [field.split()[0] for field in schema.split(", ")]
+
+    def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(part.itertuples(index=False, name=None) for part in parts)
+        found = chain.from_iterable(_judged(zone, rules) for _, zone in groupby(rows, itemgetter(0)))
+        while some := list(islice(found, 20_000)):
+            yield pd.DataFrame(some, columns=columns)
+
+    judged = (detection.with_day(changes).select("zone_id", "from_batch", detection.DAY, *MEASURES)
+              .repartition("zone_id").sortWithinPartitions("zone_id", "from_batch").mapInPandas(judge, schema))
     return judged.select("zone_id", F.date_from_unix_date(detection.DAY).alias("date"), detection.DAY, "from_batch", "acoustic_alert", *(
         rnd(F.col(m) - F.col(f"base_{m}"), 6).alias(name) for m, name in detection.DAILY_MEASURES))
 
