@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
-from hydrospark.functions.readings import clean_measures, latest_struct
+from hydrospark.functions.readings import clean_measures, latest_struct, without_names
 
 
 def current_readings(feed: DataFrame) -> DataFrame:
@@ -36,6 +36,11 @@ def cleaned_readings(feed: DataFrame) -> DataFrame:
     return clean_measures(current_readings(feed).select(*schemas.READING_COLUMNS))
 
 
+def measured_days(feed: DataFrame) -> DataFrame:
+    """Zone, date and cleaned measures of the current readings."""
+    return cleaned_readings(without_names(feed)).drop("zone_name", "zone_size")
+
+
 def conform_zones(zones: DataFrame) -> DataFrame:
     """The register in the zone schema, values exactly as stored."""
     return zones.select(

@@ -32,8 +32,8 @@ def current(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, d: str) -> DataFrame:
-    """Current readings, seven columns, impossible measures nulled."""
-    return readings.cleaned_readings(tables.read_feed(spark, d))
+    """Zone, date and measures of the current readings, impossible ones nulled."""
+    return readings.measured_days(tables.read_feed(spark, d))
 
 
 def intervals(spark: SparkSession, d: str) -> DataFrame:

@@ -105,7 +105,7 @@ def run_leak_detection(spark: SparkSession, feed_path: str, zones_path: str, out
     (incident columns, registered zone name and sentence)."""
     feed_rows = spark.read.schema(schemas.FEED).parquet(feed_path)
     zones = spark.read.schema(schemas.ZONES).parquet(zones_path)
-    res = detection.with_residuals(readings.cleaned_readings(feed_rows), rules).select(*detection.RESIDUAL_COLUMNS)
+    res = detection.with_residuals(readings.measured_days(feed_rows), rules).select(*detection.RESIDUAL_COLUMNS)
     res = _write(res, f"{out_dir}/residuals")
     classes = _write(detection.classify(res, rules), f"{out_dir}/day_classes")
     inc = _write(detection.incidents(classes), f"{out_dir}/incidents")
@@ -130,13 +130,13 @@ def run_night_flow(spark: SparkSession, logs_path: str, feed_path: str, out_dir:
     ``readings`` and, with their ``reason``, the ``unusable`` log rows."""
     logs = spark.read.schema(schemas.FLOW_LOGS).parquet(logs_path)
     logs.withColumn("reason", flow.unusable_reason()).where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out_dir}/unusable")
-    alerts = readings.cleaned_readings(spark.read.schema(schemas.FEED).parquet(feed_path)).select("zone_id", "date", "acoustic_alert")
+    alerts = readings.measured_days(spark.read.schema(schemas.FEED).parquet(feed_path)).select("zone_id", "date", "acoustic_alert")
     nights = flow.night_flow(logs).join(alerts, ["zone_id", "date"], "left")
     return _write(nights.select("date", "zone_id", "mnf_ls", "pressure_m", "acoustic_alert", "window_start"), f"{out_dir}/readings")
 
 
 def _feed_residuals(spark: SparkSession, feed_path: str) -> DataFrame:
-    cleaned = readings.cleaned_readings(spark.read.schema(schemas.FEED).parquet(feed_path))
+    cleaned = readings.measured_days(spark.read.schema(schemas.FEED).parquet(feed_path))
     return detection.with_residuals(cleaned).select(*detection.RESIDUAL_COLUMNS)
 
 
@@ -164,7 +164,7 @@ def run_report_facts(spark: SparkSession, feed_path: str, zones_path: str, links
 
 def run_flow_levels(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
     """Write the lasting levels of each zone's night flow, as table ``levels``."""
-    cleaned = readings.cleaned_readings(spark.read.schema(schemas.FEED).parquet(feed_path))
+    cleaned = readings.measured_days(spark.read.schema(schemas.FEED).parquet(feed_path))
     return _write(levels.flow_levels(cleaned), f"{out_dir}/levels")
 
 

@@ -88,3 +88,13 @@ def test_csv_round_trip_keeps_text_nan_and_nulls(spark):
                 assert isinstance(b, float) and math.isnan(b)
             else:
                 assert a == b, (k, c, a, b)
+
+
+def test_measured_days_leave_names_out_of_the_scan(spark):
+    day = dt.date(2025, 1, 1)
+    rows = [(day, "Z", name, "Small", flow, 50.0, 0, dt.datetime(2025, 1, 2), 1) for name, flow in (("a", 5.0), ("b", -1.0), (None, 6.0))]
+    path = shared_dir(spark, "test_measured_days")
+    spark.createDataFrame(rows, schemas.FEED).write.parquet(path)
+    found = readings.measured_days(spark.read.schema(schemas.FEED).parquet(path))
+    assert [tuple(r) for r in found.select("zone_id", "date", "mnf_ls", "pressure_m", "acoustic_alert").collect()] == [("Z", day, 6.0, 50.0, 0)]
+    assert "zone_name:string" not in found._jdf.queryExecution().executedPlan().toString()
