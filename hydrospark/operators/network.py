@@ -60,7 +60,9 @@ def located_bursts(residuals: DataFrame, links: DataFrame) -> DataFrame:
     smallest id on ties; it is the zone to search first.
     """
     alert = F.col("acoustic_alert") == 1
-    groups = daily_groups(disturbed_days(residuals), links).groupBy("date", "group").agg(
+    # Few days are disturbed, and the groups need them several times: find them once.
+    disturbed = staged(disturbed_days(residuals), "disturbed")
+    groups = daily_groups(disturbed, links).groupBy("date", "group").agg(
         F.min(F.when(alert, F.struct("d_pressure", "zone_id", "d_mnf"))).alias("source"),
         F.count("*").cast("int").alias("n_zones"), F.count_if(alert).cast("int").alias("n_alerts"),
         F.sort_array(F.collect_list("zone_id")).alias("zones"))

@@ -107,3 +107,11 @@ def test_no_events_choose_nothing(spark):
     days = low(spark, [("A", 0, -1.0, 0)]).selectExpr("*", "'none' AS truth")
     scores = tuning.threshold_scores(days, "2025-03-01")
     assert scores.count() == 27 and tuning.chosen_rules(scores) == detection.Rules()
+
+
+def test_located_bursts_find_low_pressure_once(spark):
+    source = shared_dir(spark, "residuals")
+    low(spark, [("A", 0, -5.0, 1), ("B", 0, -4.0, 0), ("C", 1, -5.0, 1)]).write.parquet(source)
+    found = network.located_bursts(spark.read.parquet(source), links(spark, [("A", "B", "open")]))
+    assert not [f for f in found.inputFiles() if source in f]
+    assert {(r.source_zone, r.n_zones) for r in found.collect()} == {("A", 2), ("C", 1)}
