@@ -17,6 +17,9 @@ from hydrospark import schemas
 DEFAULT_START = "2025-01-01"
 DEFAULT_DAYS = 90
 
+#: Zone-days that one task lays out at most, about 60 MB as CSV.
+DAYS_A_TASK = 1_000_000
+
 
 def _start(start) -> F.Column:
     if isinstance(start, (_dt.date, _dt.datetime)):
@@ -155,6 +158,12 @@ def describe_events(schedule: DataFrame) -> DataFrame:
     )
 
 
+def calendar_tasks(zones: DataFrame, num_days: int = DEFAULT_DAYS) -> int:
+    """Tasks to lay out the calendar of ``zones`` in: one a core, or more so
+    that none has much over ``DAYS_A_TASK`` rows however long the register."""
+    return max(zones.sparkSession.sparkContext.defaultParallelism, -(-zones.count() * num_days // DAYS_A_TASK))
+
+
 def zone_calendar(zones: DataFrame, start=DEFAULT_START, num_days: int = DEFAULT_DAYS,
                   partitions: int | None = None) -> DataFrame:
     """Every zone crossed with every calendar day: ``day_index`` and ``date``.

@@ -20,10 +20,6 @@ DAYS = events.DEFAULT_DAYS
 SEED = 42
 
 
-def _partitions(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 # ---------------------------------------------------------------- inputs
 
 def current(spark: SparkSession, d: str) -> DataFrame:
@@ -69,7 +65,8 @@ def zone_register_check(spark: SparkSession, d: str) -> DataFrame:
 
 
 def zone_calendar(spark: SparkSession, d: str) -> DataFrame:
-    cal = events.zone_calendar(tables.read_zones(spark, d).select("zone_id"), START, DAYS, _partitions(spark))
+    zones = tables.read_zones(spark, d).select("zone_id")
+    cal = events.zone_calendar(zones, START, DAYS, events.calendar_tasks(zones, DAYS))
     return cal.select("zone_id", F.col("day_index").cast("int"), "date")
 
 
@@ -284,7 +281,8 @@ def event_interval_join(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _calendar(spark: SparkSession, d: str) -> DataFrame:
-    return events.zone_calendar(tables.read_zones(spark, d), START, DAYS, _partitions(spark))
+    zones = tables.read_zones(spark, d)
+    return events.zone_calendar(zones, START, DAYS, events.calendar_tasks(zones, DAYS))
 
 
 def flow_profile(spark: SparkSession, d: str) -> DataFrame:
@@ -303,8 +301,9 @@ def acoustic_flags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scenario(spark: SparkSession, d: str) -> DataFrame:
+    zones = tables.read_zones(spark, d)
     return profiles.build_readings(
-        tables.read_zones(spark, d), tables.read_schedule(spark, d), START, DAYS, SEED, _partitions(spark)
+        zones, tables.read_schedule(spark, d), START, DAYS, SEED, events.calendar_tasks(zones, DAYS)
     )
 
 

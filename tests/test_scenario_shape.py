@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
-from hydrospark.operators import profiles
+from hydrospark.operators import events, profiles
 
 ZONES = [(f"DMA_{n:02d}", f"Zone {n}", "Medium", 3.0 + n / 8) for n in range(1, 11)]
 EVENTS = [
@@ -69,3 +69,9 @@ def test_empty_schedule_is_the_identity(spark):
     empty = events.resolve_intervals(spark.createDataFrame([], schemas.SCHEDULE))
     out = overlays.overlay_events(readings, empty)
     assert out.exceptAll(readings).count() == 0 and readings.exceptAll(out).count() == 0
+
+
+def test_long_registers_get_more_tasks(spark):
+    zones = spark.range(1_000_000).select(F.col("id").cast("string").alias("zone_id"))
+    assert events.calendar_tasks(zones, 90) >= 90
+    assert events.calendar_tasks(zones.limit(3), 90) == spark.sparkContext.defaultParallelism
