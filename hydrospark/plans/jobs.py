@@ -47,7 +47,7 @@ def run_scenario(spark: SparkSession, zones_path: str, schedule_path: str, out_p
     column (replacing earlier output) and summarise the written data."""
     zones = spark.read.schema(schemas.ZONES).parquet(zones_path)
     schedule = spark.read.schema(schemas.SCHEDULE).parquet(schedule_path)
-    built = profiles.build_readings(zones, schedule, start, days, seed, spark.sparkContext.defaultParallelism)
+    built = profiles.build_readings(zones, schedule, start, days, seed, events.calendar_tasks(zones, days))
     csvio.write_readings_csv(built, out_path)
     written = csvio.read_readings_csv(spark, out_path)
     return ScenarioRun(
