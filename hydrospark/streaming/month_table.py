@@ -58,7 +58,8 @@ class MonthTable:
             return
         folder = f"{self.path}/{uuid.uuid4().hex}"
         new = rows().select(*self.schema.fieldNames()).withColumn("month", _month())
-        new.where(F.col("month").isin(months)).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+        # Each task writes a file a month: gathering months first would move all rows once more.
+        new.where(F.col("month").isin(months)).write.partitionBy("month").option("compression", "zstd").parquet(folder)
         stored = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("month", T.IntegerType())])).parquet(folder)
         filled = {r.month for r in stored.select("month").distinct().collect()}
         records = [(epoch, m, folder if m in filled else None) for m in months or {-1}]  # -1 notes a micro-batch without rows
