@@ -7,22 +7,25 @@ an aggregate, not a window: the aggregate is combined map-side, so each task
 sends at most one row per key to the shuffle however hot the key is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark import schemas
 from hydrospark.functions.readings import clean_measures, latest_struct, without_names
 
 
-def current_readings(feed: DataFrame) -> DataFrame:
+def current_readings(feed: DataFrame, *first: Column) -> DataFrame:
     """One row per non-null (zone_id, date): the latest delivered row.
 
     Latest means last by received_at, batch_id, mnf_ls, pressure_m,
     acoustic_alert, with nulls first and NaN above numbers. All nine columns
     come back as delivered; zone ids are compared exactly.
+
+    ``first`` are functions of zone id and date that the aggregate sorts by
+    before these two; they change no row.
     """
     keyed = feed.where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
-    latest = keyed.groupBy("zone_id", "date").agg(latest_struct().alias("r"))
+    latest = keyed.groupBy(*first, "zone_id", "date").agg(latest_struct().alias("r"))
     return latest.select(
         "date",
         "zone_id",
@@ -30,15 +33,19 @@ def current_readings(feed: DataFrame) -> DataFrame:
     ).select(*schemas.FEED_COLUMNS)
 
 
-def cleaned_readings(feed: DataFrame) -> DataFrame:
+def cleaned_readings(feed: DataFrame, *first: Column) -> DataFrame:
     """Current readings in the seven readings columns with impossible measures
     nulled (see :func:`hydrospark.functions.clean_measures`)."""
-    return clean_measures(current_readings(feed).select(*schemas.READING_COLUMNS))
+    return clean_measures(current_readings(feed, *first).select(*schemas.READING_COLUMNS))
 
 
 def measured_days(feed: DataFrame) -> DataFrame:
-    """Zone, date and cleaned measures of the current readings."""
-    return cleaned_readings(without_names(feed)).drop("zone_name", "zone_size")
+    """Zone, date and cleaned measures of the current readings.
+
+    Zone ids tend to begin alike, and Spark sorts fast by the first eight bytes
+    only, so a hash goes first.
+    """
+    return cleaned_readings(without_names(feed), F.hash("zone_id", "date").alias("_hash")).drop("zone_name", "zone_size")
 
 
 def conform_zones(zones: DataFrame) -> DataFrame:

@@ -105,9 +105,10 @@ def run_leak_detection(spark: SparkSession, feed_path: str, zones_path: str, out
     (incident columns, registered zone name and sentence)."""
     feed_rows = spark.read.schema(schemas.FEED).parquet(feed_path)
     zones = spark.read.schema(schemas.ZONES).parquet(zones_path)
-    res = detection.with_residuals(readings.measured_days(feed_rows), rules).select(*detection.RESIDUAL_COLUMNS)
-    res = _write(res, f"{out_dir}/residuals")
-    classes = _write(detection.classify(res, rules), f"{out_dir}/day_classes")
+    # Classes follow in the sort order of the residuals, which are then copied from their table without a shuffle.
+    judged = detection.classify(detection.with_residuals(readings.measured_days(feed_rows), rules), rules)
+    classes = _write(judged.select(*detection.RESIDUAL_COLUMNS, detection.DAY, "class"), f"{out_dir}/day_classes")
+    classes.select(*detection.RESIDUAL_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/residuals")
     inc = _write(detection.incidents(classes), f"{out_dir}/incidents")
     report = _write(incident_sentences(inc, zones), f"{out_dir}/report")
     csvio.write_csv(report, f"{out_dir}/report_csv")

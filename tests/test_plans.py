@@ -1,5 +1,7 @@
 """Plan shape: no Python UDFs, no cartesian products, pushed-down scans."""
 
+import re
+
 import pytest
 
 from hydrospark.plans import catalog
@@ -31,3 +33,7 @@ def test_windows_are_partitioned(spark, small):
     text = plan(catalog.incidents(spark, small))
     assert "Window" in text
     assert "SinglePartition" not in text
+
+
+def test_measured_days_are_not_sorted_by_zone_first(spark, small):
+    assert re.search(r"Sort \[(\w+)", plan(catalog.cleaned(spark, small)))[1] not in ("zone_id", "date")
