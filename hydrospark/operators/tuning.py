@@ -23,25 +23,34 @@ def _combinations() -> Iterator[tuple[str, float, float]]:
             yield name, rise, other
 
 
-def _run_ends(rise: float, days: int) -> Column:
-    """Whether a run of so many consecutive dates with that rise ends on this day."""
-    frame = Window.partitionBy("zone_id").orderBy(DAY).rangeBetween(1 - days, 0)
-    return F.count_if(F.col("d_mnf") >= rise).over(frame) == days
+#: Flow rises tried for leaks, and the numbers of days they last.
+_RISES, _LENGTHS = (sorted(set(values)) for values in GRID["leak"])
+
+
+def with_runs(days: DataFrame) -> DataFrame:
+    """Add ``_run_<n>`` for each number of days tried for leaks: how many of the flow rises
+    all days reach in the best run of n consecutive dates around this day.
+
+    Days near this one are looked up once and serve all rules.
+    """
+    zone = Window.partitionBy("zone_id").orderBy(DAY)
+    reached = sum(F.coalesce((F.col("d_mnf") >= rise).cast("int"), F.lit(0)) for rise in _RISES)
+    near = range(1 - _LENGTHS[-1], _LENGTHS[-1])
+    found = days.withColumn("_reached", reached)
+    found = found.select("*", *(F.coalesce(F.max("_reached").over(zone.rangeBetween(k, k)), F.lit(0)).alias(f"_near_{k}") for k in near))
+    runs = {f"_run_{n}": F.greatest(*(F.least(*(f"_near_{k}" for k in range(first, first + n))) for first in range(1 - n, 1)))
+            for n in _LENGTHS}
+    return found.withColumns(runs).drop("_reached", *(f"_near_{k}" for k in near))
 
 
 def _qualifies(name: str, rise: float, other: float) -> Column:
     """Whether a day meets the rule of a class by itself; nulls never do."""
     if name == "leak":
-        frame = Window.partitionBy("zone_id").orderBy(DAY).rangeBetween(0, other - 1)
-        return (F.col("d_mnf") >= rise) & F.max(_ends_name(rise, other)).over(frame)
+        return F.col(f"_run_{other}") > _RISES.index(rise)
     flow = F.col("d_mnf") >= rise if name == "burst" else F.col("d_mnf") < rise
     return flow & (F.col("d_pressure") <= -other) & (F.col("acoustic_alert") == 1)
 
 
-def _ends_name(rise: float, days: int) -> str:
-    return f"_ends_{rise}_{days}".replace(".", "_")
-
-
 def threshold_scores(labelled: DataFrame, tune_before: str) -> DataFrame:
     """Score every combination of thresholds on residual days with their logged ``truth``.
 
@@ -52,7 +61,7 @@ def threshold_scores(labelled: DataFrame, tune_before: str) -> DataFrame:
     ``tp``, ``fp``, ``fn``, ``tune_f1``, ``test_f1`` and ``chosen`` for the best of each class.
     """
     rules = list(_combinations())
-    days = with_day(labelled).select("*", *(_run_ends(rise, n).alias(_ends_name(rise, n)) for name, rise, n in rules if name == "leak"))
+    days = with_runs(with_day(labelled))
     bits = [F.coalesce(_qualifies(*rule).cast("long"), F.lit(0)).alias(f"_rule_{i}") for i, rule in enumerate(rules)]
     marked = days.select("truth", (F.col("date") < F.lit(tune_before).cast("date")).alias("tunes"), *bits)
     packed = sum(F.shiftleft(f"_rule_{i}", i) for i in range(len(rules)))

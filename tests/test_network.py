@@ -115,3 +115,10 @@ def test_located_bursts_find_low_pressure_once(spark):
     found = network.located_bursts(spark.read.parquet(source), links(spark, [("A", "B", "open")]))
     assert not [f for f in found.inputFiles() if source in f]
     assert {(r.source_zone, r.n_zones) for r in found.collect()} == {("A", 2), ("C", 1)}
+
+
+def test_leak_runs_need_consecutive_dates(spark):
+    rises = {0: 0.7, 1: 0.5, 2: 0.3, 4: 0.7, 5: 0.7, 7: None}  # days 3 and 6 are missing
+    days = spark.createDataFrame([("A", d, rise) for d, rise in rises.items()], "zone_id string, _day int, d_mnf double")
+    found = {r["_day"]: (r["_run_2"], r["_run_3"], r["_run_4"]) for r in tuning.with_runs(days).collect()}
+    assert found == {0: (2, 1, 0), 1: (2, 1, 0), 2: (1, 1, 0), 4: (3, 0, 0), 5: (3, 0, 0), 7: (0, 0, 0)}
