@@ -93,7 +93,8 @@ def stream_burst_episodes(spark: SparkSession, source_dir: str, out_dir: str, av
         kept = episodes.read(touched).join(changes.select("zone_id", "started_at"), ["zone_id", "started_at"], "left_anti")
         episodes.replace(epoch, touched, lambda: kept.unionByName(changes.where("new IS NOT NULL").select("new.*")))
 
-    arriving = limited(spark.readStream.schema(schemas.FLOW_LOGS), files_per_trigger).parquet(source_dir)
+    reader = spark.readStream.schema(schemas.FLOW_LOGS).option("recursiveFileLookup", "true")
+    arriving = limited(reader, files_per_trigger).parquet(source_dir)
     return run_batches(arriving, handle, f"{out_dir.rstrip('/')}/_checkpoint", available_now)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hydrospark import schemas
-from hydrospark.functions.readings import clean_measures
+from hydrospark.functions.readings import clean_measures, without_names
 from hydrospark.operators import detection
 from hydrospark.operators.feed import ingested_readings, kept_lines
 from hydrospark.operators.readings import current_readings
@@ -58,8 +58,9 @@ def limited(reader: DataStreamReader, files_per_trigger: int | None) -> DataStre
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered readings files as a stream, with the declared feed schema."""
-    return limited(spark.readStream.schema(schemas.FEED), files_per_trigger).parquet(source_dir)
+    """Delivered readings files as a stream, with the declared feed schema; they may lie in subfolders."""
+    reader = spark.readStream.schema(schemas.FEED).option("recursiveFileLookup", "true")
+    return limited(reader, files_per_trigger).parquet(source_dir)
 
 
 def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -93,7 +94,8 @@ def _start(spark: SparkSession, source_dir: str, out_dir: str, derived: MonthTab
     """Merge arriving rows into the current readings, then derive a table from the months that may have changed.
 
     ``derive`` makes its rows from current readings; a change counts for its
-    own month and ``months_on`` after it, and its rows may look as far back.
+    own month and ``months_on`` after it, and its rows may look as far back. It
+    needs no zone names, so they are neither moved nor kept for it.
     """
     out = out_dir.rstrip("/")
     readings = _readings(spark, out)
@@ -101,6 +103,7 @@ def _start(spark: SparkSession, source_dir: str, out_dir: str, derived: MonthTab
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.where("zone_id IS NOT NULL AND date IS NOT NULL").select(*schemas.FEED_COLUMNS)
         months = months_of(rows)
+        rows = rows if derived is None else without_names(rows)
         readings.replace(epoch, months, lambda: current_readings(readings.read(months).unionByName(rows)))
         if derived is not None:
             changed = {m + k for m in months for k in range(months_on + 1)}
