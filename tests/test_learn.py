@@ -75,6 +75,14 @@ def test_scenario_trained_classifier_quality(spark, medium):
             assert recall >= 0.6 and precision >= 0.5, (c, n, precision, recall)
 
 
+def test_alike_days_are_learned_from_once(spark):
+    """Made-up days: 1,000 ordinary ones that differ by noise, and two bursts of which one is larger."""
+    ordinary = [dict.fromkeys(learn.FEATURES, 0.0) | {"label": 0.0, "x_mnf": n / 25_000, "rise_vs_prev": n / 25_000} for n in range(1000)]
+    bursts = [dict.fromkeys(learn.FEATURES, 0.0) | {"label": 1.0, "x_mnf": rise, "rise_vs_prev": rise} for rise in (3.0, 4.0)]
+    kinds = learn.alike_days(spark.createDataFrame(ordinary + bursts)).orderBy("x_mnf").collect()
+    assert [(r.label, r.x_mnf, r.rise_vs_prev, r.n) for r in kinds] == [(0, 0, 0, 1000), (1, 3, 3, 1), (1, 4, 4, 1)]
+
+
 def test_classifier_rerun_gives_same_predictions(spark, small):
     a = catalog.day_anomaly_classifier(spark, small)
     b = catalog.day_anomaly_classifier(spark, small)
