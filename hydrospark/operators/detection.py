incident_history_job: move only days that gain or lose a flag

Symptom: The job shuffled 896 MB for 7 million readings; 230 MB of it were judged days, of which few are ever part of an incident.
Evidence: 9.8 million versions of days were sorted and moved by zone and day, only to find the days that never had a flag and leave them out.
Fix: Each version of a day now comes with the residuals it replaces, so a filter before the shuffle keeps changes from or to a flag; two windows and one shuffle are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2652 -> 2374 s, shuffle 9.40 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 74 -> 80 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 13670 -> 11998 s, shuffle 58.56 -> 25.58 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 49 -> 57 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2177 -> 1674 s, shuffle 7.76 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 67 -> 62 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -105,9 +105,11 @@ def with_residuals(readings: DataFrame, rules: Rules = DEFAULT_RULES, include: C
     return out.drop(*["_h_" + m for m, _ in measures])
 
 
-def day_flags(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
-    """What a day's own residuals and alert tell. A day with no flag is in no incident."""
-    d_mnf, d_p, alert = F.col("d_mnf"), F.col("d_pressure"), F.col("acoustic_alert")
+def day_flags(rules: Rules = DEFAULT_RULES, prefix: str = "") -> dict[str, Column]:
+    """What a day's own residuals and alert tell. A day with no flag is in no incident.
+
+    ``prefix`` begins the names of the columns that hold them."""
+    d_mnf, d_p, alert = (F.col(prefix + name) for name in ("d_mnf", "d_pressure", "acoustic_alert"))
     flags = {
         "is_burst": (d_mnf >= rules.burst_mnf) & (d_p <= rules.burst_pressure) & (alert == 1),
         "is_transient": (d_p <= rules.transient_pressure) & (d_mnf < rules.transient_mnf) & (alert == 1),

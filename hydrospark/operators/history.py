@@ -49,11 +49,14 @@ def reading_versions(feed: DataFrame) -> DataFrame:
 
 
 def _judged(changes: Iterator[tuple], rules: detection.Rules) -> Iterator[tuple]:
-    """Measures, alert and baselines of one zone's days after each batch that changed them.
+    """Measures, alert and baselines of one zone's days after each batch that changed them,
+    followed by those that the day had before.
 
     ``changes`` are rows of zone, batch, day, measures and alert in batch order.
     """
     held: dict[int, tuple] = {}  # day -> its measures and alert so far
+    judged: dict[int, tuple] = {}  # day -> what was last found for it
+    nothing = (None,) * (len(MEASURES) + len(detection.DAILY_MEASURES))
     for (zone, batch), new in groupby(changes, itemgetter(0, 1)):
         touched = set()
         for _, _, day, *values in new:
@@ -65,20 +68,24 @@ def _judged(changes: Iterator[tuple], rules: detection.Rules) -> Iterator[tuple]
             for i in range(len(detection.DAILY_MEASURES)):
                 values = [v[i] for v in past if v[i] == v[i]]  # without nulls, which come as NaN
                 bases.append(median(values) if len(values) >= max(rules.min_obs, 1) else None)
-            yield zone, batch, day, *held[day], *bases
+            found = (*held[day], *bases)
+            yield zone, batch, day, *found, *judged.get(day, nothing)
+            judged[day] = found
 
 
 def residual_versions(feed: DataFrame, rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
     """Every residual and alert that a zone's day had after some batch.
 
     A day is judged again only after batches that change a measure of it or of
-    a day that its baseline looks back to.
+    a day that its baseline looks back to. Columns that begin with ``old_`` hold
+    what the day had before, null if it is new.
     """
     day = Window.partitionBy("zone_id", "date").orderBy("from_batch")
     changes = (clean_measures(reading_versions(without_names(feed))).withColumn("r", F.struct(*MEASURES))
                .withColumn("old", F.lag("r").over(day)).where("NOT r <=> old"))
-    schema = (f"zone_id string, from_batch long, {detection.DAY} int, mnf_ls double, pressure_m double, acoustic_alert int, "
-              "base_mnf_ls double, base_pressure_m double")
+    schema = f"zone_id string, from_batch long, {detection.DAY} int, " + ", ".join(
+        f"{old}mnf_ls double, {old}pressure_m double, {old}acoustic_alert int, {old}base_mnf_ls double, {old}base_pressure_m double"
+        for old in ("", "old_"))
     columns = [field.split()[0] for field in schema.split(", ")]
 
     def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,24 +96,26 @@ def residual_versions(feed: DataFrame, rules: detection.Rules = detection.DEFAUL
 
     judged = (detection.with_day(changes).select("zone_id", "from_batch", detection.DAY, *MEASURES)
               .repartition("zone_id").sortWithinPartitions("zone_id", "from_batch").mapInPandas(judge, schema))
-    return judged.select("zone_id", F.date_from_unix_date(detection.DAY).alias("date"), detection.DAY, "from_batch", "acoustic_alert", *(
-        rnd(F.col(m) - F.col(f"base_{m}"), 6).alias(name) for m, name in detection.DAILY_MEASURES))
+    return judged.select("zone_id", F.date_from_unix_date(detection.DAY).alias("date"), detection.DAY, "from_batch", "acoustic_alert", "old_acoustic_alert", *(
+        rnd(F.col(old + m) - F.col(f"{old}base_{m}"), 6).alias(old + name) for old in ("", "old_") for m, name in detection.DAILY_MEASURES))
 
 
 def incident_versions(feed: DataFrame, rules: detection.Rules = detection.DEFAULT_RULES) -> DataFrame:
     """Every incident that the table held after some batch, with the batches it held for.
 
-    No incident crosses a day that never had a flag. So a zone's flagged days
-    fall into spells of consecutive dates, and only a spell's own days are laid
-    out again for each batch that changed one of them. An incident that vanishes
-    and returns unchanged gives a second row.
+    A day without a flag counts like a day without a reading, so only changes
+    from or to a flag matter and others are left out before any rows move. No
+    incident crosses a day that never had a flag. So a zone's flagged days fall
+    into spells of consecutive dates, and only a spell's own days are laid out
+    again for each batch that changed one of them. An incident that vanishes and
+    returns unchanged gives a second row.
     """
     day = Window.partitionBy("zone_id", detection.DAY)
     spell = Window.partitionBy("zone_id", "spell")
     judged = [name for _, name in detection.DAILY_MEASURES] + ["acoustic_alert"]
-    flagged = reduce(Column.__or__, detection.day_flags(rules).values())
-    versions = (residual_versions(feed, rules).withColumn("ever", F.max(flagged).over(day)).where("ever")
-                .withColumn("r", F.struct(*judged)).withColumn("old", F.lag("r").over(day.orderBy("from_batch"))).where("NOT r <=> old")
+    flagged = reduce(Column.__or__, chain.from_iterable(detection.day_flags(rules, old).values() for old in ("", "old_")))
+    changed = ~F.struct(*judged).eqNullSafe(F.struct(*(F.col(f"old_{name}").alias(name) for name in judged)))
+    versions = (residual_versions(feed, rules).where(flagged & changed).select("zone_id", "date", detection.DAY, "from_batch", *judged)
                 .withColumn("spell", F.col(detection.DAY) - F.dense_rank().over(Window.partitionBy("zone_id").orderBy(detection.DAY)))
                 .withColumn("nth", F.dense_rank().over(spell.orderBy("from_batch")))
                 .withColumn("next_batch", F.min("from_batch").over(spell.orderBy("nth").rangeBetween(1, 1)))

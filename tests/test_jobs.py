@@ -121,3 +121,30 @@ def test_a_day_is_judged_only_after_batches_that_can_change_it(spark):
     found = history.residual_versions(spark.createDataFrame(rows, schemas.FEED))
     assert found.where("from_batch < 100").count() == 60
     assert {(r["date"] - first).days for r in found.where("from_batch = 100").collect()} == set(range(20, 49))
+
+
+def test_incidents_after_every_batch_of_odd_readings(spark):
+    import datetime as dt
+    import random
+
+    # Made-up readings: late, revised, repeated and missing ones, null keys, flows that are null, infinite or not a number.
+    rng, rows = random.Random(5), []
+    for n in range(900):
+        day, shift = rng.randrange(40), rng.choice((0.0, 0.0, 0.5, 3.0))
+        flow = rng.choice((None, float("inf"), float("nan"))) if rng.random() < 0.04 else 5.0 + shift
+        rows.append((dt.date(2025, 1, 1) + dt.timedelta(day) if n % 50 else None, rng.choice(("A", "B", "", None)), None, "Small", flow,
+                     50.0 - 4 * shift, rng.choice((0, 1, 1, None)), dt.datetime(2025, 2, 1) + dt.timedelta(hours=n // 60), n // 60))
+    feed_rows = spark.createDataFrame(rows + rows[::7], schemas.FEED).cache()
+    found = history.incident_versions(feed_rows).cache()
+    assert found.where("to_batch IS NOT NULL").count() > 0
+    for batch in range(0, 15, 2):
+        so_far = feed_rows.where(F.col("batch_id") <= batch)
+        full = detection.incidents(detection.classify(detection.with_residuals(readings.cleaned_readings(so_far))))
+        assert same_rows(history.as_of(found, batch), full), batch
+
+
+def test_days_without_a_flag_are_left_out_before_rows_move(spark, small):
+    plan = history.incident_versions(tables.read_feed(spark, small))._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("MapInPandas")].splitlines()
+    exchanges = [i for i, line in enumerate(above) if "Exchange" in line]
+    assert any("Filter" in line for line in above[exchanges[-1]:])
