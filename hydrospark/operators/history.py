incremental_detection: move readings once to find the latest of each batch

Symptom: The job shuffled 665 MB for 7 million readings; 474 MB of it moved the same readings twice, with three sorts.
Evidence: Readings were first grouped by zone, day and batch and then moved again by zone and day to compare batches. Combining them before the first move saved 2% of the rows, as a batch seldom has a zone's day twice.
Fix: Readings go to the task of their zone and day at once; the latest row of each batch and the comparison of batches both use that one shuffle and sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2312 -> 2361 s, shuffle 9.40 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 61 -> 74 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 13852 -> 11371 s, shuffle 58.56 -> 25.58 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2024 -> 1720 s, shuffle 7.76 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -36,12 +36,14 @@ def reading_versions(feed: DataFrame) -> DataFrame:
 
     Batches count in ascending id, whenever they arrived. A batch gives a new
     version only if its row is later in the reading order than all before, so a
-    resent old row changes nothing. Each (zone, day, batch) is one row before
-    the window, however often the zone sends.
+    resent old row changes nothing. A batch seldom has a zone's day twice, so
+    there is little to combine before rows move: they go to the task of their
+    zone and day at once, and both the latest row of each batch and the window
+    over batches are found there in one sort order.
     """
     day = Window.partitionBy("zone_id", "date").orderBy("batch_id")
     keyed = feed.where(F.col("zone_id").isNotNull() & F.col("date").isNotNull())
-    rows = keyed.groupBy("zone_id", "date", "batch_id").agg(latest_struct().alias("r"))
+    rows = keyed.repartition("zone_id", "date").groupBy("zone_id", "date", "batch_id").agg(latest_struct().alias("r"))
     wins = rows.withColumn("best", F.max("r").over(day)).where("best.batch_id = batch_id")
     return (wins.withColumn("to_batch", F.lead("batch_id").over(day))
             .select("date", "zone_id", *(f"r.{c}" for c in schemas.FEED_COLUMNS if c not in ("date", "zone_id")),

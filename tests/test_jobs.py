@@ -123,7 +123,7 @@ def test_a_day_is_judged_only_after_batches_that_can_change_it(spark):
     assert {(r["date"] - first).days for r in found.where("from_batch = 100").collect()} == set(range(20, 49))
 
 
-def test_incidents_after_every_batch_of_odd_readings(spark):
+def test_tables_after_every_batch_of_odd_readings(spark):
     import datetime as dt
     import random
 
@@ -135,12 +135,13 @@ def test_incidents_after_every_batch_of_odd_readings(spark):
         rows.append((dt.date(2025, 1, 1) + dt.timedelta(day) if n % 50 else None, rng.choice(("A", "B", "", None)), None, "Small", flow,
                      50.0 - 4 * shift, rng.choice((0, 1, 1, None)), dt.datetime(2025, 2, 1) + dt.timedelta(hours=n // 60), n // 60))
     feed_rows = spark.createDataFrame(rows + rows[::7], schemas.FEED).cache()
-    found = history.incident_versions(feed_rows).cache()
+    found, rows = history.incident_versions(feed_rows).cache(), history.reading_versions(feed_rows).cache()
     assert found.where("to_batch IS NOT NULL").count() > 0
     for batch in range(0, 15, 2):
         so_far = feed_rows.where(F.col("batch_id") <= batch)
         full = detection.incidents(detection.classify(detection.with_residuals(readings.cleaned_readings(so_far))))
         assert same_rows(history.as_of(found, batch), full), batch
+        assert same_rows(history.as_of(rows, batch), readings.current_readings(so_far)), batch
 
 
 def test_days_without_a_flag_are_left_out_before_rows_move(spark, small):
@@ -148,3 +149,8 @@ def test_days_without_a_flag_are_left_out_before_rows_move(spark, small):
     above = plan[:plan.index("MapInPandas")].splitlines()
     exchanges = [i for i, line in enumerate(above) if "Exchange" in line]
     assert any("Filter" in line for line in above[exchanges[-1]:])
+
+
+def test_reading_versions_move_rows_once(spark, small):
+    plan = history.reading_versions(tables.read_feed(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
