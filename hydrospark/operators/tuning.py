@@ -51,8 +51,20 @@ def _qualifies(name: str, rise: float, other: float) -> Column:
     return flow & (F.col("d_pressure") <= -other) & (F.col("acoustic_alert") == 1)
 
 
+def with_met(days: DataFrame) -> DataFrame:
+    """Add ``met`` to residual days: a number with a bit for each combination of thresholds that a day meets.
+
+    It is all that scores need of a day's measures, so it is best added before
+    days are joined with anything, while those of a zone are still together.
+    """
+    if "met" in days.columns:
+        return days
+    bits = [F.coalesce(_qualifies(*rule).cast("long"), F.lit(0)) for rule in _combinations()]
+    return with_runs(with_day(days)).select(*days.columns, sum(F.shiftleft(bit, i) for i, bit in enumerate(bits)).alias("met"))
+
+
 def threshold_scores(labelled: DataFrame, tune_before: str) -> DataFrame:
-    """Score every combination of thresholds on residual days with their logged ``truth``.
+    """Score every combination of thresholds on residual days, or days with ``met``, and their logged ``truth``.
 
     Days before ``tune_before`` choose, later ones test the choice; runs of leak
     days may cross it. Each day is reduced to one number with a bit for each
@@ -61,11 +73,8 @@ def threshold_scores(labelled: DataFrame, tune_before: str) -> DataFrame:
     ``tp``, ``fp``, ``fn``, ``tune_f1``, ``test_f1`` and ``chosen`` for the best of each class.
     """
     rules = list(_combinations())
-    days = with_runs(with_day(labelled))
-    bits = [F.coalesce(_qualifies(*rule).cast("long"), F.lit(0)).alias(f"_rule_{i}") for i, rule in enumerate(rules)]
-    marked = days.select("truth", (F.col("date") < F.lit(tune_before).cast("date")).alias("tunes"), *bits)
-    packed = sum(F.shiftleft(f"_rule_{i}", i) for i in range(len(rules)))
-    kinds = marked.groupBy("truth", "tunes", packed.alias("met")).agg(F.count("*").alias("n"))
+    tunes = F.col("date") < F.lit(tune_before).cast("date")
+    kinds = with_met(labelled).groupBy("truth", tunes.alias("tunes"), "met").agg(F.count("*").alias("n"))
 
     rule = F.explode(F.array(*(F.struct(
         F.lit(i).alias("i"), F.lit(name).alias("anomaly_class"), F.lit(rise).alias("rise"),

@@ -136,9 +136,9 @@ def run_night_flow(spark: SparkSession, logs_path: str, feed_path: str, out_dir:
     return _write(nights.select("date", "zone_id", "mnf_ls", "pressure_m", "acoustic_alert", "window_start"), f"{out_dir}/readings")
 
 
-def _feed_residuals(spark: SparkSession, feed_path: str) -> DataFrame:
+def _feed_residuals(spark: SparkSession, feed_path: str, *more: str) -> DataFrame:
     cleaned = readings.measured_days(spark.read.schema(schemas.FEED).parquet(feed_path))
-    return detection.with_residuals(cleaned).select(*detection.RESIDUAL_COLUMNS)
+    return detection.with_residuals(cleaned).select(*detection.RESIDUAL_COLUMNS, *more)
 
 
 def run_burst_location(spark: SparkSession, feed_path: str, links_path: str, out_dir: str) -> DataFrame:
@@ -174,7 +174,9 @@ def run_detector_tuning(spark: SparkSession, feed_path: str, schedule_path: str,
     """Score the detector's thresholds on logged events and write them, the
     chosen ones marked, as table ``thresholds``; ``tuned_rules`` reads the choice."""
     intervals = events.resolve_intervals(spark.read.schema(schemas.SCHEDULE).parquet(schedule_path), start, days)
-    labelled = detection.with_truth(_feed_residuals(spark, feed_path), intervals)
+    # With their day number, days stay in the sort order of the residuals while runs are found.
+    met = tuning.with_met(_feed_residuals(spark, feed_path, detection.DAY)).select("zone_id", "date", "met")
+    labelled = detection.with_truth(met, intervals)
     return _write(tuning.threshold_scores(labelled, tune_before), f"{out_dir}/thresholds")
 
 

@@ -1,12 +1,13 @@
 """Disturbances of connected zones on small made-up networks."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from hydrospark import schemas
-from hydrospark.operators import detection, network, tuning
+from hydrospark.operators import detection, events, network, tuning
 from hydrospark.plans import catalog, jobs
 from hydrospark.session import shared_dir
 from hydrospark.sources.tables import read_table
@@ -122,3 +123,29 @@ def test_leak_runs_need_consecutive_dates(spark):
     days = spark.createDataFrame([("A", d, rise) for d, rise in rises.items()], "zone_id string, _day int, d_mnf double")
     found = {r["_day"]: (r["_run_2"], r["_run_3"], r["_run_4"]) for r in tuning.with_runs(days).collect()}
     assert found == {0: (2, 1, 0), 1: (2, 1, 0), 2: (1, 1, 0), 4: (3, 0, 0), 5: (3, 0, 0), 7: (0, 0, 0)}
+
+
+def test_scores_do_not_depend_on_when_truth_is_joined(spark):
+    # Made-up residual days, some without measures or alert, and events of which some overlap or have no readings.
+    pick, values = random.Random(3), (None, float("nan"), -4.5, -2.5, 0.25, 0.5, 1.5, 3.5)
+    rows = [(z, DAY0 + timedelta(d), None, None, pick.choice((0, 1, 1, None)), pick.choice(values), pick.choice(values))
+            for z in ("A", "B", "") for d in range(90) if pick.random() < 0.9]
+    logged = [(i, pick.choice(("A", "B", "", "C")), pick.choice(("pipe_burst", "background_leakage", "pressure_transient", "other", None)), pick.randrange(95), 4)
+              for i in range(40)]
+    days, intervals = spark.createDataFrame(rows, RESIDUALS), events.resolve_intervals(spark.createDataFrame(logged, schemas.SCHEDULE))
+    late = detection.with_truth(tuning.with_met(days).select("zone_id", "date", "met"), intervals)
+    found, expected = ({tuple(r) for r in tuning.threshold_scores(d, "2025-03-01").collect()} for d in (late, detection.with_truth(days, intervals)))
+    assert found == expected and sum(r[4] for r in found) > 0
+
+
+def test_tuning_groups_days_by_zone_once(spark, small, monkeypatch):
+    monkeypatch.setattr(jobs, "_write", lambda df, path: df)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with a long schedule
+    try:
+        scores = jobs.run_detector_tuning(spark, f"{small}/zone_readings.parquet", f"{small}/anomaly_schedule.parquet", "")
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"Exchange hashpartitioning\(zone_id#\d+, \d+\)", plan)) == 1
+    assert len(re.findall(r"Sort \[zone_id#\d+ ASC NULLS FIRST, _day", plan)) == 1
